@@ -111,6 +111,10 @@ class KeyedTable:
                                         for c in self.precedence + rest]).select(
             *self._columns())
 
+    def delta(self, batch_id: int) -> DataFrame:
+        """The rows one committed batch wrote."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/deltas/batch={batch_id}")
+
     def read(self) -> DataFrame:
         st = self.state()
         parts = []

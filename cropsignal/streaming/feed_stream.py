@@ -70,18 +70,9 @@ class _AsOf:
 
 
 def _run(stream_df: DataFrame, state_root: str, handler) -> None:
-    def persisted(batch: DataFrame, batch_id: int) -> None:
-        # The handler runs several actions on the micro-batch; keep it in
-        # memory for their duration instead of re-reading its files each time.
-        batch.persist()
-        try:
-            handler(batch, batch_id)
-        finally:
-            batch.unpersist()
-
     query = (stream_df.writeStream.outputMode("update")
              .option("checkpointLocation", f"{state_root}/stream-checkpoint")
-             .foreachBatch(persisted)
+             .foreachBatch(handler)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
@@ -119,11 +110,14 @@ def stream_country_daily(spark: SparkSession, landing_dir: str, schema, state_ro
     as_of = _AsOf(winners)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch is evaluated once, by the upsert; later steps read
+        # the delta it wrote.
         winners.upsert(batch, batch_id)
-        current = as_of.update(batch)
+        landed = winners.delta(batch_id)
+        current = as_of.update(landed)
         if batch_id in countries.state()["batches"]:
             return
-        touched = (batch.join(lookup.select("geo"), "geo", "left_semi")
+        touched = (landed.join(lookup.select("geo"), "geo", "left_semi")
                    .select("date", "country_code", "param").distinct())
         # Every stored winner of a touched (date, country, metric) key: the
         # country's own row and all of its regions' rows that day.
@@ -154,7 +148,7 @@ def stream_snapshot(spark: SparkSession, landing_dir: str, schema, state_root: s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         winners.upsert(batch, batch_id)
-        current = as_of.update(batch)
+        current = as_of.update(winners.delta(batch_id))
         if current is None:
             return
         daily = geo_enrich(winners.read(), lookup, current)
