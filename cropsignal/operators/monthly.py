@@ -149,8 +149,7 @@ def rainfall_threshold_matrix(totals: DataFrame, scope_geos: DataFrame,
     return (grid.join(totals, ["geo", "month_start"], "left")
             .select("scope", "geo", "month_start", "total_mm", "obs_days", "days_in_month",
                     rainfall_bucket(total).alias("bucket"),
-                    F.coalesce(F.concat(F.format_string("%.0f", F.bround(total, 0)),
-                                        F.lit(" mm")),
+                    F.coalesce(F.concat(fixed(total, 0), F.lit(" mm")),
                                F.lit("No complete month")).alias("hover_value")))
 
 

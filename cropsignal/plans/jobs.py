@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from cropsignal.functions.signals import floored_spread
 from cropsignal.operators import context, monthly, reports, rollups, scopes, scoring
 from cropsignal.operators.enrich import geo_enrich as enrich
 from cropsignal.operators.release import latest_release as newest_release
-from cropsignal.plans import store
+from cropsignal.plans import incremental, store
 from cropsignal.plans.dataset import CropDataset, build_dataset
 from cropsignal.session import checkpoint_root
 from cropsignal.sources import boundaries as bnd
@@ -72,6 +73,13 @@ def dataset_materialize(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.manifest_frame(spark, build_id, as_of, counts)
 
 
+def incremental_feed_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the feed into a fresh stored prepared table, batch by batch."""
+    table = incremental.prepared_table(
+        spark, f"{dataset_root(spark, base_dir)}/incremental/{uuid.uuid4().hex[:10]}")
+    return incremental.incremental_feed_merge(load_tables(spark, base_dir).weather_feed, table)
+
+
 def feed_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_dataset(spark, base_dir).scanned
 
