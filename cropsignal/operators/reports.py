@@ -104,11 +104,12 @@ def _percentile(col: Column, q: float) -> Column:
     return F.percentile(col, F.lit(q))
 
 
-def display_range(values: DataFrame) -> DataFrame:
+def display_range(values: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Colour range per map group and display mode, resisting outliers.
 
     ``values`` has map_group, zscore, anomaly, pct_normal and window_mean.
-    Percentiles skip nulls and interpolate linearly.
+    Percentiles skip nulls and interpolate linearly. ``groups`` lists every
+    map group, so a group without values still gets the fallback ranges.
     """
     dev = F.abs(F.col("pct_normal") - 100.0)
     stats = values.groupBy("map_group").agg(
@@ -134,6 +135,8 @@ def display_range(values: DataFrame) -> DataFrame:
                     mode("anomaly", -anom, anom),
                     mode("pct_normal", -pct, pct),
                     mode("actual_level", lvl_low, lvl_high))
+    if groups is not None:
+        stats = groups.select("map_group").join(stats, "map_group", "left")
     return stats.select("map_group", F.inline(modes))
 
 

@@ -23,7 +23,7 @@ from cropsignal.functions.signals import floored_spread
 from cropsignal.operators import context, monthly, reports, rollups, scopes, scoring
 from cropsignal.operators.enrich import geo_enrich as enrich
 from cropsignal.operators.release import latest_release as newest_release
-from cropsignal.plans import incremental, store
+from cropsignal.plans import dashboard, incremental, store
 from cropsignal.plans.dataset import CropDataset, build_dataset
 from cropsignal.session import checkpoint_root
 from cropsignal.sources import boundaries as bnd
@@ -461,7 +461,10 @@ def display_range(spark: SparkSession, base_dir: str) -> DataFrame:
     countries = (reports.country_map_table(ds.default_snapshot, ds.map_param)
                  .select(F.lit("countries").alias("map_group"), *cols))
     regions = _region_map(ds).select(F.col("scope").alias("map_group"), *cols)
-    return reports.display_range(countries.unionByName(regions))
+    groups = (spark.createDataFrame([("countries",), (scopes.ALL,)], "map_group string")
+              .unionByName(ds.tables.producer_countries.select(
+                  F.col("country_code").alias("map_group"))))
+    return reports.display_range(countries.unionByName(regions), groups)
 
 
 def region_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -470,6 +473,19 @@ def region_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
                                   ds.tables.producer_countries, ds.map_param)
 
 
+def dashboard_view(spark: SparkSession, base_dir: str, scope: str | None = None,
+                   param: str | None = None, window_days: int = 7,
+                   comparison_mode: str = scoring.DEFAULT_MODE,
+                   display_mode: str = "signal_zscore") -> DataFrame:
+    """Every view of one selection; by default the first country by position."""
+    ds = stored_dataset(spark, base_dir)
+    if scope is None:
+        first = ds.tables.producer_countries.orderBy("position").select("country_code").first()
+        scope = first["country_code"] if first else scopes.ALL
+    return dashboard.dashboard_view(ds, scope, param, window_days, comparison_mode,
+                                    display_mode)
+
+
 def measure_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.measure_labels(stored_dataset(spark, base_dir).param_dictionary)
 
