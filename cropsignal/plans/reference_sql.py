@@ -120,17 +120,51 @@ samples AS (
     ON r.geo = w.geo AND r.param = w.param AND strftime(r.date, '%m-%d') = w.md
   WHERE year(r.date) < year(r.l)
   GROUP BY r.geo, r.param, year(r.date)),
+prev AS (
+  SELECT geo, param,
+         sum(value) FILTER (WHERE date BETWEEN l - 13 AND l - 7) AS ps,
+         count(*) FILTER (WHERE date BETWEEN l - 13 AND l - 7) AS pn
+  FROM srows GROUP BY geo, param),
+runs AS (
+  SELECT geo, param, date AS run_end, l, is_sum,
+         min(date) OVER w AS run_start, count(*) OVER w AS n, sum(value) OVER w AS tot
+  FROM srows
+  WINDOW w AS (PARTITION BY geo, param ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)),
+rolling AS (
+  SELECT geo, param, run_start, run_end,
+         CASE WHEN is_sum THEN tot ELSE tot / n END AS sample
+  FROM runs WHERE n = 7 AND run_end < l - 6),
+family AS (
+  SELECT DISTINCT param,
+         CASE WHEN regexp_extract(param, '^([^-]*)-([^-]*)_([^-_]*)-(.*)$', 2) = 't2m'
+                THEN 'temperature'
+              WHEN regexp_extract(param, '^([^-]*)-([^-]*)_([^-_]*)-(.*)$', 2)
+                IN ('tp', 'prcp', 'precip', 'rain') THEN 'precipitation'
+              ELSE 'other' END AS family
+  FROM geo_daily),
+series_attrs AS (SELECT DISTINCT geo, geo_level, country_code, geo_weight FROM geo_daily)"""
+
+
+def _scored(samples: str, reference: str) -> str:
+    """Score every series from a sample table and a reference expression.
+
+    ``reference`` may use ``v`` (window values: window_mean, reference_mean
+    of last year, ps/pn of the previous window) and ``m`` (sample summary:
+    n, std, pct, mean_sample).
+    """
+    return f""",
 summary AS (
   SELECT s.geo, s.param, count(*) AS n, stddev_pop(s.sample) AS std,
-         avg(CASE WHEN s.sample < v.window_mean THEN 1.0 ELSE 0.0 END) * 100 AS pct
-  FROM samples s JOIN wv v USING (geo, param) GROUP BY s.geo, s.param),
+         avg(CASE WHEN s.sample < v.window_mean THEN 1.0 ELSE 0.0 END) * 100 AS pct,
+         avg(s.sample) AS mean_sample
+  FROM {samples} s JOIN wv v USING (geo, param) GROUP BY s.geo, s.param),
 scored AS (
-  SELECT v.geo, v.param, v.window_mean, v.reference_mean,
-         v.window_mean - v.reference_mean AS anomaly,
+  SELECT v.geo, v.param, v.window_mean, {reference} AS reference_mean,
+         v.window_mean - ({reference}) AS anomaly,
          CASE WHEN coalesce(m.n, 0) > 1 THEN greatest(m.std, 0.18) ELSE 0.18 END AS spread,
          CASE WHEN coalesce(m.n, 0) > 0 THEN m.pct END AS percentile,
          CAST(coalesce(m.n, 0) AS INTEGER) AS history_years
-  FROM wv v LEFT JOIN summary m USING (geo, param)),
+  FROM wv v LEFT JOIN summary m USING (geo, param) LEFT JOIN prev p USING (geo, param)),
 snapshot AS (
   SELECT s.geo, s.param, g.geo_level, g.country_code, g.geo_weight, a.latest_value,
          s.window_mean, 7 AS window_days, s.reference_mean, s.anomaly,
@@ -138,24 +172,16 @@ snapshot AS (
          s.percentile, s.history_years,
          CASE WHEN s.anomaly IS NULL THEN 'No signal'
               WHEN s.anomaly / s.spread >= 1.8 THEN
-                CASE WHEN fam.family = 'precipitation' THEN 'Wet stress' ELSE 'Heat stress' END
+                CASE WHEN f.family = 'precipitation' THEN 'Wet stress' ELSE 'Heat stress' END
               WHEN s.anomaly / s.spread >= 1.0 THEN
-                CASE WHEN fam.family = 'precipitation' THEN 'Wet watch' ELSE 'Warm watch' END
+                CASE WHEN f.family = 'precipitation' THEN 'Wet watch' ELSE 'Warm watch' END
               WHEN s.anomaly / s.spread <= -1.8 THEN
-                CASE WHEN fam.family = 'precipitation' THEN 'Dry stress' ELSE 'Cool stress' END
+                CASE WHEN f.family = 'precipitation' THEN 'Dry stress' ELSE 'Cool stress' END
               WHEN s.anomaly / s.spread <= -1.0 THEN
-                CASE WHEN fam.family = 'precipitation' THEN 'Dry watch' ELSE 'Cool watch' END
+                CASE WHEN f.family = 'precipitation' THEN 'Dry watch' ELSE 'Cool watch' END
               ELSE 'Normal' END AS issue_flag
-  FROM scored s
-  JOIN anchor a USING (geo, param)
-  JOIN (SELECT DISTINCT geo, geo_level, country_code, geo_weight FROM geo_daily) g USING (geo)
-  JOIN (SELECT DISTINCT param,
-          CASE WHEN regexp_extract(param, '^([^-]*)-([^-]*)_([^-_]*)-(.*)$', 2)
-                    IN ('t2m') THEN 'temperature'
-               WHEN regexp_extract(param, '^([^-]*)-([^-]*)_([^-_]*)-(.*)$', 2)
-                    IN ('tp', 'prcp', 'precip', 'rain') THEN 'precipitation'
-               ELSE 'other' END AS family
-        FROM geo_daily) fam USING (param))"""
+  FROM scored s JOIN anchor a USING (geo, param) JOIN series_attrs g USING (geo)
+  JOIN family f USING (param))"""
 
 
 def _with(ctes: str, body: str) -> str:
@@ -173,7 +199,15 @@ COUNTRY_ROLLUP = _with(_COUNTRY_DAILY, "SELECT * FROM rolled")
 COUNTRY_GAP_FILL = _with(_COUNTRY_DAILY, "SELECT * FROM gap_filled")
 COUNTRY_DAILY = _with(_COUNTRY_DAILY, "SELECT * FROM country_daily")
 BELT_ROLLUP = _with(_BELT, "SELECT date, date_release, param, value, period FROM belt")
-SNAPSHOT_SAME_PERIOD_LAST_YEAR = _with(_SNAPSHOT, "SELECT * FROM snapshot")
+_LAST_YEAR = _SNAPSHOT + _scored("samples", "v.reference_mean")
+_PREVIOUS = _SNAPSHOT + _scored(
+    "rolling", "CASE WHEN p.pn >= 7 THEN CASE WHEN v.is_sum THEN p.ps ELSE p.ps / p.pn END END")
+_SEASONAL = _SNAPSHOT + _scored("samples", "m.mean_sample")
+
+SNAPSHOT_SAME_PERIOD_LAST_YEAR = _with(_LAST_YEAR, "SELECT * FROM snapshot")
+SNAPSHOT_PREVIOUS_WINDOW = _with(_PREVIOUS, "SELECT * FROM snapshot")
+SNAPSHOT_SEASONAL_NORMAL = _with(_SEASONAL, "SELECT * FROM snapshot")
+ROLLING_DISTRIBUTION = _with(_SNAPSHOT, "SELECT * FROM rolling")
 SERIES_ANCHOR = _with(_SNAPSHOT, "SELECT geo, param, l AS last_date, latest_value FROM anchor")
 TRAILING_WINDOW = _with(_SNAPSHOT, """
 SELECT geo, param, l - 6 AS window_start, CAST(wn AS INTEGER) AS window_rows,
@@ -226,6 +260,150 @@ SELECT geo, count(*) AS feature_count,
        count(*) FILTER (WHERE geometry_type = 'MultiPolygon') AS multipolygon_features
 FROM ({BOUNDARY_SCAN}) GROUP BY geo"""
 
+_CONTEXT = _SERIES + r""",
+clim AS (
+  SELECT scope, param, strftime(date, '%m-%d') AS md, avg(value) AS m,
+         quantile_cont(value, 0.1) AS p10, quantile_cont(value, 0.9) AS p90
+  FROM series WHERE year(date) < year((SELECT as_of FROM as_of)) GROUP BY ALL),
+sliced AS (
+  SELECT * FROM series
+  WHERE date BETWEEN (SELECT as_of FROM as_of) - 120 AND (SELECT as_of FROM as_of) + 15),
+history AS (
+  SELECT scope, param, date AS hist_date, value AS hist_value,
+         CAST(date + INTERVAL 1 YEAR AS DATE) AS shifted
+  FROM series WHERE year(date) < year((SELECT as_of FROM as_of))),
+lagged AS (
+  SELECT scope, param, date,
+         CASE WHEN count(value) OVER w = 7 THEN avg(value) OVER w END AS lagged_mean
+  FROM series
+  WINDOW w AS (PARTITION BY scope, param ORDER BY date
+               ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))"""
+
+LAST_YEAR_DAILY = _with(_CONTEXT, """
+SELECT s.scope, s.param, s.date, s.value, h.hist_date AS last_year_date,
+       h.hist_value AS last_year_value
+FROM series s LEFT JOIN history h
+  ON h.scope = s.scope AND h.param = s.param AND h.shifted = s.date""")
+LAGGED_ROLLING_MEAN = _with(_CONTEXT, "SELECT * FROM lagged")
+RECENT_CONTEXT_SAME_PERIOD_LAST_YEAR = _with(_CONTEXT, """
+SELECT s.scope, s.param, s.date, s.value, s.period, strftime(s.date, '%m-%d') AS month_day,
+       h.hist_value AS reference_mean, c.p10 AS reference_low, c.p90 AS reference_high
+FROM sliced s
+LEFT JOIN clim c ON c.scope = s.scope AND c.param = s.param
+                AND c.md = strftime(s.date, '%m-%d')
+LEFT JOIN history h ON h.scope = s.scope AND h.param = s.param AND h.shifted = s.date""")
+RECENT_CONTEXT_SEASONAL_NORMAL = _with(_CONTEXT, """
+SELECT s.scope, s.param, s.date, s.value, s.period, strftime(s.date, '%m-%d') AS month_day,
+       c.m AS reference_mean, c.p10 AS reference_low, c.p90 AS reference_high
+FROM sliced s
+LEFT JOIN clim c ON c.scope = s.scope AND c.param = s.param
+                AND c.md = strftime(s.date, '%m-%d')""")
+RECENT_CONTEXT_PREVIOUS_WINDOW = _with(_CONTEXT, """
+SELECT s.scope, s.param, s.date, s.value, s.period, strftime(s.date, '%m-%d') AS month_day,
+       l.lagged_mean AS reference_mean, CAST(NULL AS DOUBLE) AS reference_low,
+       CAST(NULL AS DOUBLE) AS reference_high
+FROM sliced s JOIN lagged l USING (scope, param, date)""")
+
+_MONTHLY = _SERIES + r""",
+mm AS (
+  SELECT scope, param, CAST(date_trunc('month', date) AS DATE) AS month_start,
+         avg(value) AS monthly_mean
+  FROM series WHERE period = 'actual' GROUP BY ALL),
+months AS (
+  SELECT CAST(date_trunc('month', (SELECT as_of FROM as_of)) - to_months(i) AS DATE)
+           AS month_start
+  FROM range(15) t(i)),
+grid AS (
+  SELECT k.scope, k.param, m.month_start
+  FROM (SELECT DISTINCT scope, param FROM series WHERE period = 'actual') k, months m),
+mclim AS (
+  SELECT g.scope, g.param, g.month_start, count(p.monthly_mean) AS n,
+         avg(p.monthly_mean) AS cm, stddev_pop(p.monthly_mean) AS sd
+  FROM grid g JOIN mm p
+    ON p.scope = g.scope AND p.param = g.param
+   AND month(p.month_start) = month(g.month_start) AND p.month_start < g.month_start
+  GROUP BY ALL)"""
+
+MONTHLY_CLIMATOLOGY = _with(_MONTHLY, """
+SELECT scope, param, month_start, CAST(count(monthly_mean) OVER w AS INTEGER) AS prior_years,
+       avg(monthly_mean) OVER w AS clim_mean,
+       CASE WHEN count(monthly_mean) OVER w > 1
+            THEN greatest(stddev_pop(monthly_mean) OVER w, 0.18) ELSE 0.18 END AS clim_std
+FROM mm
+WINDOW w AS (PARTITION BY scope, param, month(month_start) ORDER BY month_start
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""")
+MONTHLY_ISSUE_MATRIX = _with(_MONTHLY, """
+SELECT g.scope, g.param, g.month_start, mm.monthly_mean - c.cm AS anomaly,
+       (mm.monthly_mean - c.cm)
+         / CASE WHEN coalesce(c.n, 0) > 1 THEN greatest(c.sd, 0.18) ELSE 0.18 END AS zscore,
+       coalesce(printf('%+.2f', mm.monthly_mean - c.cm), '') AS display_value
+FROM grid g LEFT JOIN mm USING (scope, param, month_start)
+LEFT JOIN mclim c USING (scope, param, month_start)""")
+
+_RAINFALL = _COUNTRY_DAILY + r""",
+rain_param AS (
+  SELECT param FROM crop_metrics
+  WHERE regexp_extract(param, '^([^-]*)-([^-]*)_([^-_]*)-(.*)$', 2)
+        IN ('tp', 'prcp', 'precip', 'rain')
+  ORDER BY position LIMIT 1),
+rain_rows AS (
+  SELECT country_code AS geo, date, value FROM country_daily
+  WHERE param = (SELECT param FROM rain_param)
+  UNION ALL
+  SELECT geo, date, value FROM geo_daily
+  WHERE geo_level = 'region' AND param = (SELECT param FROM rain_param)),
+totals AS (
+  SELECT geo, CAST(date_trunc('month', date) AS DATE) AS month_start, sum(value) AS total_mm,
+         CAST(count(DISTINCT date) AS INTEGER) AS obs_days,
+         CAST(day(last_day(min(date))) AS INTEGER) AS days_in_month
+  FROM rain_rows GROUP BY 1, 2
+  HAVING count(DISTINCT date) = day(last_day(min(date)))),
+scope_geos AS (
+  SELECT 'all' AS scope, country_code AS geo FROM producer_countries
+  UNION ALL SELECT country_code, geo FROM geo_regions),
+listed AS (
+  SELECT scope, month_start,
+         CAST(row_number() OVER (PARTITION BY scope ORDER BY month_start DESC) AS INTEGER)
+           AS month_rank
+  FROM (SELECT DISTINCT s.scope, t.month_start FROM totals t JOIN scope_geos s USING (geo))
+  QUALIFY month_rank <= 18)"""
+
+COMPLETE_MONTH_TOTALS = _with(_RAINFALL, "SELECT * FROM totals")
+LATEST_COMPLETE_MONTHS = _with(_RAINFALL, "SELECT * FROM listed")
+RAINFALL_THRESHOLD_MATRIX = _with(_RAINFALL, """
+SELECT s.scope, s.geo, l.month_start, t.total_mm, t.obs_days, t.days_in_month,
+       CAST(CASE WHEN t.total_mm IS NULL THEN NULL WHEN t.total_mm < 100 THEN -1
+                 WHEN t.total_mm > 400 THEN 1 ELSE 0 END AS INTEGER) AS bucket,
+       coalesce(printf('%.0f', t.total_mm) || ' mm', 'No complete month') AS hover_value
+FROM scope_geos s JOIN listed l USING (scope)
+LEFT JOIN totals t ON t.geo = s.geo AND t.month_start = l.month_start""")
+
+_SCOPED = _LAST_YEAR + r""",
+scoped AS (
+  SELECT 'all' AS scope, * FROM snapshot WHERE geo_level = 'country'
+  UNION ALL
+  SELECT p.country_code AS scope, s.* FROM snapshot s
+  JOIN producer_countries p ON s.country_code = p.country_code
+  UNION ALL
+  SELECT r.geo AS scope, s.* FROM snapshot s JOIN geo_regions r ON s.geo = r.geo)"""
+
+SCOPE_SNAPSHOT = _with(_SCOPED,
+                       "SELECT scope, geo, param, geo_level, zscore, issue_flag FROM scoped")
+SIGNAL_BALANCE = _with(_SCOPED, """
+SELECT scope, count(*) FILTER (WHERE zscore >= 1.0) AS positive_count,
+       count(*) FILTER (WHERE zscore <= -1.0) AS negative_count, count(*) AS row_count,
+       count(DISTINCT geo) AS geo_count
+FROM scoped GROUP BY scope""")
+TOP_SIGNAL = _with(_SCOPED, """
+SELECT scope, geo, param, abs_zscore, anomaly, issue_flag FROM scoped
+QUALIFY row_number() OVER (PARTITION BY scope
+                           ORDER BY abs_zscore DESC NULLS LAST, geo, param) = 1""")
+PERCENT_OF_NORMAL = _with(_LAST_YEAR, """
+SELECT geo, param, CASE WHEN abs(reference_mean) > 1e-9
+                        THEN window_mean / reference_mean * 100 END AS pct_normal
+FROM snapshot""")
+
+
 # Job name -> reference SQL.
 BY_JOB = {
     "feed_scan": FEED_SCAN,
@@ -238,6 +416,9 @@ BY_JOB = {
     "country_daily": COUNTRY_DAILY,
     "belt_rollup": BELT_ROLLUP,
     "snapshot_same_period_last_year": SNAPSHOT_SAME_PERIOD_LAST_YEAR,
+    "snapshot_previous_window": SNAPSHOT_PREVIOUS_WINDOW,
+    "snapshot_seasonal_normal": SNAPSHOT_SEASONAL_NORMAL,
+    "rolling_distribution": ROLLING_DISTRIBUTION,
     "series_anchor": SERIES_ANCHOR,
     "trailing_window": TRAILING_WINDOW,
     "baseline_last_year": BASELINE_LAST_YEAR,
@@ -247,5 +428,19 @@ BY_JOB = {
     "monthly_mean": MONTHLY_MEAN,
     "daily_climatology": DAILY_CLIMATOLOGY,
     "boundary_scan": BOUNDARY_SCAN,
+    "last_year_daily": LAST_YEAR_DAILY,
+    "lagged_rolling_mean": LAGGED_ROLLING_MEAN,
+    "recent_context_same_period_last_year": RECENT_CONTEXT_SAME_PERIOD_LAST_YEAR,
+    "recent_context_seasonal_normal": RECENT_CONTEXT_SEASONAL_NORMAL,
+    "recent_context_previous_window": RECENT_CONTEXT_PREVIOUS_WINDOW,
+    "monthly_climatology": MONTHLY_CLIMATOLOGY,
+    "monthly_issue_matrix": MONTHLY_ISSUE_MATRIX,
+    "complete_month_totals": COMPLETE_MONTH_TOTALS,
+    "latest_complete_months": LATEST_COMPLETE_MONTHS,
+    "rainfall_threshold_matrix": RAINFALL_THRESHOLD_MATRIX,
+    "scope_snapshot": SCOPE_SNAPSHOT,
+    "signal_balance": SIGNAL_BALANCE,
+    "top_signal": TOP_SIGNAL,
+    "percent_of_normal": PERCENT_OF_NORMAL,
     "mappable_regions": MAPPABLE_REGIONS,
 }

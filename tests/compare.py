@@ -35,11 +35,13 @@ def _close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
     return a == b
 
 
-def same_rows(left: list[tuple], right: list[tuple]) -> tuple[bool, str]:
+def same_rows(left: list[tuple], right: list[tuple],
+              loose: dict[int, float] | None = None) -> tuple[bool, str]:
     """True when both lists hold the same rows, floats within tolerance.
 
     Rows are matched after sorting on their exact (non-float) parts and
-    floats rounded to four places; unmatched rows are reported.
+    floats rounded to four places; unmatched rows are reported. ``loose``
+    gives a wider absolute tolerance to chosen column positions.
     """
     if len(left) != len(right):
         return False, f"row counts differ: {len(left)} vs {len(right)}"
@@ -53,6 +55,8 @@ def same_rows(left: list[tuple], right: list[tuple]) -> tuple[bool, str]:
     ls = sorted(left, key=lambda r: (exact(r), full(r)))
     rs = sorted(right, key=lambda r: (exact(r), full(r)))
     for a, b in zip(ls, rs):
-        if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b)):
+        loose = loose or {}
+        if len(a) != len(b) or not all(_close(x, y, abs_tol=loose.get(i, 1e-9))
+                                       for i, (x, y) in enumerate(zip(a, b))):
             return False, f"first differing rows: {a} vs {b}"
     return True, ""
