@@ -41,6 +41,7 @@ from cropsignal.functions import params as P
 from cropsignal.functions.calendar import month_day, shift_years
 from cropsignal.functions.signals import (floored_spread, issue_flag,
                                           window_agg_value)
+from cropsignal.session import cut_lineage
 
 MODES = ("previous_window", "same_period_last_year", "seasonal_normal")
 DEFAULT_MODE = "same_period_last_year"
@@ -76,11 +77,19 @@ def actual_rows(daily: DataFrame) -> DataFrame:
 
 
 def series_anchor(actual: DataFrame, descriptive: Sequence[str] = ()) -> DataFrame:
-    """Each series' last actual date and its value that day."""
-    extra = [F.max(c).alias(c) for c in descriptive]
-    return (actual.groupBy(*SERIES)
-            .agg(F.max("date").alias("last_date"),
-                 F.max_by("value", "date").alias("latest_value"), *extra))
+    """Each series' last actual date and its value that day.
+
+    Descriptive columns (constant per geography) are attached from a
+    distinct per-geography table rather than aggregated, so the series
+    aggregate stays a hash aggregate with fixed-width buffers.
+    """
+    anchor = (actual.groupBy(*SERIES)
+              .agg(F.max("date").alias("last_date"),
+                   F.max_by("value", "date").alias("latest_value")))
+    if not descriptive:
+        return anchor
+    attrs = actual.select("geo", *descriptive).distinct()
+    return anchor.join(attrs, "geo")
 
 
 def anchored(actual: DataFrame, anchor: DataFrame) -> DataFrame:
@@ -124,10 +133,13 @@ def window_stats(rows: DataFrame, windows: Sequence[int]) -> DataFrame:
 
     stats = (_explode_windows(near, windows)
              .groupBy(*SERIES, "window_days")
-             .agg(F.max("last_date").alias("last_date"), F.max("stat").alias("stat"),
+             .agg(F.max("last_date").alias("last_date"),
                   total(in_win).alias("win_total"), rows_in(in_win).alias("window_rows"),
                   total(in_prev).alias("prev_total"), rows_in(in_prev).alias("prev_rows"),
-                  total(in_ly).alias("ly_total"), rows_in(in_ly).alias("ly_rows")))
+                  total(in_ly).alias("ly_total"), rows_in(in_ly).alias("ly_rows"))
+             # The statistic code is a function of the metric label; deriving it
+             # after the aggregate keeps every buffer fixed-width (hash aggregate).
+             .withColumn("stat", P.statistic_code(F.col("param"))))
     stat = F.col("stat")
     wd = F.col("window_days")
     prior_start, prior_end = _last_year_range(wd)
@@ -159,7 +171,8 @@ def seasonal_samples(rows: DataFrame, windows: Sequence[int]) -> DataFrame:
             .where(F.col("win_age") < F.col("window_days"))
             .groupBy(*SERIES, "window_days", F.year("date").alias("year"))
             .agg(F.count("*").cast("int").alias("matched_rows"),
-                 F.sum("value").alias("_total"), F.max("stat").alias("stat"))
+                 F.sum("value").alias("_total"))
+            .withColumn("stat", P.statistic_code(F.col("param")))
             .select(*SERIES, "window_days", "year", "matched_rows",
                     window_agg_value(F.col("_total"), F.col("matched_rows"), F.col("stat"))
                     .alias("sample")))
@@ -237,9 +250,12 @@ def score(daily: DataFrame, windows: Sequence[int] = (7,),
     windows = clamp_windows(windows)
     actual = actual_rows(daily)
     descriptive = [c for c in DESCRIPTIVE if c in daily.columns]
-    anchor = series_anchor(actual, descriptive)
-    rows = anchored(actual, anchor)
-    stats = window_stats(rows, windows)
+    anchor = cut_lineage(series_anchor(actual, descriptive))
+    # The anchored rows and the window statistics each feed several branches
+    # (statistics, yearly samples, rolling runs, summaries); cutting the
+    # lineage here keeps the plan from re-running them once per branch.
+    rows = cut_lineage(anchored(actual, anchor))
+    stats = cut_lineage(window_stats(rows, windows))
     keys = [*SERIES, "window_days"]
     joined = stats
     if any(m != "previous_window" for m in modes):

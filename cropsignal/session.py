@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package expects; they matter for correctness
 # (UTC calendar days, ANSI errors on bad input) and for the shuffle-heavy steps.
@@ -54,3 +54,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_location(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint under the checkpoint folder.
+
+    Used where one intermediate feeds several branches of a plan: the
+    branches then read the stored rows instead of each re-planning (and
+    re-running) the whole subtree, and a lost executor costs only the stage
+    after the cut.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
