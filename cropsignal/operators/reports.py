@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropsignal.functions import params as P
 from cropsignal.functions.signals import WATCH_Z, percent_of_normal
 from cropsignal.functions.text import fixed, format_percent, format_value
+from cropsignal.operators.ranking import distributed_row_number, exact_percentiles
 
 DISPLAY_MODES = ("signal_zscore", "anomaly", "pct_normal", "actual_level")
 
@@ -29,11 +30,18 @@ def signal_balance(scoped: DataFrame) -> DataFrame:
 
 
 def top_signal(scoped_full: DataFrame) -> DataFrame:
-    """Per scope, the row with the largest |z| (nulls last; ties by geo, param)."""
-    order = Window.partitionBy("scope").orderBy(
-        F.desc_nulls_last("abs_zscore"), F.asc("geo"), F.asc("param"))
-    return (scoped_full.withColumn("_rank", F.row_number().over(order))
-            .where(F.col("_rank") == 1).drop("_rank"))
+    """Per scope, the row with the largest |z| (nulls last; ties by geo, param).
+
+    A grouped minimum over a struct that sorts in that order: it combines
+    map-side, so a scope with millions of rows never meets in one task.
+    """
+    rest = [c for c in scoped_full.columns if c not in ("scope", "abs_zscore", "geo", "param")]
+    best = F.min(F.struct(F.col("abs_zscore").isNull().alias("_missing"),
+                          (-F.col("abs_zscore")).alias("_neg"), "geo", "param",
+                          "abs_zscore", *rest)).alias("_best")
+    picked = scoped_full.groupBy("scope").agg(best)
+    return picked.select("scope", *[F.col(f"_best.{c}").alias(c) for c in
+                                    ("geo", "param", "abs_zscore", *rest)])
 
 
 def percent_of_normal_table(snapshot: DataFrame) -> DataFrame:
@@ -82,13 +90,12 @@ def kpi_summary(balance: DataFrame, top: DataFrame, focus_labels: DataFrame,
 
 def issue_table(scoped_full: DataFrame) -> DataFrame:
     """Ranked, formatted signal table per scope: countries first, then |z|."""
-    order = Window.partitionBy("scope").orderBy(
-        F.asc("level_order"), F.desc_nulls_last("abs_zscore"), F.desc_nulls_last("geo_weight"),
-        F.asc("geo"), F.asc("param"))
+    order = [F.asc("level_order"), F.desc_nulls_last("abs_zscore"),
+             F.desc_nulls_last("geo_weight"), F.asc("geo"), F.asc("param")]
+    ranked = distributed_row_number(scoped_full, ["scope"], order)
     unit = F.col("unit_label")
-    return scoped_full.select(
-        "scope",
-        F.row_number().over(order).cast("int").alias("rank"),
+    return ranked.select(
+        "scope", "rank",
         F.col("issue_flag").alias("signal"),
         F.col("geo_label").alias("geo"),
         format_value(F.col("window_mean"), unit).alias("window_value"),
@@ -100,10 +107,6 @@ def issue_table(scoped_full: DataFrame) -> DataFrame:
         .otherwise(format_percent(F.col("geo_weight"))).alias("weight"))
 
 
-def _percentile(col: Column, q: float) -> Column:
-    return F.percentile(col, F.lit(q))
-
-
 def display_range(values: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Colour range per map group and display mode, resisting outliers.
 
@@ -111,12 +114,25 @@ def display_range(values: DataFrame, groups: DataFrame | None = None) -> DataFra
     Percentiles skip nulls and interpolate linearly. ``groups`` lists every
     map group, so a group without values still gets the fallback ranges.
     """
-    dev = F.abs(F.col("pct_normal") - 100.0)
-    stats = values.groupBy("map_group").agg(
-        _percentile(F.abs(F.col("anomaly")), 0.95).alias("anom_p95"),
-        _percentile(dev, 0.95).alias("pct_p95"),
-        _percentile(F.col("window_mean"), 0.05).alias("lvl_p05"),
-        _percentile(F.col("window_mean"), 0.95).alias("lvl_p95"))
+    # Exact percentiles from distributed ranks: a map group (every region of
+    # a large country) is never gathered into one task.
+    # All measures go through one ranking pass, as (map_group, measure) groups.
+    measures = F.array(
+        F.struct(F.lit("anom").alias("measure"), F.abs("anomaly").alias("x")),
+        F.struct(F.lit("pct").alias("measure"),
+                 F.abs(F.col("pct_normal") - 100.0).alias("x")),
+        F.struct(F.lit("lvl").alias("measure"), F.col("window_mean").alias("x")))
+    long = values.select("map_group", F.inline(measures))
+    pcts = exact_percentiles(long, ["map_group", "measure"], "x", {"p05": 0.05, "p95": 0.95})
+
+    def pick(measure: str, q: str) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.col(q)))
+
+    stats = (values.select("map_group").distinct()
+             .join(pcts, "map_group", "left")
+             .groupBy("map_group")
+             .agg(pick("anom", "p95").alias("anom_p95"), pick("pct", "p95").alias("pct_p95"),
+                  pick("lvl", "p05").alias("lvl_p05"), pick("lvl", "p95").alias("lvl_p95")))
     anom = F.when(F.col("anom_p95").isNull(), 1.0).otherwise(
         F.greatest(F.lit(0.5), F.col("anom_p95")))
     pct = F.when(F.col("pct_p95").isNull(), 25.0).otherwise(
@@ -176,10 +192,9 @@ def region_ranking(regions_in_scope: DataFrame, snapshot: DataFrame,
     snap = snapshot.select("geo", "param", "geo_label", "geo_weight",
                            F.col("zscore").alias("display_value"))
     joined = scoped.join(snap, ["geo", "param"])
-    order = Window.partitionBy("scope").orderBy(
-        F.asc_nulls_last("display_value"), F.desc_nulls_last("geo_weight"), F.asc("geo"))
-    return joined.select("scope", F.row_number().over(order).cast("int").alias("rank"),
-                         "geo", "geo_label", "display_value", "geo_weight")
+    order = [F.asc_nulls_last("display_value"), F.desc_nulls_last("geo_weight"), F.asc("geo")]
+    return (distributed_row_number(joined, ["scope"], order)
+            .select("scope", "rank", "geo", "geo_label", "display_value", "geo_weight"))
 
 
 def measure_labels(dictionary: DataFrame, window_days: int = 7) -> DataFrame:
