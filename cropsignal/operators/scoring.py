@@ -250,12 +250,14 @@ def score(daily: DataFrame, windows: Sequence[int] = (7,),
     windows = clamp_windows(windows)
     actual = actual_rows(daily)
     descriptive = [c for c in DESCRIPTIVE if c in daily.columns]
-    anchor = cut_lineage(series_anchor(actual, descriptive))
-    # The anchored rows and the window statistics each feed several branches
-    # (statistics, yearly samples, rolling runs, summaries); cutting the
-    # lineage here keeps the plan from re-running them once per branch.
-    rows = cut_lineage(anchored(actual, anchor))
-    stats = cut_lineage(window_stats(rows, windows))
+    # With several window lengths or modes, the anchored rows and window
+    # statistics feed many branches (statistics, yearly samples, rolling runs,
+    # summaries per mode); cutting the lineage there keeps the plan from
+    # re-running them per branch. A single variant is cheaper without cuts.
+    cut = cut_lineage if len(windows) * len(modes) > 1 else (lambda df: df)
+    anchor = cut(series_anchor(actual, descriptive))
+    rows = cut(anchored(actual, anchor))
+    stats = cut(window_stats(rows, windows))
     keys = [*SERIES, "window_days"]
     joined = stats
     if any(m != "previous_window" for m in modes):
