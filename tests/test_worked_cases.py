@@ -1,4 +1,4 @@
-"""The monitor's documented cases, as small hand-built inputs.
+"""Worked cases on small hand-built inputs.
 
 Each test states the input and the expected figure worked out by hand.
 """
