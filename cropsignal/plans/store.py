@@ -98,7 +98,6 @@ def build(ds: CropDataset, root: str, fingerprint: str) -> tuple[str, dt.date, d
     spark = ds.spark
     build_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     base = f"{root}/builds/{build_id}"
-    stage = CropDataset(ds.tables, as_of_override=ds.as_of)
     counts = {}
 
     def store(name: str, df: DataFrame) -> DataFrame:
@@ -107,18 +106,24 @@ def build(ds: CropDataset, root: str, fingerprint: str) -> tuple[str, dt.date, d
         counts[name] = stored.count()
         return stored
 
-    stage.adopt(prepared=store("prepared", ds.prepared))
+    prepared = store("prepared", ds.prepared)
+    # Each key's winner carries that key's newest release, so the newest
+    # release over the stored winners is the as-of date of the whole feed;
+    # reading one stored column avoids another pass over the raw feed.
+    as_of = ds.as_of_override or prepared.agg(F.max("date_release")).first()[0]
+    stage = CropDataset(ds.tables, as_of_override=as_of)
+    stage.adopt(prepared=prepared)
     stage.adopt(geo_daily=store("geo_daily", stage.geo_daily))
     stage.adopt(country_daily=store("country_daily", stage.country_daily))
     store("core_belt_daily", stage.core_belt_daily)
     store("param_dictionary", stage.param_dictionary)
     store("snapshot", snapshot(stage.geo_daily))
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    entries = [(build_id, fingerprint, FORMAT_VERSION, ds.as_of, t, counts[t], now)
+    entries = [(build_id, fingerprint, FORMAT_VERSION, as_of, t, counts[t], now)
                for t in STORED_TABLES]
     (spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1)
      .write.mode("append").parquet(f"{root}/_manifest"))
-    return build_id, ds.as_of, counts
+    return build_id, as_of, counts
 
 
 def ensure_built(ds: CropDataset, root: str, input_paths: list[str]):
