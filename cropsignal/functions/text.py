@@ -31,8 +31,3 @@ def format_value(value: Column, unit_label: Column | None = None,
 
 def format_percent(value: Column) -> Column:
     return F.coalesce(F.concat(fixed(value, 2), F.lit("%")), F.lit(MISSING))
-
-
-def format_date_long(date: Column) -> Column:
-    """'21 Oct 2026'."""
-    return F.date_format(date, "dd MMM yyyy")

@@ -17,9 +17,6 @@ from cropsignal.functions.signals import WATCH_Z, percent_of_normal
 from cropsignal.functions.text import fixed, format_percent, format_value
 from cropsignal.operators.ranking import distributed_row_number, exact_percentiles
 
-DISPLAY_MODES = ("signal_zscore", "anomaly", "pct_normal", "actual_level")
-
-
 def signal_balance(scoped: DataFrame) -> DataFrame:
     """Signals beyond ±1 standard score and geographies covered, per scope."""
     return (scoped.groupBy("scope")

@@ -27,19 +27,6 @@ def scope_series(core_belt_daily: DataFrame, country_daily: DataFrame,
     return belt.unionByName(countries).unionByName(regions)
 
 
-def scope_codes(geo_regions: DataFrame, producer_countries: DataFrame) -> DataFrame:
-    """Every scope with its level and country: 'all', countries, regions."""
-    spark = producer_countries.sparkSession
-    everything = spark.createDataFrame([(ALL, "all")], "scope string, scope_level string")
-    countries = producer_countries.select(F.col("country_code").alias("scope"),
-                                          F.lit("country").alias("scope_level"),
-                                          F.col("country_code"))
-    regions = geo_regions.select(F.col("geo").alias("scope"), F.lit("region").alias("scope_level"),
-                                 F.col("country_code"))
-    return (everything.withColumn("country_code", F.lit(None).cast("string"))
-            .unionByName(countries).unionByName(regions))
-
-
 def scope_snapshot(snapshot: DataFrame, geo_regions: DataFrame,
                    producer_countries: DataFrame) -> DataFrame:
     """Snapshot rows per scope: countries for 'all', a country with its

@@ -16,6 +16,7 @@ from cropsignal.operators import context, reports, scopes, scoring
 from cropsignal.plans.dataset import CropDataset
 from cropsignal.sources import boundaries as bnd
 
+# Map display modes and the snapshot column each one shows.
 DISPLAY_COLUMNS = {"signal_zscore": "zscore", "anomaly": "anomaly",
                    "pct_normal": "pct_normal", "actual_level": "window_mean"}
 
