@@ -404,6 +404,43 @@ SELECT geo, param, CASE WHEN abs(reference_mean) > 1e-9
 FROM snapshot""")
 
 
+_ISSUES = _SCOPED + r""",
+unit_codes AS (
+  SELECT DISTINCT param,
+         regexp_extract(param, '^([^-]*)-([^-]*)_([^-_]*)-(.*)$', 4) AS unit
+  FROM geo_daily),
+units AS (
+  SELECT param,
+         CASE unit WHEN 'degree_c' THEN 'deg C' WHEN 'mm' THEN 'mm'
+              ELSE array_to_string(list_transform(
+                     regexp_extract_all(replace(replace(unit, '_', ' '), '-', ' '),
+                                        '([A-Za-z]+|[^A-Za-z]+)'),
+                     lambda w: upper(w[1]) || lower(w[2:])), '') END AS unit_label
+  FROM unit_codes),
+labels AS (SELECT DISTINCT geo, geo_label FROM geo_daily)"""
+
+ISSUE_TABLE = _with(_ISSUES, """
+SELECT s.scope,
+       CAST(row_number() OVER (
+         PARTITION BY s.scope
+         ORDER BY CASE WHEN s.geo_level = 'country' THEN 0 ELSE 1 END,
+                  s.abs_zscore DESC NULLS LAST, s.geo_weight DESC NULLS LAST, s.geo, s.param)
+         AS INTEGER) AS rank,
+       s.issue_flag AS signal, l.geo_label AS geo,
+       CASE WHEN s.window_mean IS NULL THEN '--'
+            ELSE printf('%.2f', s.window_mean) || ' ' || u.unit_label END AS window_value,
+       CASE WHEN s.latest_value IS NULL THEN '--'
+            ELSE printf('%.2f', s.latest_value) || ' ' || u.unit_label END AS latest_day,
+       CASE WHEN s.reference_mean IS NULL THEN '--'
+            ELSE printf('%.2f', s.reference_mean) || ' ' || u.unit_label END AS reference,
+       CASE WHEN s.anomaly IS NULL THEN '--'
+            ELSE printf('%+.2f', s.anomaly) || ' ' || u.unit_label END AS anomaly,
+       CASE WHEN s.zscore IS NULL THEN '--' ELSE printf('%+.2f', s.zscore) END AS zscore,
+       CASE WHEN s.geo_level = 'country' THEN '--'
+            ELSE printf('%.2f', s.geo_weight) || '%' END AS weight
+FROM scoped s JOIN labels l USING (geo) JOIN units u USING (param)""")
+
+
 # Job name -> reference SQL.
 BY_JOB = {
     "feed_scan": FEED_SCAN,
@@ -442,5 +479,6 @@ BY_JOB = {
     "signal_balance": SIGNAL_BALANCE,
     "top_signal": TOP_SIGNAL,
     "percent_of_normal": PERCENT_OF_NORMAL,
+    "issue_table": ISSUE_TABLE,
     "mappable_regions": MAPPABLE_REGIONS,
 }
