@@ -441,6 +441,77 @@ SELECT s.scope,
 FROM scoped s JOIN labels l USING (geo) JOIN units u USING (param)""")
 
 
+_MAPS = _SCOPED + r""",
+map_param AS (SELECT param FROM crop_metrics WHERE default_map ORDER BY position LIMIT 1),
+region_scopes AS (
+  SELECT 'all' AS scope, * FROM snapshot WHERE geo_level = 'region'
+  UNION ALL
+  SELECT p.country_code, s.* FROM snapshot s
+  JOIN producer_countries p ON s.country_code = p.country_code WHERE s.geo_level = 'region'
+  UNION ALL
+  SELECT r.geo, s.* FROM snapshot s
+  JOIN geo_regions r ON s.country_code = r.country_code WHERE s.geo_level = 'region'),
+features AS (
+  SELECT r.geo FROM (SELECT unnest(features) AS f FROM region_boundaries) b
+  JOIN geo_regions r ON r.boundary_name = b.f.properties.shapeName),
+labels AS (SELECT DISTINCT geo, geo_label FROM geo_daily)"""
+
+SCOPE_REGIONS = _with(_MAPS, "SELECT scope, geo, param, zscore FROM region_scopes")
+COUNTRY_MAP_TABLE = _with(_MAPS, """
+SELECT g.iso_alpha3, s.geo, g.country_label, s.zscore, s.anomaly, s.window_mean,
+       CASE WHEN abs(s.reference_mean) > 1e-9 THEN s.window_mean / s.reference_mean * 100 END
+         AS pct_normal
+FROM snapshot s
+JOIN (SELECT DISTINCT geo, iso_alpha3, country_label FROM geo_daily) g USING (geo)
+WHERE s.geo_level = 'country' AND s.param = (SELECT param FROM map_param)""")
+REGION_MAP_TABLE = _with(_MAPS, """
+SELECT r.scope, r.geo, l.geo_label, r.zscore, r.anomaly, r.window_mean,
+       CASE WHEN abs(r.reference_mean) > 1e-9 THEN r.window_mean / r.reference_mean * 100 END
+         AS pct_normal
+FROM region_scopes r JOIN labels l USING (geo)
+WHERE r.param = (SELECT param FROM map_param)
+  AND r.scope IN (SELECT 'all' UNION ALL SELECT country_code FROM producer_countries)
+  AND r.geo IN (SELECT geo FROM features)""")
+REGION_RANKING = _with(_MAPS, """
+SELECT r.scope,
+       CAST(row_number() OVER (PARTITION BY r.scope
+                               ORDER BY r.zscore ASC NULLS LAST,
+                                        r.geo_weight DESC NULLS LAST, r.geo) AS INTEGER)
+         AS rank,
+       r.geo, l.geo_label, r.zscore AS display_value, r.geo_weight
+FROM region_scopes r JOIN labels l USING (geo)
+WHERE r.param = (SELECT param FROM map_param)
+  AND r.scope IN (SELECT country_code FROM producer_countries)""")
+REPORT_LABELS = _with(_COUNTRY_DAILY, """
+SELECT 'all' AS scope, crop || ' countries' AS focus_label, crop || ' countries' AS series_label,
+       'Whole countries' AS rainfall_label, crop || ' regions' AS map_label
+FROM (SELECT crop_label AS crop FROM crop_metrics ORDER BY position LIMIT 1)
+UNION ALL
+SELECT p.country_code, p.country_label,
+       CASE WHEN p.country_code IN (SELECT country_code FROM country_daily)
+            THEN p.country_label ELSE upper(p.country_code) END,
+       p.country_label, p.country_label
+FROM producer_countries p
+UNION ALL
+SELECT r.geo, p.country_label || ' / ' || r.geo_label,
+       CASE WHEN r.geo IN (SELECT geo FROM geo_daily) THEN r.geo_label ELSE r.geo END,
+       p.country_label || ' regions', p.country_label
+FROM geo_regions r LEFT JOIN producer_countries p USING (country_code)""")
+CALENDAR_KEYS = _with(_GEO_DAILY, """
+SELECT geo, param, date, strftime(date, '%m-%d') AS month_day, CAST(year(date) AS INTEGER) AS year,
+       CAST(date_trunc('month', date) AS DATE) AS month_start,
+       CAST(day(last_day(date)) AS INTEGER) AS days_in_month,
+       strftime(date, '%b') || chr(10) || strftime(date, '%Y') AS month_label
+FROM geo_daily""")
+SCOPE_SERIES = _with(_BELT, """
+SELECT 'all' AS scope, 'all' AS scope_level, date, param, value, period, date_release FROM belt
+UNION ALL
+SELECT country_code, 'country', date, param, value, period, date_release FROM country_daily
+UNION ALL
+SELECT geo, 'region', date, param, value, period, date_release FROM geo_daily
+WHERE geo_level = 'region'""")
+
+
 # Job name -> reference SQL.
 BY_JOB = {
     "feed_scan": FEED_SCAN,
@@ -480,5 +551,12 @@ BY_JOB = {
     "top_signal": TOP_SIGNAL,
     "percent_of_normal": PERCENT_OF_NORMAL,
     "issue_table": ISSUE_TABLE,
+    "scope_regions": SCOPE_REGIONS,
+    "country_map_table": COUNTRY_MAP_TABLE,
+    "region_map_table": REGION_MAP_TABLE,
+    "region_ranking": REGION_RANKING,
+    "report_labels": REPORT_LABELS,
+    "calendar_keys": CALENDAR_KEYS,
+    "scope_series": SCOPE_SERIES,
     "mappable_regions": MAPPABLE_REGIONS,
 }
