@@ -18,7 +18,7 @@ from cropsignal.llm.stored import stored
 #: Words in a passage; a benchmark item with fewer words is one passage.
 PASSAGE = 13
 #: Words in a hashed run.
-RUN = 5
+RUN = 6
 #: Benchmark tables of up to this many rows (about 30 bytes each) are broadcast; larger ones are shuffled.
 BROADCAST_ROWS = 1_000_000
 
@@ -26,6 +26,8 @@ _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Characters beyond A-Z that lower() would change.
 _CASED = r"[\p{Lu}\p{Lt}\x{2160}-\x{216F}\x{24B6}-\x{24CF}&&[^A-Z]]"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Words of 64 bits in the map of benchmark fingerprints that spares most others the join.
+_MAP_WORDS = 256
 #: A fingerprint is one number: a run's hash above, its word position in the lower 28 bits.
 _PLACES = 1 << 28
 
@@ -43,19 +45,48 @@ def _upto(last: Column, step) -> Column:
     return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), step))
 
 
+def _paired(values: str, step: int, join) -> Column:
+    """``join`` of each element and the one ``step`` places on, which is null past the end."""
+    return F.zip_with(values, F.slice(values, step + 1, F.greatest(F.size(values) - step, F.lit(0))), join)
+
+
+def _spans(df: DataFrame, values: str, length: int, join, out: str) -> DataFrame:
+    """``df`` plus ``out``: ``join`` over each run of ``length`` elements, joined by doubling.
+
+    Runs that pass the end cover what there is.
+    """
+    done = 1
+    df = df.withColumn(out, F.col(values))
+    while done < length:
+        step = min(done, length - done)
+        df = df.withColumn(out, _paired(out, step, join))
+        done += step
+    return df
+
+
 def _fingerprinted(df: DataFrame, passage: int) -> DataFrame:
     """``df`` (with hashed ``words``) plus ``marks_<passage>``: its distinct fingerprints."""
-    run = min(RUN, passage)
-    window = passage - run + 1
-    runs, marks = f"runs_{passage}", f"marks_{passage}"
-    df = df.withColumn(runs, _upto(
-        F.size("words") - run,
-        lambda i: F.xxhash64(*[F.get("words", i + j) for j in range(run)])
-        .bitwiseAND(F.lit(-_PLACES)).bitwiseOR(i.cast("bigint"))))
-    picks = (lambda i: F.get(runs, i)) if window == 1 else (
-        lambda i: F.least(*[F.get(runs, i + j) for j in range(window)]))
-    return df.withColumn(marks, F.coalesce(
-        F.array_distinct(_upto(F.size(runs) - window, picks)), F.array().cast("array<bigint>"))).drop(runs)
+    run, marks = min(RUN, passage), f"marks_{passage}"
+    df = _spans(df, "words", run, lambda x, y: x.bitwiseXOR(F.shiftleft(y, 1)), "runs")
+    df = df.withColumn("runs", F.transform("runs", lambda x, i: x.bitwiseAND(F.lit(-_PLACES))
+                                           .bitwiseOR(i.cast("bigint"))))
+    df = _spans(df, "runs", passage - run + 1, lambda x, y: F.least(x, y), marks)
+    return df.withColumn(marks, F.array_distinct(marks)).drop("runs")
+
+
+def _bit(mark: Column) -> tuple[Column, Column]:
+    """Word and bit that a fingerprint has in the map."""
+    place = F.shiftright(mark, 28).bitwiseAND(F.lit(64 * _MAP_WORDS - 1)).cast("int")
+    return F.shiftright(place, 6), place.bitwiseAND(F.lit(63))
+
+
+def _bit_map(marks: DataFrame) -> Column:
+    """The map of some fingerprints, of fixed size; the more it holds, the fewer others it spares."""
+    word, bit = _bit(F.col("mark"))
+    rows = (marks.groupBy(word.alias("word"))
+            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits")).collect())
+    bits = {r.word: r.bits for r in rows}
+    return F.lit([bits.get(i, 0) for i in range(_MAP_WORDS)]).cast("array<bigint>")
 
 
 def _passages(words: str, passage: Column | int) -> Column:
@@ -85,7 +116,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
              .where(F.size("words") > 0).withColumn("span", F.least(F.size("words"), F.lit(passage))))
     items = stored(items, "benchmark")
     spans = sorted(r.span for r in items.select("span").distinct().collect())
-    owned = stored(items.select("item", "span", F.explode(_passages("words", F.col("span"))).alias("p"))
+    owned = stored(items.select("item", "span", F.explode_outer(_passages("words", F.col("span"))).alias("p"))
                    .select("span", F.col("p.code").alias("code"), "item").distinct(), "passages")
 
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"),
@@ -93,19 +124,23 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     marks = None
     for span in spans:
         own = (_fingerprinted(items.where(F.col("span") == span), span)
-               .select("span", F.explode(f"marks_{span}").alias("mark"))
+               .select("span", F.explode_outer(f"marks_{span}").alias("mark"))
                .select("span", F.col("mark").bitwiseAND(F.lit(-_PLACES)).alias("mark")))
         marks = own if marks is None else marks.unionByName(own)
         texts = _fingerprinted(texts, span)
     hit = F.struct(F.lit(0).alias("span"), F.xxhash64("doc_id", "text_key").alias("mark"),
                    F.lit(0).alias("first"), F.array().cast("array<bigint>").alias("around"))
     found = F.array(hit)  # a row of its own for each document, so that those without hits stay
-    for span in spans:
-        found = F.concat(found, F.transform(f"marks_{span}", _seed(span)))
-    seeds = (texts.select("doc_id", "text_key", F.size("words").alias("n_words"), F.inline(found)))
     if marks is not None:
-        known = _sized(stored(marks.distinct().withColumn("known", F.lit(True)), "fingerprints"))
-        seeds = seeds.join(known, ["span", "mark"], "left").where("known or span = 0")
+        marks = stored(marks.distinct().withColumn("known", F.lit(True)), "fingerprints")
+        bits = _bit_map(marks)
+        for span in spans:
+            likely = F.filter(f"marks_{span}", lambda m: F.call_function(
+                "shiftright", F.get(bits, _bit(m)[0]), _bit(m)[1]).bitwiseAND(F.lit(1)) == 1)
+            found = F.concat(found, F.transform(likely, _seed(span)))
+    seeds = texts.select("doc_id", "text_key", F.size("words").alias("n_words"), F.inline_outer(found))
+    if marks is not None:
+        seeds = seeds.join(_sized(marks), ["span", "mark"], "left").where("known or span = 0")
         near = seeds.withColumn("p", F.explode_outer(F.when(F.col("span") > 0,
                                                             _passages("around", F.col("span")))))
         hits = near.select("doc_id", "text_key", "n_words", "span", (F.col("first") + F.col("p.at")).alias("at"),

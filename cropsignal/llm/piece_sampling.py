@@ -102,9 +102,9 @@ class Pieces:
 def _filter(pieces: Pieces, data: np.ndarray, start: np.ndarray, size: np.ndarray):
     """Forward filtering of chunks that lie one after another in ``data``.
 
-    Returns, for the edges sorted by their end, the running share of paths plus
-    the end's position (so one sorted array serves all positions), the edge's
-    start and its piece.
+    Returns the first edge into each position and, for the edges sorted by
+    their end, the running share of the paths to that end, the edge's start and
+    its piece.
     """
     end = np.repeat(start + size, size)
     source, piece = pieces.edges(data, end)
@@ -124,8 +124,9 @@ def _filter(pieces: Pieces, data: np.ndarray, start: np.ndarray, size: np.ndarra
     # Positions are taken by their distance from the chunk's start, all chunks at once.
     chunk = np.repeat(np.arange(len(start)), size)[source]
     depth = target - start[chunk]
-    by_depth = np.argsort(depth, kind="stable")
-    bounds = np.searchsorted(depth[by_depth], np.arange(1, int(size.max(initial=0)) + 2))
+    deepest = int(size.max(initial=0))
+    by_depth = np.argsort(depth.astype(np.uint16) if deepest < 1 << 16 else depth, kind="stable")
+    bounds = np.searchsorted(depth[by_depth], np.arange(1, deepest + 2))
     total = np.zeros(len(data) + 1)  # log weight of all paths to a position; a chunk's end is kept apart
     at_start = np.zeros(len(data) + 1, bool)
     at_start[start] = True
@@ -144,7 +145,8 @@ def _filter(pieces: Pieces, data: np.ndarray, start: np.ndarray, size: np.ndarra
         upto = np.cumsum(part)
         upto -= np.repeat(upto[new] - part[new], count)
         share[edge] = upto / np.repeat(whole, count)
-    return target + np.minimum(share, 1), source, piece, target
+        share[edge[new + count - 1]] = 1
+    return np.searchsorted(target, np.arange(len(data) + 1)), share, source, piece
 
 
 def encode(pieces: Pieces, data: np.ndarray, at: np.ndarray,
@@ -168,7 +170,7 @@ def encode(pieces: Pieces, data: np.ndarray, at: np.ndarray,
     own_size = length[sample]
     own_start = np.cumsum(own_size) - own_size
     inside = np.arange(int(own_size.sum())) + np.repeat(begin[sample] - own_start, own_size)
-    share, source, piece, target = _filter(pieces, text[inside], own_start, own_size)
+    into, share, source, piece = _filter(pieces, text[inside], own_start, own_size)
 
     row = np.repeat(np.arange(len(size)), size + (size > 0))
     chosen = np.full(len(text), -1, np.int32)
@@ -180,9 +182,11 @@ def encode(pieces: Pieces, data: np.ndarray, at: np.ndarray,
         owner = row[here]
         draw = wordhash.mix(seeds[owner] + (here - row_start[owner]).astype(np.uint64) * _BASE)
         draw = (draw >> np.uint64(11)) * 2.0 ** -53
-        edge = np.searchsorted(share, place + draw, "right")
-        edge = np.minimum(edge, len(share) - 1)
-        edge -= target[edge] > place  # rounding may step past the last edge of a position
+        edge = into[place]
+        later = np.flatnonzero(draw >= share[edge])
+        while len(later):
+            edge[later] += 1
+            later = later[draw[later] >= share[edge[later]]]
         place = source[edge]
         chosen[place + shift] = piece[edge]
         going = place > low
