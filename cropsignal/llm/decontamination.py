@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cropsignal.llm.runs import covered, joined_hash, least, with_runs
 from cropsignal.llm.stored import stored
 
 #: Words in a passage; a benchmark item with fewer words is one passage.
@@ -45,32 +46,13 @@ def _upto(last: Column, step) -> Column:
     return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), step))
 
 
-def _paired(values: str, step: int, join) -> Column:
-    """``join`` of each element and the one ``step`` places on, which is null past the end."""
-    return F.zip_with(values, F.slice(values, step + 1, F.greatest(F.size(values) - step, F.lit(0))), join)
-
-
-def _spans(df: DataFrame, values: str, length: int, join, out: str) -> DataFrame:
-    """``df`` plus ``out``: ``join`` over each run of ``length`` elements, joined by doubling.
-
-    Runs that pass the end cover what there is.
-    """
-    done = 1
-    df = df.withColumn(out, F.col(values))
-    while done < length:
-        step = min(done, length - done)
-        df = df.withColumn(out, _paired(out, step, join))
-        done += step
-    return df
-
-
 def _fingerprinted(df: DataFrame, passage: int) -> DataFrame:
     """``df`` (with hashed ``words``) plus ``marks_<passage>``: its distinct fingerprints."""
     run, marks = min(RUN, passage), f"marks_{passage}"
-    df = _spans(df, "words", run, lambda x, y: x.bitwiseXOR(F.shiftleft(y, 1)), "runs")
+    df = with_runs(df, "words", run, joined_hash, "runs")
     df = df.withColumn("runs", F.transform("runs", lambda x, i: x.bitwiseAND(F.lit(-_PLACES))
                                            .bitwiseOR(i.cast("bigint"))))
-    df = _spans(df, "runs", passage - run + 1, lambda x, y: F.least(x, y), marks)
+    df = with_runs(df, "runs", passage - run + 1, least, marks)
     return df.withColumn(marks, F.array_distinct(marks)).drop("runs")
 
 
@@ -153,7 +135,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
             .agg(F.array_sort(F.collect_set(F.when(F.col("owned"), F.struct("at", "span")))).alias("hits"),
                  F.array_sort(F.collect_set("item")).alias("items"))
             .select("doc_id", F.col("n_words").cast("bigint").alias("n_words"),
-                    _covered("hits").alias("n_hit"), "items"))
+                    covered("hits").alias("n_hit"), "items"))
 
 
 def _seed(span: int):
@@ -166,15 +148,6 @@ def _seed(span: int):
     return seed
 
 
-def _covered(hits: str) -> Column:
-    """How many words lie in any of the sorted (at, span) stretches."""
-    start = F.struct(F.lit(0).alias("upto"), F.lit(0).cast("bigint").alias("total"))
-    return F.aggregate(hits, start, lambda a, x: F.struct(
-        F.greatest(a.upto, x.at + x.span).alias("upto"),
-        (a.total + F.greatest(F.lit(0), x.at + x.span - F.greatest(a.upto, x.at))).alias("total")),
-        lambda a: a.total)
-
-
 def is_contaminated(n_hit: str = "n_hit", n_words: str = "n_words") -> Column:
     """True if benchmark passages make up a twentieth of the words or more."""
     return (F.col(n_hit) > 0) & (20 * F.col(n_hit) >= F.col(n_words))

@@ -7,9 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropsignal.llm import decontamination, piece_sampling, quality_model, secrets
+from cropsignal.llm import (decontamination, licenses, piece_sampling, quality_model, quality_rules,
+                            secrets, token_counts, token_files, warc)
 from cropsignal.llm.near_duplicates import near_duplicates
+from cropsignal.llm.stored import stored
 from cropsignal.llm.tables import table
+from cropsignal.session import scratch_location
 
 #: Documents that score less are rejected.
 LEAST_QUALITY = 0.3
@@ -67,3 +70,39 @@ def sampled_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Segment every document into sampled vocabulary pieces and check that they decode to its text."""
     return piece_sampling.sample_pieces(table(spark, base_dir, "documents"),
                                         tokenizer_file("piece_bpe_32k.model"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive every page, read the archives back and list what each record holds."""
+    files = warc.write_archives(table(spark, base_dir, "pages"), scratch_location(spark, "llm-archives"))
+    found = warc.read_archives(files).where("error is null")
+    return found.select(warc.page_key("record_id").alias("page_id"), "payload_bytes", "payload_digest",
+                        "record_type", warc.page_key("refers_to").alias("refers_to"))
+
+
+def token_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every document's tokens to record files in order of id and read the files back."""
+    index = token_files.write_token_files(table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                          scratch_location(spark, "llm-tokens"))
+    return token_files.read_token_files(index)
+
+
+def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Judge every document by fixed limits and by rules learnt from labelled documents."""
+    found = stored(quality_rules.text_statistics(table(spark, base_dir, "documents")), "statistics")
+    rules = quality_rules.learn(found, table(spark, base_dir, "labels"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return (found.withColumn("base_failed", failed).withColumn("rule", rules.verdict())
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                    (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"), "rule"))
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recognise the licences that every document names."""
+    return licenses.find_licenses(table(spark, base_dir, "documents"))
+
+
+def token_counts_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count every document's tokens before and after its repeated lines are taken out."""
+    docs = token_counts.repeated_line_edits(table(spark, base_dir, "documents"))
+    return token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), edits="edits")
