@@ -3,9 +3,10 @@
 A row number "per scope" written as a window partitioned by scope sends a
 whole scope to one task; a scope can be a country with a million grid cells.
 Here the rows are range-partitioned on (group, order) so a large group spans
-many partitions; each partition numbers its rows locally, a small table of
-per-partition counts gives each partition's offset inside its group, and the
-rank is offset + local number. Exact percentiles with linear interpolation
+many partitions, and stored with their partition's number; each partition
+numbers its rows locally, a small table of per-partition counts gives each
+partition's offset inside its group, and the rank is offset + local number.
+Both read the stored rows: partitioning twice would draw other boundaries. Exact percentiles with linear interpolation
 reuse the ranks: only the (at most two) rows at the interpolation positions
 of each group are kept.
 """
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cropsignal.session import scratch_location
+
 
 def distributed_row_number(df: DataFrame, by: Sequence[str], order: Sequence[Column],
                            name: str = "rank", partitions: int | None = None) -> DataFrame:
@@ -26,26 +29,36 @@ def distributed_row_number(df: DataFrame, by: Sequence[str], order: Sequence[Col
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_cols = [F.col(b) for b in by]
-    parts = (df.repartitionByRange(n, *by_cols, *order)
-             .withColumn("_pid", F.spark_partition_id()))
+    path = scratch_location(spark, "ranked")
+    (df.repartitionByRange(n, *[F.col(b) for b in by], *order)
+     .withColumn("_pid", F.spark_partition_id()).write.parquet(path))
+    parts = spark.read.parquet(path)
     local = parts.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*by, "_pid").orderBy(*order)))
     counts = parts.groupBy(*by, "_pid").agg(F.count("*").alias("_n"))
     before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*by, "_pid",
+    # One row per group and partition; a null group joins with itself.
+    offsets = counts.select(*[F.col(b).alias(f"_by_{b}") for b in by], F.col("_pid").alias("_part"),
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (local.join(offsets, [*by, "_pid"])
+    same = F.col("_pid") == F.col("_part")
+    for b in by:
+        same = same & F.col(b).eqNullSafe(F.col(f"_by_{b}"))
+    return (local.join(offsets, same)
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_pid", "_local", "_offset"))
+            .select(*df.columns, name))
 
 
 def exact_percentiles(df: DataFrame, by: Sequence[str], value: str,
                       quantiles: dict[str, float]) -> DataFrame:
     """Per group, each named quantile with linear interpolation between the
-    sorted non-null values (position q × (n − 1)); null for an empty group."""
-    values = df.where(F.col(value).isNotNull()).select(*by, F.col(value).alias("_v"))
-    ranked = distributed_row_number(values, by, [F.col("_v")], "_r")
+    sorted non-null values (position q × (n − 1)); null for an empty group.
+
+    Equal values are spread by a hash of the whole row, so that a value most
+    rows share does not meet in one task.
+    """
+    values = df.where(F.col(value).isNotNull()).select(
+        *by, F.col(value).alias("_v"), F.xxhash64(*df.columns).alias("_tie"))
+    ranked = distributed_row_number(values, by, [F.col("_v"), F.col("_tie")], "_r")
     sizes = values.groupBy(*by).agg(F.count("*").alias("_n"))
     out = None
     for label, q in quantiles.items():

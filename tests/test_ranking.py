@@ -39,3 +39,16 @@ def test_percentiles_match_exact_percentile(spark, skewed):
     ok, msg = same_rows([tuple(r[c] for c in cols) for r in expected.collect()],
                         [tuple(r[c] for c in cols) for r in got.collect()])
     assert ok, msg
+
+
+def test_ranks_have_no_gaps_with_more_columns_and_files(spark, tmp_path):
+    # Made-up values over several files, with columns that the order does not use.
+    rows = spark.range(100_000).select(
+        (F.col("id") % 3).cast("string").alias("scope"), F.concat(F.lit("g"), "id").alias("geo"),
+        F.round(F.rand(3), 3).alias("v"), F.sha1(F.col("id").cast("string")).alias("label"))
+    rows.repartition(7).write.parquet(str(tmp_path / "rows"))
+    ranked = distributed_row_number(spark.read.parquet(str(tmp_path / "rows")), ["scope"],
+                                    [F.asc("v"), F.asc("geo")], partitions=8)
+    got = ranked.groupBy("scope").agg(F.count("*").alias("n"), F.count_distinct("rank").alias("ranks"),
+                                      F.min("rank").alias("low"), F.max("rank").alias("high")).collect()
+    assert len(got) == 3 and all(r.n == r.ranks == r.high and r.low == 1 for r in got)
