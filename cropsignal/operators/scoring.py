@@ -58,10 +58,7 @@ def check_modes(modes: Sequence[str]) -> None:
 
 
 def clamp_windows(windows: Sequence[int]) -> list[int]:
-    out = sorted({max(int(w), 1) for w in windows})
-    if out[-1] > 366:
-        raise ValueError("window_days above 366 would repeat month-days inside a window")
-    return out
+    return sorted({max(int(w), 1) for w in windows})
 
 
 def baseline_label(mode: str, window_days: int) -> str:
@@ -163,8 +160,10 @@ def seasonal_samples(rows: DataFrame, windows: Sequence[int]) -> DataFrame:
     """Per series, window length and earlier calendar year: the yearly sample."""
     wmax = max(windows)
     keyed = rows.withColumn("month_day", month_day(F.col("date")))
-    window_days_keys = (keyed.where(F.col("age") < wmax)
-                        .select(*SERIES, "month_day", F.col("age").alias("win_age")))
+    # One row per month-day, with its latest day: a window of a year or more
+    # holds month-days twice, and belonging to the window is what counts.
+    window_days_keys = (keyed.where(F.col("age") < wmax).groupBy(*SERIES, "month_day")
+                        .agg(F.min("age").alias("win_age")))
     history = keyed.where(F.year("date") < F.year("last_date"))
     matched = history.join(window_days_keys, [*SERIES, "month_day"], "inner")
     return (_explode_windows(matched, windows)
@@ -250,14 +249,11 @@ def score(daily: DataFrame, windows: Sequence[int] = (7,),
     windows = clamp_windows(windows)
     actual = actual_rows(daily)
     descriptive = [c for c in DESCRIPTIVE if c in daily.columns]
-    # With several window lengths or modes, the anchored rows and window
-    # statistics feed many branches (statistics, yearly samples, rolling runs,
-    # summaries per mode); cutting the lineage there keeps the plan from
-    # re-running them per branch. A single variant is cheaper without cuts.
-    cut = cut_lineage if len(windows) * len(modes) > 1 else (lambda df: df)
-    anchor = cut(series_anchor(actual, descriptive))
-    rows = cut(anchored(actual, anchor))
-    stats = cut(window_stats(rows, windows))
+    # The two tables with a row per series feed several branches and are
+    # stored; the history itself is read again from its columnar source.
+    anchor = cut_lineage(series_anchor(actual, descriptive))
+    rows = anchored(actual, anchor)
+    stats = cut_lineage(window_stats(rows, windows))
     keys = [*SERIES, "window_days"]
     joined = stats
     if any(m != "previous_window" for m in modes):
