@@ -85,6 +85,52 @@ def kpi_summary(balance: DataFrame, top: DataFrame, focus_labels: DataFrame,
                     "detail"))
 
 
+def metric_kpis(scoped_full: DataFrame) -> DataFrame:
+    """Per scope and metric: geographies, signal balance and strongest signal.
+
+    The strongest signal has the largest |z| (nulls last; ties to the smaller geo).
+    """
+    best = F.min(F.struct(F.col("abs_zscore").isNull(), -F.col("abs_zscore"), "geo", "issue_flag", "anomaly"))
+    wet = F.max("signal_family") == "precipitation"
+    return (scoped_full.groupBy("scope", "param")
+            .agg(F.count_distinct("geo").alias("geo_count"),
+                 F.count_if(F.col("zscore") >= WATCH_Z).alias("positive_count"),
+                 F.count_if(F.col("zscore") <= -WATCH_Z).alias("negative_count"),
+                 F.when(wet, "Wet / Dry").otherwise("Warm / Cool").alias("balance_label"), best.alias("_top"))
+            .select("scope", "param", "geo_count", "positive_count", "negative_count", "balance_label",
+                    F.col("_top.geo").alias("top_geo"), F.col("_top.issue_flag").alias("top_issue_flag"),
+                    F.col("_top.anomaly").alias("top_anomaly")))
+
+
+def stress_exposure(snapshot: DataFrame, producer_countries: DataFrame) -> DataFrame:
+    """How much of the production lies in regions under each signal, in percent.
+
+    A country's share weighs its regions by their weight, the belt's share
+    (scope 'all') the countries by theirs; where weights total nothing or less,
+    all weigh the same. The shares of one scope and metric add up to 100.
+    """
+    keys = ["country_code", "param"]
+    countries = F.broadcast(producer_countries.select("country_code", "country_weight"))
+    flags = (snapshot.where(F.col("geo_level") == "region").join(countries, "country_code")
+             .groupBy(*keys, "issue_flag")
+             .agg(F.count("*").alias("region_count"), F.sum("geo_weight").alias("_weight"),
+                  F.max("country_weight").alias("_country")))
+    totals = flags.groupBy(*keys).agg(F.sum("_weight").alias("_weights"), F.sum("region_count").alias("_regions"),
+                                      F.max("_country").alias("_country"))
+    by_country = flags.drop("_country").join(totals, keys).withColumn(
+        "weight_share", F.when(F.col("_weights") > 0, 100 * F.coalesce("_weight", F.lit(0.0)) / F.col("_weights"))
+        .otherwise(100 * F.col("region_count") / F.col("_regions")))
+    belt = totals.groupBy("param").agg(F.sum("_country").alias("_belt"), F.count("*").alias("_countries"))
+    part = F.when(F.col("_belt") > 0, F.col("_country") / F.col("_belt")).otherwise(1 / F.col("_countries"))
+    everywhere = (by_country.join(belt, "param").groupBy("param", "issue_flag")
+                  .agg(F.sum("region_count").alias("region_count"),
+                       F.sum(F.col("weight_share") * part).alias("weight_share"))
+                  .withColumn("scope", F.lit("all")))
+    columns = ["scope", "param", "issue_flag", "region_count", "weight_share"]
+    return (by_country.withColumnRenamed("country_code", "scope").select(columns)
+            .unionByName(everywhere.select(columns)))
+
+
 def issue_table(scoped_full: DataFrame) -> DataFrame:
     """Ranked, formatted signal table per scope: countries first, then |z|."""
     order = [F.asc("level_order"), F.desc_nulls_last("abs_zscore"),
@@ -119,7 +165,7 @@ def display_range(values: DataFrame, groups: DataFrame | None = None) -> DataFra
         F.struct(F.lit("pct").alias("measure"),
                  F.abs(F.col("pct_normal") - 100.0).alias("x")),
         F.struct(F.lit("lvl").alias("measure"), F.col("window_mean").alias("x")))
-    long = values.select("map_group", F.inline(measures))
+    long = values.select("map_group", *(["geo"] if "geo" in values.columns else []), F.inline(measures))
     pcts = exact_percentiles(long, ["map_group", "measure"], "x", {"p05": 0.05, "p95": 0.95})
 
     def pick(measure: str, q: str) -> Column:

@@ -44,21 +44,35 @@ def scope_snapshot(snapshot: DataFrame, geo_regions: DataFrame,
         by_region.select(by_all.columns))
 
 
-def scope_regions(snapshot: DataFrame, geo_regions: DataFrame,
-                  producer_countries: DataFrame) -> DataFrame:
-    """Region rows per map scope: every region for 'all', a country's regions,
-    or a region with its siblings (same country)."""
+def map_regions(snapshot: DataFrame, producer_countries: DataFrame) -> DataFrame:
+    """Region rows per map: every region for 'all', and each country's regions.
+
+    A region is shown on its country's map; see :func:`region_map_scope`.
+    """
     regions = snapshot.where(F.col("geo_level") == "region")
     by_all = regions.withColumn("scope", F.lit(ALL))
     by_country = regions.join(
         F.broadcast(producer_countries.select(F.col("country_code").alias("scope"))),
         F.col("country_code") == F.col("scope"))
-    siblings = geo_regions.select(F.col("geo").alias("scope"),
-                                  F.col("country_code").alias("_scope_country"))
-    by_region = (regions.join(siblings, F.col("country_code") == F.col("_scope_country"))
-                 .drop("_scope_country"))
-    cols = by_all.columns
-    return by_all.unionByName(by_country.select(cols)).unionByName(by_region.select(cols))
+    return by_all.unionByName(by_country.select(by_all.columns))
+
+
+def region_map_scope(geo_regions: DataFrame, producer_countries: DataFrame,
+                     map_table: DataFrame) -> DataFrame:
+    """The map that shows each region, whether it is drawn there, and how many regions are.
+
+    ``map_table`` holds the (scope, geo) rows of the regional maps.
+    """
+    countries = producer_countries.select(F.col("country_code").alias("map_scope"))
+    drawn = map_table.select(F.col("scope").alias("map_scope"), "geo", F.lit(True).alias("_drawn"))
+    sizes = drawn.groupBy("map_scope").agg(F.count("*").alias("_n"))
+    return (geo_regions.select("geo", "country_code")
+            .join(F.broadcast(countries), F.col("country_code") == F.col("map_scope"), "left")
+            .join(drawn, ["map_scope", "geo"], "left")
+            # One row per map, so five countries and the belt at any size.
+            .join(F.broadcast(sizes), "map_scope", "left")
+            .select("geo", "map_scope", F.coalesce("_drawn", F.lit(False)).alias("on_map"),
+                    F.coalesce("_n", F.lit(0)).cast("bigint").alias("map_region_count")))
 
 
 def report_labels(geo_regions: DataFrame, producer_countries: DataFrame,

@@ -56,7 +56,7 @@ def dashboard_view(ds: CropDataset, scope: str, param: str | None = None,
               .join(t.producer_countries.select(F.col("country_code").alias("scope"))
                     .unionByName(ds.spark.createDataFrame([(scopes.ALL,)], "scope string")),
                     "scope", "left_semi"))
-    regions = (scopes.scope_regions(snap, t.geo_regions, t.producer_countries)
+    regions = (scopes.map_regions(snap, t.producer_countries)
                .join(target, "scope", "left_semi"))
     scanned = bnd.boundary_scan(t.region_boundaries, t.geo_regions)
     region_map = reports.region_map_table(regions, snap, bnd.mappable_regions(scanned), param)

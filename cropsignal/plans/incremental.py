@@ -31,41 +31,42 @@ def prepared_table(spark, root: str) -> KeyedTable:
     return KeyedTable(spark, root, KEY, RELEASE_ORDER, PREPARED_SCHEMA)
 
 
+def landed(feed: DataFrame, after: int | None, upto: int | None = None) -> DataFrame:
+    """Feed rows that landed after one time and up to another (epoch microseconds).
+
+    The column is compared as it is with constants, so the scan can skip files.
+    """
+    kind = feed.schema["ingested_at"].dataType
+    moment = lambda micros: F.timestamp_micros(F.lit(micros)).cast(kind)
+    if after is not None:
+        feed = feed.where(F.col("ingested_at") > moment(after))
+    return feed if upto is None else feed.where(F.col("ingested_at") <= moment(upto))
+
+
 def batch_bounds(feed: DataFrame, after_micros: int | None, unit: str) -> list[int]:
     """Greatest ``ingested_at`` (epoch microseconds) of each pending time unit.
 
     One value per unit of time (a year by default), so the list is bounded by
     the feed's time span, not by its size.
     """
-    micros = F.unix_micros(F.col("ingested_at"))
-    pending = feed if after_micros is None else feed.where(micros > F.lit(after_micros))
-    rows = (pending.groupBy(F.date_trunc(unit, "ingested_at").alias("unit"))
-            .agg(F.max(micros).alias("last")).orderBy("unit").collect())
+    rows = (landed(feed, after_micros).groupBy(F.date_trunc(unit, "ingested_at").alias("unit"))
+            .agg(F.unix_micros(F.max(F.col("ingested_at").cast("timestamp"))).alias("last"))
+            .orderBy("unit").collect())
     return [r["last"] for r in rows]
 
 
 def incremental_feed_merge(feed: DataFrame, table: KeyedTable, unit: str = "year",
-                           max_batches: int | None = None,
                            compact_every: int = 8) -> DataFrame:
-    """Merge pending feed rows batch by batch; returns the stored table.
+    """Merge all pending feed rows batch by batch; returns the stored table.
 
-    ``max_batches`` stops early (as a stop would); calling again resumes
-    from the committed checkpoint.
+    After a stop, calling again resumes from the last committed checkpoint.
     """
     state = table.state()
     done = int(state["checkpoint"]) if state["checkpoint"] is not None else None
     next_id = (max(state["batches"]) + 1) if state["batches"] else 0
-    micros = F.unix_micros(F.col("ingested_at"))
-    applied = 0
     for last in batch_bounds(feed, done, unit):
-        if max_batches is not None and applied >= max_batches:
-            break
-        batch = feed.where(micros <= F.lit(last))
-        if done is not None:
-            batch = batch.where(micros > F.lit(done))
-        cleaned = feed_normalize(feed_scan(batch))
-        table.upsert(cleaned, next_id, checkpoint=str(last))
-        done, next_id, applied = last, next_id + 1, applied + 1
+        table.upsert(feed_normalize(feed_scan(landed(feed, done, last))), next_id, checkpoint=str(last))
+        done, next_id = last, next_id + 1
         if compact_every and next_id % compact_every == 0:
             table.compact()
     return table.read().select(*PREPARED_COLUMNS)

@@ -11,8 +11,6 @@ until an input file changes, the way a monitor refreshes on a new feed.
 from __future__ import annotations
 
 import hashlib
-import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +23,7 @@ from cropsignal.operators.enrich import geo_enrich as enrich
 from cropsignal.operators.release import latest_release as newest_release
 from cropsignal.plans import dashboard, incremental, store
 from cropsignal.plans.dataset import CropDataset, build_dataset
-from cropsignal.session import checkpoint_root
+from cropsignal.session import checkpoint_root, qualified_path
 from cropsignal.sources import boundaries as bnd
 from cropsignal.sources import feed as feed_src
 from cropsignal.sources.geography import geo_dimension as flatten_geography
@@ -38,7 +36,7 @@ DATASET_INPUTS = ("weather_feed", "geo_regions", "producer_countries", "crop_met
 # dataset plumbing
 # ---------------------------------------------------------------------------
 def dataset_root(spark: SparkSession, base_dir: str) -> str:
-    key = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:16]
+    key = hashlib.sha1(qualified_path(spark, base_dir).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/cropsignal-datasets/{key}"
 
 
@@ -74,9 +72,8 @@ def dataset_materialize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_feed_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the feed into a fresh stored prepared table, batch by batch."""
-    table = incremental.prepared_table(
-        spark, f"{dataset_root(spark, base_dir)}/incremental/{uuid.uuid4().hex[:10]}")
+    """Merge what landed since the last run into the feed's stored prepared table."""
+    table = incremental.prepared_table(spark, f"{dataset_root(spark, base_dir)}/incremental")
     return incremental.incremental_feed_merge(load_tables(spark, base_dir).weather_feed, table)
 
 
@@ -182,13 +179,25 @@ def scope_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _scoped_regions(ds: CropDataset) -> DataFrame:
-    return scopes.scope_regions(ds.default_snapshot, ds.tables.geo_regions,
-                                ds.tables.producer_countries)
+    return scopes.map_regions(ds.default_snapshot, ds.tables.producer_countries)
 
 
-def scope_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+def region_map_scope(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The regional map that shows each region."""
+    t = load_tables(spark, base_dir)
+    return scopes.region_map_scope(t.geo_regions, t.producer_countries,
+                                   region_map_table(spark, base_dir))
+
+
+def metric_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline figures for each metric and scope."""
+    return reports.metric_kpis(_scoped_snapshot(stored_dataset(spark, base_dir)))
+
+
+def stress_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The share of production under each weather signal, per country and for the belt."""
     ds = stored_dataset(spark, base_dir)
-    return _select(_scoped_regions(ds), ["scope", "geo", "param", "zscore"])
+    return reports.stress_exposure(ds.default_snapshot, ds.tables.producer_countries)
 
 
 def report_labels(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -456,7 +456,6 @@ features AS (
   JOIN geo_regions r ON r.boundary_name = b.f.properties.shapeName),
 labels AS (SELECT DISTINCT geo, geo_label FROM geo_daily)"""
 
-SCOPE_REGIONS = _with(_MAPS, "SELECT scope, geo, param, zscore FROM region_scopes")
 COUNTRY_MAP_TABLE = _with(_MAPS, """
 SELECT g.iso_alpha3, s.geo, g.country_label, s.zscore, s.anomaly, s.window_mean,
        CASE WHEN abs(s.reference_mean) > 1e-9 THEN s.window_mean / s.reference_mean * 100 END
@@ -551,7 +550,6 @@ BY_JOB = {
     "top_signal": TOP_SIGNAL,
     "percent_of_normal": PERCENT_OF_NORMAL,
     "issue_table": ISSUE_TABLE,
-    "scope_regions": SCOPE_REGIONS,
     "country_map_table": COUNTRY_MAP_TABLE,
     "region_map_table": REGION_MAP_TABLE,
     "region_ranking": REGION_RANKING,

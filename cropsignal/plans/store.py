@@ -22,13 +22,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropsignal.operators.scoring import snapshot
+from cropsignal.operators.scoring import SNAPSHOT_COLUMNS, snapshot
 from cropsignal.plans.dataset import CropDataset
 from cropsignal.sources.tables import CropTables
 
-FORMAT_VERSION = "3"
+FORMAT_VERSION = "4"
 STORED_TABLES = ("prepared", "geo_daily", "country_daily", "core_belt_daily",
                  "param_dictionary", "snapshot")
+# The snapshot's labels and ordering columns, for the reports; not a published table.
+SCORED = "snapshot_details"
 # Tables partitioned by metric so that a one-metric view reads one folder.
 PARTITIONED = {"prepared": "param", "geo_daily": "param", "country_daily": "param",
                "core_belt_daily": "param"}
@@ -41,15 +43,14 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Hash of the input files' paths, sizes and modification times.
 
     Listed with the ``binaryFile`` source without its content column, so no
-    file body is read.
+    file body is read; the executors sum up the listing in any order.
     """
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .load(paths).select("path", "length", "modificationTime")
-               .orderBy("path").collect())
-    digest = hashlib.sha256(FORMAT_VERSION.encode())
-    for row in listing:
-        digest.update(f"{row['path']}|{row['length']}|{row['modificationTime']}\n".encode())
-    return digest.hexdigest()
+               .load(paths)
+               .agg(F.count("*"), F.sum("length"), F.max("modificationTime").cast("string"),
+                    F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")))
+               .first())
+    return hashlib.sha256("|".join(map(str, [FORMAT_VERSION, *listing])).encode()).hexdigest()
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame | None:
@@ -79,6 +80,10 @@ def latest_build(spark: SparkSession, root: str, fingerprint: str | None = None)
 def _write(df: DataFrame, path: str, partition: str | None) -> None:
     # Sorted within each task by (metric,) geo, date so that Parquet row-group
     # statistics let later geo and date filters skip data.
+    if partition:
+        # Gathers each metric's rows into files of the session's advisory
+        # partition size, instead of one file per task and metric.
+        df = df.hint("rebalance", F.col(partition))
     order = ([partition] if partition else []) + [c for c in ("geo", "date") if c in df.columns]
     if order:
         df = df.sortWithinPartitions(*order)
@@ -107,6 +112,10 @@ def build(ds: CropDataset, root: str, fingerprint: str) -> tuple[str, dt.date, d
         return stored
 
     prepared = store("prepared", ds.prepared)
+    # An empty metric label comes back from its folder as null.
+    unnamed = prepared.where(F.col("param").isNull()).join(ds.lookup, "geo", "left_semi")
+    if not unnamed.isEmpty():
+        raise ValueError("a configured geography has rows with an empty metric label")
     # Each key's winner carries that key's newest release, so the newest
     # release over the stored winners is the as-of date of the whole feed;
     # reading one stored column avoids another pass over the raw feed.
@@ -117,7 +126,8 @@ def build(ds: CropDataset, root: str, fingerprint: str) -> tuple[str, dt.date, d
     stage.adopt(country_daily=store("country_daily", stage.country_daily))
     store("core_belt_daily", stage.core_belt_daily)
     store("param_dictionary", stage.param_dictionary)
-    store("snapshot", snapshot(stage.geo_daily))
+    scored = store(SCORED, snapshot(stage.geo_daily))
+    store("snapshot", scored.select(*SNAPSHOT_COLUMNS))
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     entries = [(build_id, fingerprint, FORMAT_VERSION, as_of, t, counts[t], now)
                for t in STORED_TABLES]
@@ -146,9 +156,9 @@ def open_build(spark: SparkSession, root: str, build_id: str, as_of: dt.date,
     """A dataset whose derived tables are read from a stored build."""
     base = f"{root}/builds/{build_id}"
     ds = CropDataset(tables, as_of_override=as_of)
-    stored = {name: spark.read.parquet(f"{base}/{name}") for name in STORED_TABLES}
+    stored = {name: spark.read.parquet(f"{base}/{name}") for name in (*STORED_TABLES, SCORED)}
     ds.adopt(prepared=stored["prepared"], geo_daily=stored["geo_daily"],
              country_daily=stored["country_daily"], core_belt_daily=stored["core_belt_daily"],
              param_dictionary=stored["param_dictionary"])
-    ds.adopt_snapshot(stored["snapshot"])
+    ds.adopt_snapshot(stored[SCORED])
     return ds

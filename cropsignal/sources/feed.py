@@ -51,12 +51,9 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_day(text: Column, name: str) -> Column:
-    """The calendar day in the first ten characters; bad text fails the job.
-
-    A plain cast is the fast path; under ANSI mode it raises on bad text
-    itself, and without ANSI the explicit ``raise_error`` does.
-    """
-    parsed = F.substring(text, 1, 10).cast("date")
+    """The calendar day (``YYYY-MM-DD``) in the first ten characters; other text fails the job."""
+    day = F.substring(text, 1, 10)
+    parsed = F.when(day.rlike(r"^\d{4}-\d{2}-\d{2}$"), day.try_cast("date"))
     bad = F.raise_error(F.concat(F.lit(f"invalid {name}: '"), text, F.lit("'")))
     return F.when(text.isNull(), F.lit(None).cast("date")).otherwise(
         F.coalesce(parsed, bad.cast("date")))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from builders import TMEAN, feed
 from compare import same_rows
 from cropsignal.operators.release import latest_release
-from cropsignal.plans.incremental import incremental_feed_merge, prepared_table
+from cropsignal.plans.incremental import incremental_feed_merge, landed, prepared_table
 from cropsignal.sources.feed import feed_normalize, feed_scan
 
 
@@ -33,14 +35,24 @@ def _rows(df):
     return [tuple(r[c] for c in cols) for r in df.collect()]
 
 
-def test_merge_equals_batch_after_stops(spark, tmp_path):
+def test_merge_equals_batch_after_stops(spark, tmp_path, monkeypatch):
     raw = _late_feed(spark)
     expected = _rows(latest_release(feed_normalize(feed_scan(raw))))
-    table = prepared_table(spark, str(tmp_path / "prepared"))
-    incremental_feed_merge(raw, table, max_batches=1)
-    # A new handle on the same folder resumes from the committed checkpoint.
-    resumed = prepared_table(spark, str(tmp_path / "prepared"))
-    incremental_feed_merge(raw, resumed, max_batches=1)
+    for _ in range(2):
+        # Each run merges one batch and then fails; a new handle on the same
+        # folder resumes from the committed checkpoint.
+        table = prepared_table(spark, str(tmp_path / "prepared"))
+        upsert, calls = table.upsert, []
+
+        def stopping(*args, **kwargs):
+            if calls:
+                raise RuntimeError("stopped")
+            calls.append(1)
+            return upsert(*args, **kwargs)
+
+        monkeypatch.setattr(table, "upsert", stopping)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental_feed_merge(raw, table)
     final = incremental_feed_merge(raw, prepared_table(spark, str(tmp_path / "prepared")))
     ok, msg = same_rows(expected, _rows(final))
     assert ok, msg
@@ -65,3 +77,11 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     table.compact()
     ok, msg = same_rows(before, _rows(table.read()))
     assert ok, msg
+
+
+def test_landing_time_reaches_the_scan(spark, tmp_path):
+    _late_feed(spark).write.parquet(str(tmp_path / "feed"))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    rows = landed(spark.read.parquet(str(tmp_path / "feed")), 1_700_000_000_000_000, 1_800_000_000_000_000)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "LessThanOrEqual(ingested_at" in plan and "GreaterThan(ingested_at" in plan
