@@ -99,10 +99,31 @@ def _estimate(a: str, b: str) -> Column:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets agree in ``percent`` of their union."""
-    both = (pairs.join(sets.toDF("b", "right"), "b").join(sets.toDF("a", "left"), "a")
-            .withColumn("shared", F.size(F.array_intersect("left", "right"))))
-    union = F.size("left") + F.size("right") - F.col("shared")
-    return both.where(100 * F.col("shared") >= percent * union).select("a", "b")
+    return (pairs.join(sets.toDF("b", "right"), "b").join(sets.toDF("a", "left"), "a")
+            .where(_alike("left", "right", percent)).select("a", "b"))
+
+
+def _alike(left: str, right: str, percent: int) -> Column:
+    """True if the shared members make up ``percent`` of the union of two sets."""
+    shared = F.size(F.array_intersect(left, right)).cast("bigint")
+    return (100 + percent) * shared >= percent * (F.size(left) + F.size(right))
+
+
+def _links_between(live: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every link (a, b) between different groups of a bucket.
+
+    The full sets travel with the rows that have a candidate at all, and the
+    join itself confirms, so that only links leave it.
+    """
+    live = stored(live, "live")
+    near = (F.col("grp") != F.col("g")) & (_estimate("sketch", "s") >= LEAST_ESTIMATE)
+    other = live.toDF("k", "n", "g", "s")
+    rows = stored(live.join(other, (F.col("key") == F.col("k")) & near, "left_semi").join(sets, "node")
+                  .select("key", "node", "grp", "sketch", "members"), "open")
+    right = rows.toDF("k", "n", "g", "s", "set")
+    return (rows.join(right, (F.col("key") == F.col("k")) & (F.col("grp") < F.col("g"))
+                      & (_estimate("sketch", "s") >= LEAST_ESTIMATE) & _alike("members", "set", percent))
+            .select(F.col("node").alias("a"), F.col("n").alias("b")).distinct())
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -157,13 +178,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                      F.max_by("lead.node", "lead.likeness").alias("b")))
         groups = _merged(groups, _confirmed(best.select(F.col("node").alias("a"), "b"), sets, percent))
 
-    live = _live(buckets, groups, sketch)
-    left = live.toDF("key", "a", "ga", "sa")
-    right = live.toDF("key", "b", "gb", "sb")
-    rest = (left.join(right, "key")
-            .where((F.col("ga") < F.col("gb")) & (_estimate("sa", "sb") >= LEAST_ESTIMATE))
-            .select("a", "b").distinct())
-    groups = _merged(groups, _confirmed(stored(rest, "pairs"), sets, percent))
+    groups = _merged(groups, _links_between(_live(buckets, groups, sketch), sets, percent))
 
     return (members.join(groups, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("grp", "node").alias("component_id"))
