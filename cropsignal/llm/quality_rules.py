@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ LEAST_FOUND = 5
 
 _SPACE = r"[\x20\x09-\x0D]+"
 #: Statistics that rules may test; all are shares or means, so that text length alone decides little.
-TESTED = ("symbol_share", "capital_share", "repeat_share", "distinct_share", "mean_word", "dup_line_share")
+TESTED = ("symbol_share", "capital_share", "repeat_share", "echo_share", "mean_word", "dup_line_share")
 
 
 def text_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -39,7 +40,7 @@ def text_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     Words are runs outside white space. ``n_symbols`` counts ``# * $ % & | < >``,
     ``n_dup_lines`` lines with a word that equal an earlier line, and
     ``n_repeat_words`` words within windows of eight that occur more than once.
-    Shares of nothing are 0. Other columns are ignored.
+    Shares of nothing are 0; ``echo_share`` is that of words equal to the next. Other columns are ignored.
     """
     words = F.array_remove(F.split(F.coalesce(text, F.lit("")), _SPACE), "")
     lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.rlike(x, F.lit(r"[^\x20\x09-\x0D]")))
@@ -56,17 +57,18 @@ def text_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                      | F.coalesce(F.get("placed", i + 1).run == x.run, F.lit(False)))
     df = df.withColumn("again", F.array_sort(F.transform(
         again, lambda x: F.struct(x.at.alias("at"), F.lit(WINDOW).alias("span")))))
+    echoes = F.zip_with("codes", F.slice("codes", 2, F.greatest(F.size("codes") - 1, F.lit(0))), lambda x, y: x == y)
     only = lambda kept: F.length(F.regexp_replace("letters", kept, ""))
     df = df.select(
         "doc_id", F.size("codes").cast("bigint").alias("n_words"), F.length("letters").cast("bigint").alias("word_chars"),
         only(r"[^#*$%&|<>]+").cast("bigint").alias("n_symbols"), F.col("n_dup_lines").cast("bigint").alias("n_dup_lines"),
         F.coalesce(covered("again"), F.lit(0)).cast("bigint").alias("n_repeat_words"),
-        only(r"[^\p{Lu}]+").alias("n_capitals"), F.size(F.array_distinct("codes")).alias("n_distinct"), "n_lines")
+        only(r"[^\p{Lu}]+").alias("n_capitals"), F.size(F.filter(echoes, lambda x: x)).alias("n_echoes"), "n_lines")
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part).cast("double"), F.col(whole)), F.lit(0.0))
     return df.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         share("n_symbols", "word_chars").alias("symbol_share"), share("n_capitals", "word_chars").alias("capital_share"),
-        share("n_repeat_words", "n_words").alias("repeat_share"), share("n_distinct", "n_words").alias("distinct_share"),
+        share("n_repeat_words", "n_words").alias("repeat_share"), share("n_echoes", "n_words").alias("echo_share"),
         share("word_chars", "n_words").alias("mean_word"), share("n_dup_lines", "n_lines").alias("dup_line_share"))
 
 
@@ -141,7 +143,8 @@ def learn(statistics: DataFrame, labels: DataFrame, doc_id: str = "doc_id", labe
         "bad", *TESTED, (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("aside")), "labelled")
     shares = [i / STEPS for i in range(1, STEPS)]
     cut = rows.agg(*[F.percentile_approx(n, shares, 10_000).alias(n) for n in TESTED]).first()
-    steps = {n: sorted(set(cut[n] or [])) for n in TESTED}
+    # Halfway between neighbours, so that rules keep their distance from either side.
+    steps = {n: [(a + b) / 2 for a, b in pairwise(sorted(set(cut[n] or [])))] for n in TESTED}
     found = DecisionList()
     rest = rows
     while len(found.rules) < RULES:
