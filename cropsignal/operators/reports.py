@@ -150,6 +150,19 @@ def issue_table(scoped_full: DataFrame) -> DataFrame:
         .otherwise(format_percent(F.col("geo_weight"))).alias("weight"))
 
 
+def metric_issue_details(scoped_full: DataFrame, labels: DataFrame) -> DataFrame:
+    """The issue table of each metric, as plain numbers with the facts behind every signal.
+
+    ``labels`` holds the measure wording of each metric for the snapshot's baseline.
+    """
+    order = [F.asc("level_order"), F.desc_nulls_last("abs_zscore"), F.desc_nulls_last("geo_weight"), F.asc("geo")]
+    wording = labels.select("param", "window_measure", "latest_measure", "baseline_label")
+    return (distributed_row_number(scoped_full, ["scope", "param"], order).join(wording, "param", "left")
+            .select("scope", "param", "rank", "geo", "geo_label", "geo_level", "country_label", "issue_flag",
+                    "window_measure", "window_mean", "latest_measure", "latest_value", "baseline_label",
+                    "reference_mean", "history_years", "anomaly", "zscore", "geo_weight", "unit_label"))
+
+
 def display_range(values: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Colour range per map group and display mode, resisting outliers.
 
@@ -240,6 +253,35 @@ def region_ranking(regions_in_scope: DataFrame, snapshot: DataFrame,
             .select("scope", "rank", "geo", "geo_label", "display_value", "geo_weight"))
 
 
+def region_ranking_views(snapshot: DataFrame, producer_countries: DataFrame) -> DataFrame:
+    """Each country's regions ranked for every metric and display mode, lowest first, nulls last.
+
+    Every row carries its colour value, the colour range of its ranking and the
+    line that marks normal weather.
+    """
+    countries = F.broadcast(producer_countries.select("country_code"))
+    rows = (snapshot.where(F.col("geo_level") == "region").join(countries, "country_code", "left_semi")
+            .select("country_code", "param", "geo", "geo_weight", "zscore", "anomaly", "window_mean",
+                    percent_of_normal(F.col("window_mean"), F.col("reference_mean")).alias("pct_normal")))
+
+    def mode(name: str, column: str, normal: float | None) -> Column:
+        return F.struct(F.lit(name).alias("display_mode"), F.col(column).alias("display_value"),
+                        F.lit(normal).cast("double").alias("reference_line"))
+
+    views = F.array(mode("signal_zscore", "zscore", 0.0), mode("anomaly", "anomaly", 0.0),
+                    mode("pct_normal", "pct_normal", 100.0), mode("actual_level", "window_mean", None))
+    keys = ["country_code", "param", "display_mode"]
+    ranked = distributed_row_number(
+        rows.select("country_code", "param", "geo", "geo_weight", F.inline(views)), keys,
+        [F.asc_nulls_last("display_value"), F.desc_nulls_last("geo_weight"), F.asc("geo")])
+    ranges = display_range(rows.withColumn("map_group", F.struct("country_code", "param"))).select(
+        "map_group.*", "display_mode", "range_low", "range_high")
+    shift = F.when(F.col("display_mode") == "pct_normal", 100.0).otherwise(0.0)
+    return (ranked.join(ranges, keys, "left")
+            .select(*keys, "rank", "geo", "display_value", (F.col("display_value") - shift).alias("color_value"),
+                    "range_low", "range_high", "reference_line"))
+
+
 def measure_labels(dictionary: DataFrame, window_days: int = 7) -> DataFrame:
     """Baseline and measure wording per metric and comparison mode."""
     w = int(window_days)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from cropsignal.functions import params as P
 from cropsignal.functions.calendar import add_calendar_keys, month_list
 from cropsignal.functions.signals import floored_spread
-from cropsignal.operators import context, monthly, reports, rollups, scopes, scoring
+from cropsignal.operators import (context, feed_health, history, monthly, reports, rollups, scopes,
+                                  scoring)
 from cropsignal.operators.enrich import geo_enrich as enrich
 from cropsignal.operators.release import latest_release as newest_release
 from cropsignal.plans import dashboard, incremental, store
@@ -94,6 +95,29 @@ def feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def csv_feed_load(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
+    """Load CSV feed files into the prepared table at ``table_path``, newest release winning."""
+    loaded = newest_release(feed_src.feed_normalize(feed_src.read_feed_csv(spark, csv_path)))
+    loaded.write.mode("overwrite").parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
+def _known_geos(ds: CropDataset) -> DataFrame:
+    return feed_src.known_geo_codes(ds.tables.geo_regions, ds.tables.producer_countries)
+
+
+def feed_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected, revised, re-sent and late feed rows per geography, metric and release week."""
+    ds = build_dataset(spark, base_dir)
+    return feed_health.feed_quality_summary(ds.tables.weather_feed, _known_geos(ds))
+
+
+def forecast_skill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Past forecasts against the figures later observed."""
+    ds = build_dataset(spark, base_dir)
+    return feed_health.forecast_skill(ds.normalized, _known_geos(ds))
+
+
 def latest_release(spark: SparkSession, base_dir: str) -> DataFrame:
     return newest_release(build_dataset(spark, base_dir).normalized)
 
@@ -145,6 +169,11 @@ def boundary_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return bnd.boundary_scan(t.region_boundaries, t.geo_regions)
 
 
+def geojson_boundary_load(spark: SparkSession, geojson_path: str, geo_regions: DataFrame) -> DataFrame:
+    """Read boundary files as published and measure each configured region's features."""
+    return bnd.boundary_measures(bnd.boundary_scan(bnd.read_geojson(spark, geojson_path), geo_regions))
+
+
 def mappable_regions(spark: SparkSession, base_dir: str) -> DataFrame:
     return bnd.mappable_regions(boundary_scan(spark, base_dir))
 
@@ -238,6 +267,31 @@ def country_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return _select(scoring.snapshot(ds.country_daily), scoring.SNAPSHOT_COLUMNS)
 
 
+def region_snapshot_all_scopes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One snapshot of the belt, every country and every region, each scored on its own series."""
+    series = _scope_series(stored_dataset(spark, base_dir))
+    scored = scoring.snapshot(series.withColumnsRenamed({"scope": "geo", "scope_level": "geo_level"}))
+    dropped = ("country_code", "geo_weight")
+    return (_select(scored, [c for c in scoring.SNAPSHOT_COLUMNS if c not in dropped])
+            .withColumnsRenamed({"geo": "scope", "geo_level": "scope_level"}))
+
+
+def signal_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The default snapshot at every past month end, from the figures released by then."""
+    ds = build_dataset(spark, base_dir)
+    return history.signal_backtest(ds.normalized, _known_geos(ds))
+
+
+def stress_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every past spell of weather stress."""
+    return history.stress_episodes(scoring.actual_rows(stored_dataset(spark, base_dir).geo_daily))
+
+
+def analog_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Earlier years ranked by how closely their weather matched the last 90 days."""
+    return history.analog_years(_scope_series(stored_dataset(spark, base_dir)))
+
+
 def issue_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     snap = stored_dataset(spark, base_dir).default_snapshot
     return _select(snap, ["geo", "param", "zscore", "signal_family", "issue_flag"])
@@ -438,6 +492,19 @@ def issue_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.issue_table(_scoped_full(stored_dataset(spark, base_dir)))
 
 
+def metric_issue_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The issue table of each metric with the facts behind every signal."""
+    ds = stored_dataset(spark, base_dir)
+    labels = reports.measure_labels(ds.param_dictionary).where(F.col("comparison_mode") == scoring.DEFAULT_MODE)
+    return reports.metric_issue_details(_scoped_full(ds), labels)
+
+
+def region_ranking_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each country's regions ranked for every metric and display mode."""
+    ds = stored_dataset(spark, base_dir)
+    return reports.region_ranking_views(ds.default_snapshot, ds.tables.producer_countries)
+
+
 def percent_of_normal(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.percent_of_normal_table(stored_dataset(spark, base_dir).default_snapshot)
 

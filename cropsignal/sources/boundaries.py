@@ -9,7 +9,7 @@ works alike for Polygon and MultiPolygon nesting, entirely inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropsignal.operators.scopes import ALL
@@ -22,6 +22,37 @@ _NUM = r"-?[0-9]+(?:\.[0-9]*)?(?:[eE][-+]?[0-9]+)?"
 VERTEX_PATTERN = rf"\[\s*({_NUM})\s*,\s*({_NUM})(?:\s*,\s*{_NUM})*\s*\]"
 
 
+#: Read as text, the coordinates keep their nesting, which differs by geometry type.
+GEOJSON_SCHEMA = ("type string, features array<struct<type: string, "
+                  "properties: struct<shapeName: string, shapeGroup: string, shapeType: string>, "
+                  "geometry: struct<type: string, coordinates: string>>>")
+
+
+def read_geojson(spark: SparkSession, path: str) -> DataFrame:
+    """GeoJSON feature collections as published, one row per file; a file that is no JSON fails the job."""
+    return (spark.read.schema(GEOJSON_SCHEMA).json(path, multiLine=True, mode="FAILFAST")
+            .select(F.col("_metadata.file_name").alias("file_name"), "type", "features"))
+
+
+def boundary_measures(scanned: DataFrame) -> DataFrame:
+    """Polygons, rings, vertices and extent of each matched feature.
+
+    Holes count as rings, and a ring's closing vertex counts too. A feature
+    without coordinates has counts of 0 and no extent.
+    """
+    ring = "array<array<array<double>>>"
+    polygons = (F.when(F.col("geometry_type") == "Polygon", F.array(F.from_json("coordinates", ring)))
+                .when(F.col("geometry_type") == "MultiPolygon", F.from_json("coordinates", f"array<{ring}>")))
+    filled = F.filter(F.coalesce(polygons, F.array().cast(f"array<{ring}>")), lambda x: F.size(x) > 0)
+    rings, vertices = F.flatten("polygons"), F.flatten("rings")
+    axis = lambda k: F.transform("vertices", lambda x: x[k])
+    return (scanned.withColumn("polygons", filled).withColumn("rings", rings).withColumn("vertices", vertices)
+            .select("geo", "geometry_type", *[F.size(c).cast("bigint").alias(name) for c, name in (
+                ("polygons", "polygon_count"), ("rings", "ring_count"), ("vertices", "vertex_count"))],
+                    F.array_min(axis(0)).alias("lon_min"), F.array_max(axis(0)).alias("lon_max"),
+                    F.array_min(axis(1)).alias("lat_min"), F.array_max(axis(1)).alias("lat_max")))
+
+
 def boundary_scan(region_boundaries: DataFrame, geo_regions: DataFrame) -> DataFrame:
     """One row per feature whose shape name is some region's boundary name."""
     features = region_boundaries.select(

@@ -45,8 +45,14 @@ def feed_scan(raw: DataFrame) -> DataFrame:
 
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV feed by header, every column as text, then scan it by name."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """Read a CSV feed by header, every column as text, then scan it by name.
+
+    Quotes are doubled within quoted fields, which may hold line breaks. Texts are
+    taken verbatim, and an empty field is null. Files with another header than the
+    first one fail the job rather than mix up their columns.
+    """
+    raw = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, quote='"', escape='"',
+                         enforceSchema=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return feed_scan(raw)
 
 
