@@ -31,6 +31,10 @@ def _rows(view: str, df: DataFrame, rank: str | None = None) -> DataFrame:
 def dashboard_view(ds: CropDataset, scope: str, param: str | None = None,
                    window_days: int = 7, comparison_mode: str = scoring.DEFAULT_MODE,
                    display_mode: str = "signal_zscore") -> DataFrame:
+    """All views of the selection; the metric, baseline and display mode apply to each that shows them.
+
+    The ranking of a region's country marks that region as ``chosen``.
+    """
     if display_mode not in DISPLAY_COLUMNS:
         raise ValueError(f"unknown display mode: {display_mode}")
     scoring.check_modes([comparison_mode])
@@ -38,13 +42,16 @@ def dashboard_view(ds: CropDataset, scope: str, param: str | None = None,
     param = param or ds.map_param
     snap = ds.snapshot(window_days, comparison_mode)
     scoped = scopes.scope_snapshot(snap, t.geo_regions, t.producer_countries).where(
-        F.col("scope") == scope)
+        (F.col("scope") == scope) & (F.col("param") == param))
     labels = scopes.report_labels(t.geo_regions, t.producer_countries, ds.country_daily,
                                   ds.geo_daily, ds.crop_label)
     kpi = reports.kpi_summary(reports.signal_balance(scoped), reports.top_signal(scoped),
                               labels, ds.as_of, window_days,
                               scoring.baseline_label(comparison_mode, window_days))
     issues = reports.issue_table(scoped)
+    wording = reports.measure_labels(ds.param_dictionary, window_days).where(
+        F.col("comparison_mode") == comparison_mode)
+    details = reports.metric_issue_details(scoped, wording)
     series = scopes.scope_series(ds.core_belt_daily, ds.country_daily, ds.geo_daily).where(
         (F.col("scope") == scope) & (F.col("param") == param))
     recent = context.recent_context(series, ds.as_of, comparison_mode,
@@ -62,7 +69,10 @@ def dashboard_view(ds: CropDataset, scope: str, param: str | None = None,
     region_map = reports.region_map_table(regions, snap, bnd.mappable_regions(scanned), param)
     shown = F.col(DISPLAY_COLUMNS[display_mode])
     region_map = region_map.withColumn("display_value", shown)
-    ranking = reports.region_ranking(regions, snap, t.producer_countries, param)
+    ranking = (reports.region_ranking_views(snap.where(F.col("param") == param), t.producer_countries)
+               .where(F.col("display_mode") == display_mode).withColumnRenamed("country_code", "scope")
+               .join(t.geo_regions.select("geo", "geo_label"), "geo")
+               .withColumn("chosen", F.col("geo") == scope))
     country_map = (reports.country_map_table(snap, param)
                    .withColumn("display_value", shown))
     groups = (country_map.select(F.lit("countries").alias("map_group"), "zscore", "anomaly",
@@ -79,6 +89,7 @@ def dashboard_view(ds: CropDataset, scope: str, param: str | None = None,
     ranking = ranking.join(target, "scope", "left_semi")
     return (_rows("kpi", kpi.drop("scope"), "rank")
             .unionByName(_rows("issue_table", issues.drop("scope"), "rank"))
+            .unionByName(_rows("issue_details", details.drop("scope"), "rank"))
             .unionByName(_rows("recent_context", recent))
             .unionByName(_rows("region_map", region_map))
             .unionByName(_rows("country_map", country_map))
