@@ -4,7 +4,8 @@ A document keeps a tree of counts: its leaves are stretches of a few hundred
 bytes that begin where the tokenizer always splits, with their sizes and token
 counts, and every node above holds the sums of the two below. An edit finds
 its leaves by their sizes, encodes only these again, with a neighbour where
-the edit touches a border, and updates the sums above them.
+the edit touches a border, and updates the sums above them. Edits that share
+leaves are encoded together.
 """
 
 from __future__ import annotations
@@ -51,11 +52,14 @@ class CountTree:
                 node += 1
         return node - self.width, begin
 
-    def replace(self, first: int, last: int, size: int, tokens: int) -> None:
-        """Give leaf ``first`` new sums, empty the leaves after it up to ``last``, and update all above."""
+    def replace(self, first: int, last: int, sizes: np.ndarray, tokens: np.ndarray) -> None:
+        """Put new leaves in the places from ``first`` to ``last`` and update all above.
+
+        Leaves beyond these places join the last one.
+        """
         nodes = np.arange(first, last + 1) + self.width
         self.sums[nodes] = 0
-        self.sums[nodes[0]] = size, tokens
+        np.add.at(self.sums, nodes[np.minimum(np.arange(len(sizes)), len(nodes) - 1)], np.stack([sizes, tokens], axis=1))
         while nodes[0] > 1:
             nodes = np.unique(nodes // 2)
             self.sums[nodes] = self.sums[2 * nodes] + self.sums[2 * nodes + 1]
@@ -65,35 +69,48 @@ class CountTree:
         return own[own[:, 0] > 0]
 
 
-def _trees(encoder: ChunkEncoder, data: np.ndarray, at: np.ndarray) -> list[CountTree]:
-    """The trees of all rows of a block."""
+def _leaves(encoder: ChunkEncoder, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sizes and token counts of the leaves of all rows of a block, and where each row's begin."""
     if not len(data):
-        return [CountTree(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in at[1:]]
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(at), np.int64)
     start = cuts(data, at)
     _, count = encoder.lookup(data, start)
     row = np.searchsorted(at, start, "right")
     leaf = (start - at[row - 1]) // LEAF_BYTES
     new = np.flatnonzero(np.append(True, (np.diff(leaf) != 0) | (np.diff(row) != 0)))
-    tokens = np.add.reduceat(count, new)
-    size = np.diff(np.append(start[new], len(data)))
-    first = np.searchsorted(start[new], at)
+    return np.diff(np.append(start[new], len(data))), np.add.reduceat(count, new), np.searchsorted(start[new], at)
+
+
+def _trees(encoder: ChunkEncoder, data: np.ndarray, at: np.ndarray) -> list[CountTree]:
+    """The trees of all rows of a block."""
+    size, tokens, first = _leaves(encoder, data, at)
     return [CountTree(size[a:b], tokens[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
 
 
-def _edited(tree: CountTree, raw: bytes, edits: list[tuple[int, int, bytes]],
-            encoder: ChunkEncoder) -> tuple[bytes, int]:
-    """Apply edits (byte ranges of ``raw``, from the last to the first); the new text and the bytes encoded."""
-    encoded = 0
+def _edit(tree: CountTree, raw: bytes, edits: list[tuple[int, int, bytes]], encoder: ChunkEncoder) -> int:
+    """Apply edits (byte ranges of ``raw``, in order) to its tree; returns the bytes encoded.
+
+    Edits whose leaves meet form one region, which is encoded once, so the
+    work never exceeds one pass over the text.
+    """
+    regions: list[dict] = []
     for start, end, text in edits:
         first, begin = tree.leaf(max(0, start - 1))
         last, last_begin = tree.leaf(min(end, max(0, len(raw) - 1)))
         stop = last_begin + int(tree.sums[tree.width + last, 0])
-        part = raw[begin:start] + text + raw[end:stop]
-        ids, _ = encoder.encode(np.frombuffer(part, np.uint8), np.array([0, len(part)]))
-        tree.replace(first, last, len(part), len(ids))
-        raw = raw[:start] + text + raw[end:]
+        if not regions or first > regions[-1]["last"]:
+            regions.append({"first": first, "last": last, "stop": stop, "at": begin, "parts": []})
+        region = regions[-1]
+        region["parts"] += [raw[region["at"]:start], text]
+        region["at"] = max(region["at"], end)
+        region["last"], region["stop"] = max(region["last"], last), max(region["stop"], stop)
+    encoded = 0
+    for region in regions:
+        part = b"".join([*region["parts"], raw[region["at"]:region["stop"]]])
+        sizes, tokens, _ = _leaves(encoder, np.frombuffer(part, np.uint8), np.array([0, len(part)]))
+        tree.replace(region["first"], region["last"], sizes, tokens)
         encoded += len(part)
-    return raw, encoded
+    return encoded
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, edits: str | None = None, tree: str | None = None,
@@ -127,8 +144,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, edits: str | None = None,
                     place = np.append(np.flatnonzero(data[at[i]:at[i + 1]] & 0xC0 != 0x80), len(raw))
                     byte = lambda n: int(place[min(max(n, 0), len(place) - 1)])
                     ranges = sorted(((byte(e["start"]), byte(e["end"]), (e["text"] or "").encode())
-                                     for e in change), reverse=True)
-                    _, encoded = _edited(own, raw, ranges, encoder)
+                                     for e in change), key=lambda e: e[:2])
+                    encoded = _edit(own, raw, ranges, encoder)
                 leaves = own.leaves()
                 rows.append((before, own.tokens, len(change or ()), encoded,
                              {"bytes": leaves[:, 0].tolist(), "tokens": leaves[:, 1].tolist()}))
@@ -144,22 +161,29 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, edits: str | None = None,
                              f"n_tokens_after bigint, n_edits bigint, encoded_bytes bigint, tree {TREE}"))
 
 
+def _repeated_lines(text: str | None) -> list[dict] | None:
+    """An edit for each line equal to an earlier one, that deletes it with the line break before it."""
+    seen, at, edits = set(), 0, []
+    for line in (text or "").split("\n"):
+        if line and line in seen:
+            edits.append({"start": at - 1, "end": at + len(line), "text": ""})
+        seen.add(line)
+        at += len(line) + 1
+    return edits or None
+
+
 def repeated_line_edits(docs: DataFrame, text: str = "text", name: str = "edits") -> DataFrame:
     """``docs`` plus edits that delete each line equal to an earlier line, with its line break.
 
-    Empty lines stay. A null text has no edits.
+    Empty lines stay. A text without repeated lines, null or not, has null edits.
     """
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("text", pa.string())]))
+
+    def find(texts: pa.Array) -> pa.Array:
+        return pa.array([_repeated_lines(t) for t in texts.to_pylist()], kind)
+
+    find.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     lines = F.split(text, "\n")
-    has_repeats = F.size(F.array_distinct(lines)) < F.size(lines)
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("seen"),
-                     F.array().cast(EDITS).alias("edits"))
-
-    def step(done, line):
-        end = done.at + F.length(line)
-        again = (line != "") & F.array_contains(done.seen, line)
-        edit = F.struct((done.at - 1).alias("start"), end.alias("end"), F.lit("").alias("text"))
-        return F.struct((end + 1).alias("at"),
-                        F.when(again, done.seen).otherwise(F.concat(done.seen, F.array(line))).alias("seen"),
-                        F.when(again, F.concat(done.edits, F.array(edit))).otherwise(done.edits).alias("edits"))
-
-    return docs.withColumn(name, F.when(has_repeats, F.aggregate(lines, begin, step, lambda d: d.edits)))
+    # Only texts with repeated lines travel to the Python workers.
+    repeats = F.when(F.size(F.array_distinct(lines)) < F.size(lines), F.col(text))
+    return docs.withColumn(name, F.arrow_udf(find, EDITS)(repeats))

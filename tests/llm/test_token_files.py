@@ -85,3 +85,15 @@ def test_repeated_lines(spark, path):
 
     got = {r.doc_id: r.n_tokens_after for r in token_counts.count_tokens(docs, path, edits="edits").collect()}
     assert got == {i: len(plain.encode(cleaned(t), add_special_tokens=False).ids) for i, t in enumerate(texts)}
+
+
+def test_many_repeated_lines_cost_one_pass(spark, path):
+    lines = [f"line {i % 700} of a long text" if i % 3 else f"once {i}" for i in range(30_000)]
+    text = "\n".join(lines)
+    docs = token_counts.repeated_line_edits(spark.createDataFrame([(1, text)], "doc_id int, text string"))
+    got = token_counts.count_tokens(docs, path, edits="edits").first()
+    count = lambda t: len(Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids)
+    kept = "\n".join(dict.fromkeys(lines))
+    assert (got.n_tokens, got.n_tokens_after) == (count(text), count(kept))
+    assert got.n_edits == len(lines) - len(set(lines)) and got.encoded_bytes <= len(text)
+    assert sum(got.tree.bytes) == len(kept) and max(got.tree.bytes) < 1000
