@@ -41,32 +41,41 @@ def country_rollup(geo_daily: DataFrame) -> DataFrame:
                     finish_weighted_mean().alias("value")))
 
 
-def reported_countries(geo_daily: DataFrame) -> DataFrame:
-    return geo_daily.where(F.col("geo_level") == "country")
+def country_figures(geo_daily: DataFrame) -> DataFrame:
+    """Each country's figures per day and metric: its own where reported, else the roll-up.
+
+    One grouped pass yields both, so the daily rows are read and shuffled once.
+    """
+    own, region = (F.col("geo_level") == level for level in ("country", "region"))
+    parts = weighted_mean(F.when(region, F.col("value")), F.when(region, F.col("geo_weight")))
+    pick = lambda column: F.when(F.col("reported"), F.col(f"own_{column}"))
+    columns = ("date_release", "year_market", "value")
+    return (geo_daily.groupBy("date", "country_code", "param")
+            .agg((F.count_if(own) > 0).alias("reported"),
+                 *[F.max(F.when(own, F.col(c))).alias(f"own_{c}") for c in columns],
+                 *[F.max(F.when(region, F.col(c))).alias(c) for c in columns[:2]],
+                 *[c.alias(n) for n, c in parts.items()])
+            .select("date", "country_code", "param", "reported",
+                    *[pick(c).otherwise(F.col(c)).alias(c) for c in columns[:2]],
+                    pick("value").otherwise(finish_weighted_mean()).alias("value")))
 
 
-def country_gap_fill(rolled: DataFrame, geo_daily: DataFrame) -> DataFrame:
+def country_gap_fill(geo_daily: DataFrame) -> DataFrame:
     """Roll-ups for days and metrics the country did not report itself."""
-    reported_keys = (reported_countries(geo_daily)
-                     .select("date", "country_code", "param"))
-    return rolled.join(reported_keys, ["date", "country_code", "param"], "left_anti")
+    return country_figures(geo_daily).where(~F.col("reported")).select(
+        "date", "country_code", "param", "date_release", "year_market", "value")
 
 
 def country_daily(geo_daily: DataFrame, producer_countries: DataFrame,
                   as_of: dt.date) -> DataFrame:
     """Reported national rows, else the weighted roll-up of the regions."""
-    filled = country_gap_fill(country_rollup(geo_daily), geo_daily)
     labels = F.broadcast(producer_countries.select("country_code", "country_label",
                                                    "iso_alpha3"))
-    rolled = (filled.join(labels, "country_code", "left")
-              .select("date", "date_release", "year_market", "country_code",
-                      "country_label", "iso_alpha3",
-                      F.col("country_code").alias("geo"),
-                      F.col("country_label").alias("geo_label"),
-                      F.lit("country").alias("geo_level"),
-                      F.lit(COUNTRY_WEIGHT).alias("geo_weight"),
-                      "param", "value", period(F.col("date"), as_of).alias("period")))
-    return reported_countries(geo_daily).select(*DAILY_COLUMNS).unionByName(rolled)
+    return (country_figures(geo_daily).join(labels, "country_code", "left")
+            .withColumns({"geo": F.col("country_code"), "geo_label": F.col("country_label"),
+                          "geo_level": F.lit("country"), "geo_weight": F.lit(COUNTRY_WEIGHT),
+                          "period": period(F.col("date"), as_of)})
+            .select(*DAILY_COLUMNS))
 
 
 def belt_rollup(country_rows: DataFrame, producer_countries: DataFrame,

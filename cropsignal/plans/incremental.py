@@ -63,10 +63,9 @@ def incremental_feed_merge(feed: DataFrame, table: KeyedTable, unit: str = "year
     """
     state = table.state()
     done = int(state["checkpoint"]) if state["checkpoint"] is not None else None
-    next_id = (max(state["batches"]) + 1) if state["batches"] else 0
+    next_id = state["last_batch"] + 1
     for last in batch_bounds(feed, done, unit):
         table.upsert(feed_normalize(feed_scan(landed(feed, done, last))), next_id, checkpoint=str(last))
         done, next_id = last, next_id + 1
-        if compact_every and next_id % compact_every == 0:
-            table.compact()
+        table.compact(compact_every)
     return table.read().select(*PREPARED_COLUMNS)

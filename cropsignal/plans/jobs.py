@@ -141,8 +141,7 @@ def country_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def country_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
-    ds = build_dataset(spark, base_dir)
-    return rollups.country_gap_fill(rollups.country_rollup(ds.geo_daily), ds.geo_daily)
+    return rollups.country_gap_fill(build_dataset(spark, base_dir).geo_daily)
 
 
 def country_daily(spark: SparkSession, base_dir: str) -> DataFrame:

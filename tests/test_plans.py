@@ -19,6 +19,12 @@ def test_no_python_in_any_core_plan(spark, data_dir):
         assert "PythonUDF" not in plan and "EvalPython" not in plan, name
 
 
+def test_country_rollups_read_the_feed_once(spark, data_dir):
+    for name in ("country_daily", "country_gap_fill", "belt_rollup"):
+        plan = _plan(getattr(jobs, name)(spark, str(data_dir / "sf0.001")))
+        assert plan.count("ingested_at") == 0 and plan.count("weather_feed.parquet") == 1, name
+
+
 def test_metric_filter_prunes_stored_partitions(spark, data_dir):
     ds = jobs.stored_dataset(spark, str(data_dir / "sf0.001"))
     plan = _plan(ds.geo_daily.where("param = 'palmoil-tp_sum-mm'"))
