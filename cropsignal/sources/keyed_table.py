@@ -56,7 +56,7 @@ class KeyedTable:
         self._state = None
 
     def state(self) -> dict:
-        """Committed batches, current base version and last checkpoint.
+        """The batches committed since the current base, that base, and the last batch and checkpoint.
 
         Read once from the manifest and kept until this object commits.
         """
@@ -67,36 +67,41 @@ class KeyedTable:
     def _read_state(self) -> dict:
         manifest = self._manifest()
         if manifest is None:
-            return {"batches": [], "base_version": None, "base_batch": -1, "checkpoint": None}
-        rows = manifest.collect()
-        bases = [r for r in rows if r["kind"] == "base"]
-        base = max(bases, key=lambda r: r["base_version"]) if bases else None
-        batches = sorted({r["batch_id"] for r in rows if r["kind"] == "batch"})
-        last = max((r for r in rows if r["kind"] == "batch"),
-                   key=lambda r: r["batch_id"], default=None)
-        return {"batches": batches,
+            return {"batches": [], "base_version": None, "base_batch": -1, "last_batch": -1, "checkpoint": None}
+        base = (manifest.where("kind = 'base'")
+                .agg(F.max(F.struct("base_version", "batch_id", "checkpoint")).alias("top")).first()["top"])
+        base_batch = base["batch_id"] if base else -1
+        # Regular compaction keeps this list short, however long a stream runs.
+        rows = manifest.where((F.col("kind") == "batch") & (F.col("batch_id") > base_batch)).orderBy("batch_id").collect()
+        last = rows[-1] if rows else base
+        return {"batches": [r["batch_id"] for r in rows],
                 "base_version": base["base_version"] if base else None,
-                "base_batch": base["batch_id"] if base else -1,
+                "base_batch": base_batch,
+                "last_batch": last["batch_id"] if last else -1,
                 "checkpoint": last["checkpoint"] if last else None}
 
+    def holds(self, batch_id: int) -> bool:
+        """True if the batch was committed. Batches come in the order of their ids."""
+        return batch_id <= self.state()["last_batch"]
+
     # writes -----------------------------------------------------------------
     def upsert(self, rows: DataFrame, batch_id: int, checkpoint: str | None = None) -> bool:
         """Apply one batch; a batch already committed is skipped (returns False)."""
-        if batch_id in self.state()["batches"]:
+        if self.holds(batch_id):
             return False
         winners = self.winners(rows.select(*self._columns()))
         winners.write.mode("overwrite").parquet(f"{self.root}/deltas/batch={batch_id}")
         self._commit("batch", batch_id, None, checkpoint)
         return True
 
-    def compact(self) -> None:
-        """Fold committed deltas into a new base version."""
+    def compact(self, least: int = 1) -> None:
+        """Fold the committed deltas into a new base version if there are ``least`` of them."""
         st = self.state()
-        if not st["batches"]:
+        if len(st["batches"]) < max(1, least):
             return
         version = (st["base_version"] or 0) + 1
         self.read().write.mode("overwrite").parquet(f"{self.root}/base/v={version}")
-        self._commit("base", max(st["batches"]), version, None)
+        self._commit("base", st["last_batch"], version, st["checkpoint"])
 
     # reads ------------------------------------------------------------------
     def _columns(self) -> list[str]:
@@ -121,9 +126,8 @@ class KeyedTable:
         if st["base_version"] is not None:
             parts.append(self.spark.read.schema(self.schema)
                          .parquet(f"{self.root}/base/v={st['base_version']}"))
-        live = [b for b in st["batches"] if b > st["base_batch"]]
-        if live:
-            paths = [f"{self.root}/deltas/batch={b}" for b in live]
+        if st["batches"]:
+            paths = [f"{self.root}/deltas/batch={b}" for b in st["batches"]]
             parts.append(self.spark.read.schema(self.schema).parquet(*paths))
         if not parts:
             return self.spark.createDataFrame([], self.schema)

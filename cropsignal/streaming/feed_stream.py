@@ -2,13 +2,12 @@
 
 The feed is read as a file stream from a landing folder (files arrive in
 ``ingested_at`` order; no lateness limit). Cleaning is the batch cleaning.
-The newest release per (date, geo, param) is a streaming aggregation whose
-state store, checkpointed under the job's state folder, holds one winner per
-key; in update mode each micro-batch emits only the keys it changed.
+The stream itself keeps no state, so executors hold nothing between batches.
 
-Each micro-batch (``foreachBatch``) then upserts the changed winners into a
-stored :class:`~cropsignal.sources.keyed_table.KeyedTable`, keyed by batch
-id so a replay after a failure changes nothing. Derived tables follow:
+Each micro-batch (``foreachBatch``) upserts its newest releases into a stored
+:class:`~cropsignal.sources.keyed_table.KeyedTable`, keyed by batch id so a
+replay after a failure changes nothing; an older release that arrives late
+never wins there. The tables are compacted every few batches. Derived tables follow:
 
 * the country table recomputes only the (date, country, metric) keys the
   batch touched, from the stored winners, and upserts them;
@@ -35,6 +34,8 @@ from cropsignal.sources.geography import geo_lookup
 from cropsignal.sources.keyed_table import KeyedTable
 
 COUNTRY_KEY = ("date", "country_code", "param")
+#: Batches after which a stored table is compacted.
+COMPACT_EVERY = 8
 COUNTRY_SCHEMA = ("date date, country_code string, param string, version bigint, "
                   "geo string, value double, date_release date")
 
@@ -44,15 +45,9 @@ def feed_stream(spark: SparkSession, landing_dir: str, schema, files_per_trigger
             .parquet(landing_dir))
 
 
-def newest_release_stream(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: the winning release per key (update mode)."""
-    cleaned = feed_normalize(feed_scan(stream))
-    best = cleaned.groupBy(*KEY).agg(
-        F.max(F.struct("date_release", "value", "year_market")).alias("w"))
-    return best.select("date", F.col("w.date_release").alias("date_release"),
-                       F.col("w.year_market").alias("year_market"), "param", "geo",
-                       F.col("w.value").alias("value"),
-                       F.substring("geo", 1, 3).alias("country_code"))
+def cleaned_stream(stream: DataFrame) -> DataFrame:
+    """The stream's cleaned rows, as the prepared table holds them."""
+    return feed_normalize(feed_scan(stream)).select(*PREPARED_COLUMNS)
 
 
 class _AsOf:
@@ -62,16 +57,15 @@ class _AsOf:
         row = table.read().agg(F.max("date_release").alias("m")).first()
         self.value: dt.date | None = row["m"] if row else None
 
-    def update(self, batch: DataFrame) -> dt.date | None:
-        row = batch.agg(F.max("date_release").alias("m")).first()
-        if row and row["m"] is not None and (self.value is None or row["m"] > self.value):
-            self.value = row["m"]
+    def update(self, released: dt.date | None) -> dt.date | None:
+        if released is not None and (self.value is None or released > self.value):
+            self.value = released
         return self.value
 
 
 def _run(stream_df: DataFrame, state_root: str, handler) -> None:
-    query = (stream_df.writeStream.outputMode("update")
-             .option("checkpointLocation", f"{state_root}/stream-checkpoint")
+    query = (stream_df.writeStream.outputMode("append")
+             .option("checkpointLocation", f"{state_root}/progress")
              .foreachBatch(handler)
              .trigger(availableNow=True)
              .start())
@@ -87,8 +81,9 @@ def stream_latest_release(spark: SparkSession, landing_dir: str, schema,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         winners.upsert(batch, batch_id)
+        winners.compact(COMPACT_EVERY)
 
-    _run(newest_release_stream(feed_stream(spark, landing_dir, schema, files_per_trigger)),
+    _run(cleaned_stream(feed_stream(spark, landing_dir, schema, files_per_trigger)),
          state_root, handle)
     return winners.read().select(*PREPARED_COLUMNS)
 
@@ -114,22 +109,28 @@ def stream_country_daily(spark: SparkSession, landing_dir: str, schema, state_ro
         # the delta it wrote.
         winners.upsert(batch, batch_id)
         landed = winners.delta(batch_id)
-        current = as_of.update(landed)
-        if batch_id in countries.state()["batches"]:
+        winners.compact(COMPACT_EVERY)
+        span = landed.agg(F.max("date_release").alias("released"), F.min("date").alias("first"),
+                          F.max("date").alias("last")).first()
+        current = as_of.update(span["released"])
+        if countries.holds(batch_id) or span["first"] is None:
             return
         touched = (landed.join(lookup.select("geo"), "geo", "left_semi")
                    .select("date", "country_code", "param").distinct())
         # Every stored winner of a touched (date, country, metric) key: the
         # country's own row and all of its regions' rows that day.
-        affected = (winners.read().withColumn("_cc", F.substring("geo", 1, 3))
+        # The span of days reaches the scan, so older months are not read.
+        stored = winners.read().where(F.col("date").between(F.lit(span["first"]), F.lit(span["last"])))
+        affected = (stored.withColumn("_cc", F.substring("geo", 1, 3))
                     .join(touched.withColumnRenamed("country_code", "_cc"),
                           ["date", "_cc", "param"], "left_semi").drop("_cc"))
         rows = _country_rows(affected, lookup, producer_countries, current)
         countries.upsert(rows.select(*COUNTRY_KEY, F.lit(batch_id).cast("bigint")
                                      .alias("version"), "geo", "value", "date_release"),
                          batch_id)
+        countries.compact(COMPACT_EVERY)
 
-    _run(newest_release_stream(feed_stream(spark, landing_dir, schema, files_per_trigger)),
+    _run(cleaned_stream(feed_stream(spark, landing_dir, schema, files_per_trigger)),
          state_root, handle)
     final_as_of = as_of.value
     return countries.read().select("date", "country_code", "param", "geo", "value",
@@ -148,7 +149,8 @@ def stream_snapshot(spark: SparkSession, landing_dir: str, schema, state_root: s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         winners.upsert(batch, batch_id)
-        current = as_of.update(winners.delta(batch_id))
+        current = as_of.update(winners.delta(batch_id).agg(F.max("date_release")).first()[0])
+        winners.compact(COMPACT_EVERY)
         if current is None:
             return
         daily = geo_enrich(winners.read(), lookup, current)
@@ -157,7 +159,7 @@ def stream_snapshot(spark: SparkSession, landing_dir: str, schema, state_root: s
         spark.createDataFrame([(batch_id,)], "batch_id bigint").coalesce(1).write.mode(
             "append").parquet(f"{snapshot_root}/_committed")
 
-    _run(newest_release_stream(feed_stream(spark, landing_dir, schema, files_per_trigger)),
+    _run(cleaned_stream(feed_stream(spark, landing_dir, schema, files_per_trigger)),
          state_root, handle)
     last = (spark.read.parquet(f"{snapshot_root}/_committed")
             .agg(F.max("batch_id").alias("b")).first()["b"])

@@ -85,3 +85,14 @@ def test_landing_time_reaches_the_scan(spark, tmp_path):
     rows = landed(spark.read.parquet(str(tmp_path / "feed")), 1_700_000_000_000_000, 1_800_000_000_000_000)
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "LessThanOrEqual(ingested_at" in plan and "GreaterThan(ingested_at" in plan
+
+
+def test_compaction_bounds_the_deltas(spark, tmp_path):
+    raw = _late_feed(spark)
+    table = prepared_table(spark, str(tmp_path / "t"))
+    final = incremental_feed_merge(raw, table, "day", compact_every=2)
+    state = prepared_table(spark, str(tmp_path / "t")).state()
+    assert len(state["batches"]) < 2 and state["last_batch"] == 7 and state["checkpoint"] is not None
+    ok, msg = same_rows(_rows(latest_release(feed_normalize(feed_scan(raw)))), _rows(final))
+    assert ok, msg
+    assert not table.upsert(feed_normalize(feed_scan(raw)), 3)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from builders import RAIN, TMEAN, countries, d, daily, days, feed, metrics, regions
+from builders import RAIN, TMEAN, countries, d, daily, days, feed, metrics, regions, series
 from cropsignal.operators import monthly, reports, scopes, scoring
 from cropsignal.plans import jobs
+from cropsignal.sources import boundaries
 from cropsignal.sources.feed import feed_normalize, feed_scan
 
 SCORED = ("scope string, geo string, geo_level string, country_code string, param string, geo_weight double, "
@@ -128,3 +129,47 @@ def test_matrix_pivot(spark):
     got = monthly.matrix_pivot(grid, "zscore", [d("2026-01-01"), d("2026-02-01")], "z", ("scope", "param"))
     assert got.columns == ["scope", "param", "z01", "z02"]
     assert [tuple(r) for r in got.collect()] == [("mys", TMEAN, 1.5, None)]
+
+
+def test_boundary_extent_of_mixed_shapes(spark):
+    shapes = spark.createDataFrame(
+        [("mys-sabah", "a", "Polygon", "[[[1,2],[5,2],[5,8],[1,2]]]"),
+         ("mys-sarawak", "a", "MultiPolygon", "[[[[-3,0.5],[0,1],[-3,0.5]]],[[[2,9],[3,7],[2,9]]]]")],
+        "geo string, file_name string, geometry_type string, coordinates string")
+    got = {r.scope: tuple(r)[1:] for r in boundaries.boundary_extent(shapes, regions(spark), countries(spark)).collect()}
+    west, east, south, north = boundaries.FALLBACK_EXTENT
+    assert got == {"all": (-3.0, 5.0, 0.5, 9.0, 1.0, 4.75), "mys": (-3.0, 5.0, 0.5, 9.0, 1.0, 4.75),
+                   "idn": (west, east, south, north, (west + east) / 2, (south + north) / 2)}
+
+
+def test_region_map_table_needs_a_boundary(spark):
+    shown = spark.createDataFrame([("mys", "mys-a", TMEAN), ("mys", "mys-b", TMEAN), ("all", "mys-a", TMEAN),
+                                   ("mys", "mys-a", RAIN)], "scope string, geo string, param string")
+    snapshot = spark.createDataFrame(
+        [("mys-a", TMEAN, "A", 1.5, 3.0, 30.0, 24.0), ("mys-b", TMEAN, "B", 0.0, 0.0, 20.0, 20.0)],
+        "geo string, param string, geo_label string, zscore double, anomaly double, window_mean double, reference_mean double")
+    drawn = spark.createDataFrame([("mys-a",)], "geo string")
+    got = sorted(tuple(r) for r in reports.region_map_table(shown, snapshot, drawn, TMEAN).collect())
+    assert got == [(scope, "mys-a", "A", 1.5, 3.0, 30.0, 125.0) for scope in ("all", "mys")]
+
+
+def test_monthly_issue_matrix(spark):
+    # Januaries of 10 and 14 average 12 and deviate by 2, so 15 lies 3 above, at 1.5 deviations.
+    rows = [("2024-01-05", TMEAN, 9), ("2024-01-06", TMEAN, 11), ("2025-01-05", TMEAN, 14), ("2026-01-05", TMEAN, 15),
+            ("2026-01-20", TMEAN, 99)]
+    grid = monthly.monthly_issue_matrix(series(spark, rows, d("2026-01-10")), d("2026-01-10"))
+    got = {str(r.month_start): (r.anomaly, r.zscore, r.display_value) for r in grid.collect()}
+    assert len(got) == 15 and min(got) == "2024-11-01"
+    assert got["2026-01-01"] == (3.0, 1.5, "+3.00") and got["2025-12-01"] == (None, None, "")
+
+
+def test_kpi_summary(spark):
+    rows = scored(spark).where("param = 'palmoil-t2m_mean-degree_c'").withColumn("geo_label", F.upper("geo"))
+    focus = spark.createDataFrame([("mys", "Malaysia")], "scope string, focus_label string")
+    got = [tuple(r)[1:] for r in reports.kpi_summary(reports.signal_balance(rows), reports.top_signal(rows), focus,
+                                                    d("2026-04-05")).where("scope = 'mys'").orderBy("rank").collect()]
+    assert [g[0] for g in got] == list(range(1, 8))
+    assert got[0][1:] == ("Geo Focus", "Malaysia", "3 geo cuts")
+    assert got[4][1:] == ("Current Cut", "05 Apr 2026", "latest release date")
+    assert got[5][1:] == ("Warm / Cool", "1 / 2", "z-score beyond +/-1.0")
+    assert got[6][1:3] == ("Top Signal", "Heat stress") and got[6][3].startswith("MYS-A +2.00 ")

@@ -54,14 +54,17 @@ def test_latest_release_stream_restarts(spark, tmp_path):
     assert ok, msg
 
 
-def test_country_stream_overrides_and_moves_as_of(spark, tmp_path):
+def test_country_stream_overrides_and_moves_as_of(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed_stream, "COMPACT_EVERY", 2)
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
     batches = _batches(spark)
     schema = batches[0].schema
-    for i, b in enumerate(batches):
+    run = lambda: feed_stream.stream_country_daily(spark, landing, schema, state, regions(spark), countries(spark))
+    _land(batches[0], landing, 0)
+    run()
+    for i, b in enumerate(batches[1:], 1):
         _land(b, landing, i)
-    got = feed_stream.stream_country_daily(spark, landing, schema, state, regions(spark),
-                                           countries(spark))
+    got = run()  # goes on after the file that it already read
     everything = batches[0].unionByName(batches[1]).unionByName(batches[2])
     normalized = feed_normalize(feed_scan(everything))
     as_of = as_of_date(normalized)
@@ -73,3 +76,16 @@ def test_country_stream_overrides_and_moves_as_of(spark, tmp_path):
     assert ok, msg
     mys = [r for r in got.collect() if r.country_code == "mys"]
     assert [r.value for r in mys] == [30.0]
+
+
+def test_snapshot_stream_restarts(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    batches = _batches(spark)
+    run = lambda: feed_stream.stream_snapshot(spark, landing, batches[0].schema, state, regions(spark), countries(spark))
+    _land(batches[0], landing, 0)
+    assert {r.geo: r.window_mean for r in run().collect()} == {"mys-sabah": 27.0, "mys-sarawak": 26.0, "idn-riau": 5.0}
+    _land(batches[1], landing, 1)
+    _land(batches[2], landing, 2)
+    # 13 April is still a forecast, and the late older release of Sabah does not count.
+    assert {r.geo: r.window_mean for r in run().collect()} == {
+        "mys-sabah": 28.0, "mys-sarawak": 26.0, "idn-riau": 5.0, "idn": 29.0, "mys": 30.0}
