@@ -3,8 +3,9 @@
 Every text is described by a few statistics. Rules are then found one after
 another (sequential covering): a rule grows by the threshold that best
 separates the bad documents still uncovered, up to a few thresholds, and is
-pruned on documents set aside. The rules form an ordered list, which becomes
-one conditional expression. Spark does all counting; only a few hundred
+pruned on documents set aside. If it proves imprecise there, a rule that starts
+from the next best statistic is tried. The rules form an ordered list, which
+becomes one conditional expression. Spark does all counting; only a few hundred
 counts reach the driver for each threshold.
 """
 
@@ -21,8 +22,11 @@ from cropsignal.llm.runs import covered, joined_hash, with_runs
 from cropsignal.llm.stored import stored
 
 WINDOW = 8
-#: Thresholds tried for each statistic, at even shares of the labelled documents.
+#: Thresholds are tried between documents at these shares of the bad and of the others: even
+#: steps, halved again and again towards both ends, where rare kinds of junk lie.
 STEPS = 40
+_TAILS = [1 / STEPS / 2 ** k for k in range(1, 15)]
+SHARES = sorted([i / STEPS for i in range(STEPS + 1)] + _TAILS + [1 - x for x in _TAILS])
 CONDITIONS = 3
 RULES = 8
 #: Share of bad documents that a rule must reach among those set aside, and how many it must find.
@@ -109,13 +113,28 @@ def _all(rule: tuple[Condition, ...]) -> Column:
     return test
 
 
-def _best(rows: DataFrame, steps: dict[str, list[float]]) -> tuple[Condition, float] | None:
-    """The threshold with the greatest information gain for the bad among ``rows``."""
-    bins = F.array(*[F.struct(F.lit(n).alias("name"), sum(
-        ((F.col(n) > s).cast("int") for s in steps[n]), F.lit(0)).alias("bin")) for n in TESTED])
-    counts = (rows.select("bad", F.inline_outer(bins)).groupBy("name", "bin")
+def _thresholds(rows: DataFrame) -> dict[str, list[float]]:
+    """Values that lie between the bad and the other ``rows`` or among them; none if either are missing."""
+    cuts = rows.groupBy("bad").agg(*[F.percentile_approx(n, SHARES, 10_000).alias(n) for n in TESTED]).collect()
+    if len(cuts) < 2:
+        return {}
+    # Halfway between neighbours, so that rules keep their distance from either side.
+    return {n: [(a + b) / 2 for a, b in pairwise(sorted({x for r in cuts for x in r[n]}))] for n in TESTED}
+
+
+def _best(rows: DataFrame) -> list[Condition]:
+    """The threshold with the greatest information gain for the bad among ``rows``, for each
+    statistic and side, best first."""
+    steps = _thresholds(rows)
+    if not any(steps.values()):
+        return []
+    # The place of a value among the sorted thresholds is the number of thresholds below it.
+    place = lambda n: F.array_position(
+        F.sort_array(F.array_append(F.lit(steps[n]).cast("array<double>"), F.col(n))), F.col(n)) - 1
+    bins = F.array(*[F.struct(F.lit(n).alias("name"), place(n).alias("bin")) for n in TESTED if steps[n]])
+    counts = (rows.select("bad", F.inline(bins)).groupBy("name", "bin")
               .agg(F.sum("bad").alias("bad"), F.count("*").alias("n")).collect())
-    best = None
+    best: dict[tuple[str, bool], tuple[float, Condition]] = {}
     for name in TESTED:
         own = {r.bin: (r.bad, r.n) for r in counts if r.name == name}
         bad, n = (sum(x[k] for x in own.values()) for k in (0, 1))
@@ -123,11 +142,39 @@ def _best(rows: DataFrame, steps: dict[str, list[float]]) -> tuple[Condition, fl
         for i, threshold in enumerate(steps[name]):
             low_bad, low_n = low_bad + own.get(i, (0, 0))[0], low_n + own.get(i, (0, 0))[1]
             for above, b, m in ((False, low_bad, low_n), (True, bad - low_bad, n - low_n)):
-                if b >= LEAST_FOUND:
+                if b:
                     gain = b * (math.log2(b / m) - math.log2(bad / n))
-                    if gain > 1e-9 and (best is None or gain > best[1]):
-                        best = Condition(name, above, threshold), gain
-    return best
+                    if gain > max(1e-9, best.get((name, above), (0.0,))[0]):
+                        best[name, above] = gain, Condition(name, above, threshold)
+    return [c for _, c in sorted(best.values(), key=lambda x: -x[0])]
+
+
+def _pruned(rule: tuple[Condition, ...], rows: DataFrame) -> tuple[Condition, ...] | None:
+    """The most precise beginning of ``rule``, if one is precise enough.
+
+    It must be so both for all documents set aside, among which it must find enough bad ones,
+    and for the documents that no earlier rule covers. What earlier rules left of a kind of
+    junk may be too little to judge by, but the whole kind is not.
+    """
+    tests = [_all(rule[:k + 1]) for k in range(len(rule))]
+    count = lambda test: F.struct(F.count_if(test & (F.col("bad") == 1)).alias("bad"), F.count_if(test).alias("n"))
+    counts = rows.agg(F.array(*[count(t & F.col("aside")) for t in tests]).alias("aside"),
+                      F.array(*[count(t & ~F.col("covered")) for t in tests]).alias("fresh")).first()
+    good = [k for k, (a, f) in enumerate(zip(counts.aside, counts.fresh))
+            if a.bad >= LEAST_FOUND and a.bad >= PRECISION * a.n and f.bad >= PRECISION * f.n]
+    return rule[:max(good, key=lambda k: (counts.aside[k].bad / counts.aside[k].n, -k)) + 1] if good else None
+
+
+def _next_rule(rows: DataFrame) -> tuple[Condition, ...] | None:
+    """The first rule that holds on the documents set aside, from the best start to the worst."""
+    grown_on = rows.where("not aside and not covered")
+    for start in _best(grown_on):
+        rule = (start,)
+        while len(rule) < CONDITIONS and (best := _best(grown_on.where(_all(rule)))):
+            rule += (best[0],)
+        if kept := _pruned(rule, rows):
+            return kept
+    return None
 
 
 def learn(statistics: DataFrame, labels: DataFrame, doc_id: str = "doc_id", label: str = "quality") -> DecisionList:
@@ -140,26 +187,10 @@ def learn(statistics: DataFrame, labels: DataFrame, doc_id: str = "doc_id", labe
     known = (labels.where(F.col(label).isNotNull()).groupBy(F.col(doc_id).alias("doc_id"))
              .agg((F.min(label) == 0).cast("int").alias("bad")))
     rows = stored(statistics.join(known, "doc_id").select(
-        "bad", *TESTED, (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("aside")), "labelled")
-    shares = [i / STEPS for i in range(1, STEPS)]
-    cut = rows.agg(*[F.percentile_approx(n, shares, 10_000).alias(n) for n in TESTED]).first()
-    # Halfway between neighbours, so that rules keep their distance from either side.
-    steps = {n: [(a + b) / 2 for a, b in pairwise(sorted(set(cut[n] or [])))] for n in TESTED}
+        "bad", *TESTED, (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("aside"),
+        F.lit(False).alias("covered")), "labelled")
     found = DecisionList()
-    rest = rows
-    while len(found.rules) < RULES:
-        rule: tuple[Condition, ...] = ()
-        while len(rule) < CONDITIONS and (best := _best(rest.where(~F.col("aside") & _all(rule)), steps)):
-            rule += (best[0],)
-        if not rule:
-            break
-        tests = [_all(rule[:k + 1]) for k in range(len(rule))]
-        counts = rest.where("aside").agg(*[F.struct(F.count_if(t & (F.col("bad") == 1)).alias("bad"), F.count_if(t).alias("n"))
-                                           .alias(f"c{k}") for k, t in enumerate(tests)]).first()
-        worth = [(2 * c.bad - c.n) / c.n if c.n else -1.0 for c in counts]
-        kept = max(range(len(rule)), key=lambda k: (worth[k], -k))
-        if counts[kept].bad < LEAST_FOUND or counts[kept].bad < PRECISION * counts[kept].n:
-            break
-        found.rules.append(rule[:kept + 1])
-        rest = rest.where(~_all(rule[:kept + 1]))
+    while len(found.rules) < RULES and (rule := _next_rule(rows)):
+        found.rules.append(rule)
+        rows = rows.withColumn("covered", F.col("covered") | _all(rule))
     return found

@@ -42,6 +42,40 @@ def test_rules_find_the_bad_and_spare_the_good(spark):
     assert qr.learn(found.limit(0), labels).rules == []
 
 
+def learnt_from(spark, rows):
+    """Whether learnt rules reject each of ``rows``, (bad, symbol_share, mean_word, echo_share); other statistics are 0."""
+    stats = spark.createDataFrame([(i, int(not bad), *map(float, rest), 0.0, 0.0, 0.0) for i, (bad, *rest) in enumerate(rows)],
+                                  "doc_id long, quality int, symbol_share double, mean_word double, echo_share double, "
+                                  "capital_share double, repeat_share double, dup_line_share double")
+    rules = qr.learn(stats.drop("quality"), stats.select("doc_id", "quality"))
+    judged = {r.doc_id: r.rule is not None for r in stats.select("doc_id", rules.verdict().alias("rule")).collect()}
+    return [judged[i] for i in range(len(rows))]
+
+
+def test_rules_find_junk_that_is_rare(spark):
+    rng = random.Random(4)
+    rows = [(False, rng.random() / 10, rng.gauss(5, 1), 0) for _ in range(4000)]
+    rows += [(True, 0.3 + rng.random() / 10, rng.gauss(5, 1), 0) for _ in range(40)]
+    assert learnt_from(spark, rows) == [bad for bad, *_ in rows]
+
+
+def test_an_imprecise_rule_does_not_end_the_search(spark):
+    rng = random.Random(5)
+    rows = [(False, rng.random() / 10, rng.gauss(5, 0.5), 0) for _ in range(1000)]
+    rows += [(i % 3 > 0, rng.random() / 10, 12 + rng.random(), 0) for i in range(600)]    # alike, good or bad
+    junk = [(True, 0.3 + rng.random() / 10, rng.gauss(5, 0.5), 0) for _ in range(100)]
+    assert all(learnt_from(spark, rows + junk)[len(rows):])
+
+
+def test_rules_find_what_earlier_rules_left_of_a_kind(spark):
+    rng = random.Random(6)
+    rows = [(False, rng.random() / 10, rng.gauss(5, 0.5), rng.random() / 10) for _ in range(1000)]
+    rows += [(True, 0.3 + rng.random() / 10, rng.gauss(5, 0.5), 0.5 + rng.random() / 10) for _ in range(200)]
+    rows += [(True, rng.random() / 10, rng.gauss(5, 0.5), 0.5 + rng.random() / 10) for _ in range(6)]
+    rows += [(True, 0.3 + rng.random() / 10, rng.gauss(5, 0.5), rng.random() / 10) for _ in range(60)]
+    assert learnt_from(spark, rows) == [bad for bad, *_ in rows]
+
+
 def test_licenses(spark):
     cases = {
         None: ([], None), "": ([], None), "No such thing. License?": ([], None),
