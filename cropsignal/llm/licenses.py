@@ -1,7 +1,7 @@
-"""Licences named in texts, recognised sentence by sentence.
+"""Licences named in texts, recognised by known sentences.
 
-Sentences are normalised (lower case, letters and digits only) and looked up
-in a table of known licence sentences. The identifiers found, in the order of
+Texts are normalised (lower case, letters, digits and sentence or line ends
+only) and searched for known licence sentences, wherever their lines break. The identifiers found, in the order of
 the text, are then held against ordered rules. A rule that matches uses up its
 identifiers, so a longer licence is not also reported as a shorter one.
 """
@@ -60,17 +60,24 @@ RULES = [
     ("MPL-2.0", False, ["mpl-2-notice"]),
 ]
 
-#: Every known sentence holds one of these; other texts are not split at all.
+#: Every known sentence holds one of these; other texts are not searched.
 _HINT = r"(?i)licen[cs]e|permission is hereby|redistribut|endorse|\bCC BY"
-#: A sentence ends at closing punctuation before white space, and at an empty line.
-_SENTENCE = r"(?<=[.!?:;])\s+|\n\s*\n"
 
 
-def _identified(text: str, ends: str) -> Column:
-    """Identifiers of the known sentences of a text, in order."""
-    known = F.create_map(*[F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)])
-    normal = lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))
-    return F.filter(F.transform(F.split(text, ends), lambda s: F.try_element_at(known, normal(s))), lambda x: x.isNotNull())
+def _identified(text: Column) -> Column:
+    """Identifiers of the known sentences of a text, in order.
+
+    A known sentence starts and ends at a line end or at closing punctuation before
+    white space. Within it there may be any of these, as in "v. 2.0".
+    """
+    known = {form: name for name, forms in SENTENCES.items() for form in forms}
+    ends = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), r"[.!?:;]\s", "\n")
+    normal = F.regexp_replace(F.regexp_replace(ends, r"[^a-z0-9\n]+", " "), r" ?\n[ \n]*", "\n")
+    # Longest first, so that a sentence is not taken for its own beginning.
+    forms = "|".join(form.replace(" ", r"\s") for form in sorted(known, key=len, reverse=True))
+    names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    return F.transform(F.regexp_extract_all(normal, F.lit(rf"\n({forms})(?=\n)"), F.lit(1)),
+                       lambda s: F.try_element_at(names, F.translate(s, "\n", " ")))
 
 
 def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -79,15 +86,12 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     ``sentences`` lists the identifiers found in order, ``licenses`` the
     licences that rules derive from them, each once. ``any_use`` is true if all
     of them allow any use, and null without a licence. Sentences may span lines or
-    stand on a line without closing punctuation. A null or empty text has none;
+    stand on lines without closing punctuation. A null or empty text has none;
     repeated rows give repeated rows. Other columns are ignored.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     hinted = F.when(F.col("text").rlike(_HINT), F.col("text"))
-    rows = rows.select("doc_id", _identified(hinted, _SENTENCE).alias("spanning"),
-                       _identified(hinted, r"(?<=[.!?:;])\s+|\n").alias("by_line"))
-    most = F.when(F.size("spanning") > F.size("by_line"), F.col("spanning")).otherwise(F.col("by_line"))
-    rows = rows.select("doc_id", F.coalesce(most, F.array().cast("array<string>")).alias("sentences"))
+    rows = rows.select("doc_id", F.coalesce(_identified(hinted), F.array().cast("array<string>")).alias("sentences"))
     rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(free).alias("free"),
                                F.lit("".join(f"<{s}>" for s in needs)).alias("needs")) for name, free, needs in RULES])
     start = F.struct(F.concat(F.lit(""), F.array_join(F.transform("sentences", lambda s: F.concat(F.lit("<"), s, F.lit(">"))), ""))

@@ -88,3 +88,24 @@ def test_licenses(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(cases)], "doc_id int, text string, found string")
     got = {r.doc_id: (r.licenses, r.any_use) for r in licenses.find_licenses(docs).collect()}
     assert got == dict(enumerate(cases.values()))
+
+
+BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+"""
+BSD_3 = BSD_2 + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def test_a_notice_beside_a_wrapped_license(spark):
+    notice = "Licensed under CC BY-NC 4.0\nCopyright 2020 A. Writer\n"
+    docs = spark.createDataFrame([(0, notice + "\n" + BSD_3), (1, notice + BSD_3)], "doc_id int, text string")
+    for row in licenses.find_licenses(docs).collect():
+        assert row.sentences == ["cc-by-nc-4-notice", "bsd-redistribute", "bsd-no-endorsement"]
+        assert (row.licenses, row.any_use) == (["CC-BY-NC-4.0", "BSD-3-Clause"], False)
