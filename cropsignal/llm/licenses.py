@@ -11,15 +11,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_GPL = ("this program is free software you can redistribute it and or modify it under the terms of the gnu general "
+        "public license as published by the free software foundation ")
+
+
+def _creative_commons(short: str, long: str) -> list[str]:
+    return [f"licensed under cc {short} 4 0", f"this work is licensed under cc {short} 4 0",
+            *(f"this work is licensed under {the} creative commons {long} 4 0 international license" for the in ("a", "the"))]
+
+
 #: Known sentences in normal form, by identifier.
 SENTENCES = {
-    "apache-2-notice": ["licensed under the apache license version 2 0"],
+    "apache-2-notice": ["licensed under the apache license version 2 0",
+                        "licensed under the apache license version 2 0 the license"],
     "apache-2-compliance": ["you may not use this file except in compliance with the license"],
     "apache-2-as-is": ["unless required by applicable law or agreed to in writing software distributed under the "
                        "license is distributed on an as is basis without warranties or conditions of any kind "
                        "either express or implied"],
     "mit-notice": ["released under the mit license", "licensed under the mit license", "the mit license",
-                   "mit license", "this project is licensed under the mit license"],
+                   "the mit license mit", "mit license", "this project is licensed under the mit license"],
     "mit-grant": ["permission is hereby granted free of charge to any person obtaining a copy of this software and "
                   "associated documentation files the software to deal in the software without restriction including "
                   "without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
@@ -29,12 +39,13 @@ SENTENCES = {
                      "licensed under the gnu general public license version 3"],
     "gpl-2-notice": ["this work is licensed under the gnu general public license version 2",
                      "licensed under the gnu general public license version 2"],
-    "gpl-redistribute": ["this program is free software you can redistribute it and or modify it under the terms of "
-                         "the gnu general public license as published by the free software foundation either version "
-                         "3 of the license or at your option any later version"],
-    "cc-by-nc-4-notice": ["licensed under cc by nc 4 0"],
-    "cc-by-sa-4-notice": ["licensed under cc by sa 4 0"],
-    "cc-by-4-notice": ["licensed under cc by 4 0"],
+    "gpl-redistribute": [_GPL + "either version 3 of the license or at your option any later version"],
+    "gpl-2-redistribute": [_GPL + "either version 2 of the license or at your option any later version"],
+    "gpl-3-only": [_GPL + "version 3", _GPL + "version 3 of the license"],
+    "gpl-2-only": [_GPL + "version 2", _GPL + "version 2 of the license"],
+    "cc-by-nc-4-notice": _creative_commons("by nc", "attribution noncommercial"),
+    "cc-by-sa-4-notice": _creative_commons("by sa", "attribution sharealike"),
+    "cc-by-4-notice": _creative_commons("by", "attribution"),
     "bsd-redistribute": ["redistribution and use in source and binary forms with or without modification are permitted "
                          "provided that the following conditions are met"],
     "bsd-no-endorsement": ["neither the name of the copyright holder nor the names of its contributors may be used to "
@@ -50,7 +61,10 @@ RULES = [
     ("MIT", True, ["mit-grant"]),
     ("MIT", True, ["mit-notice"]),
     ("GPL-3.0-or-later", False, ["gpl-redistribute"]),
+    ("GPL-2.0-or-later", False, ["gpl-2-redistribute"]),
+    ("GPL-3.0", False, ["gpl-3-only"]),
     ("GPL-3.0", False, ["gpl-3-notice"]),
+    ("GPL-2.0", False, ["gpl-2-only"]),
     ("GPL-2.0", False, ["gpl-2-notice"]),
     ("CC-BY-NC-4.0", False, ["cc-by-nc-4-notice"]),
     ("CC-BY-SA-4.0", False, ["cc-by-sa-4-notice"]),

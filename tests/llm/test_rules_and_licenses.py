@@ -109,3 +109,49 @@ def test_a_notice_beside_a_wrapped_license(spark):
     for row in licenses.find_licenses(docs).collect():
         assert row.sentences == ["cc-by-nc-4-notice", "bsd-redistribute", "bsd-no-endorsement"]
         assert (row.licenses, row.any_use) == (["CC-BY-NC-4.0", "BSD-3-Clause"], False)
+
+
+APACHE = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License."""
+MIT = """The MIT License (MIT)
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+GPL = """ * This program is free software{} you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation{}
+ *
+ * This program is distributed in the hope that it will be useful,"""
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+CC = "This work is licensed under the Creative Commons Attribution{} 4.0\nInternational License. To view a copy, visit"
+
+
+def test_original_license_headers(spark):
+    cases = [
+        (APACHE, ["Apache-2.0"], True), (MIT, ["MIT"], True), (BSD_2, ["BSD-2-Clause"], True),
+        (BSD_3, ["BSD-3-Clause"], True), (MPL, ["MPL-2.0"], False),
+        (GPL.format(":", ", either version 3 of the License, or\n * (at your option) any later version."), ["GPL-3.0-or-later"], False),
+        (GPL.format(";", "; either version 2 of the License, or\n * (at your option) any later version."), ["GPL-2.0-or-later"], False),
+        (GPL.format(":", ", version 3 of the License."), ["GPL-3.0"], False),
+        (GPL.format(";", "; version 2."), ["GPL-2.0"], False),
+        (CC.format(""), ["CC-BY-4.0"], True), (CC.format("-NonCommercial"), ["CC-BY-NC-4.0"], False),
+        (CC.format("-ShareAlike"), ["CC-BY-SA-4.0"], False),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, *_) in enumerate(cases)], "doc_id int, text string")
+    got = {r.doc_id: (r.licenses, r.any_use) for r in licenses.find_licenses(docs).collect()}
+    assert got == {i: (names, free) for i, (_, names, free) in enumerate(cases)}
