@@ -6,7 +6,7 @@ columns of ``documents``; the last returns the documents' vocabulary pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropsignal.llm import decontamination, piece_sampling, secrets
@@ -16,6 +16,22 @@ from cropsignal.llm.stored import stored
 from cropsignal.llm.tables import share_package, table
 
 
+def _row_id() -> Column:
+    """The document's id, or one drawn from its text if it has none.
+
+    Drawn ids lie in the upper half of the positive numbers, so that a document with an id of
+    its own is kept before its copies without one.
+    """
+    half = 2 ** 62
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(half) + F.pmod(F.xxhash64("text"), F.lit(half)))
+
+
+def _without(docs: DataFrame, found: DataFrame, name: str) -> DataFrame:
+    """``docs`` but for those whose row ids ``found`` lists as ``doc_id``."""
+    out = stored(found.select(F.col("doc_id").alias("found_id")).distinct(), name)
+    return docs.join(out, _row_id() == F.col("found_id"), "left_anti").select(docs.columns)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
     model = fitted_quality_model(docs, table(spark, base_dir, "labels"))
@@ -25,16 +41,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates; a row repeated in full counts once."""
     share_package(spark)
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(docs.columns).dropDuplicates(
-        ["doc_id", "text"])
+    copies = near_duplicates(docs.withColumn("doc_id", _row_id())).where("not kept")
+    return _without(docs, copies, "copies").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents that are contaminated with benchmark passages."""
-    found = decontamination.contamination(docs, table(spark, base_dir, "benchmark"))
-    bad = found.where(decontamination.is_contaminated()).select("doc_id").distinct()
-    return docs.join(stored(bad, "contaminated"), "doc_id", "left_anti").select(docs.columns)
+    found = decontamination.contamination(docs.withColumn("doc_id", _row_id()), table(spark, base_dir, "benchmark"))
+    return _without(docs, found.where(decontamination.is_contaminated()), "contaminated")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
