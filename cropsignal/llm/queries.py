@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropsignal.llm import (decontamination, licenses, piece_sampling, quality_model, quality_rules,
+from cropsignal.llm import (byte_pairs, decontamination, licenses, piece_sampling, quality_model, quality_rules,
                             secrets, token_counts, token_files, warc)
 from cropsignal.llm.near_duplicates import near_duplicates
 from cropsignal.llm.stored import stored
@@ -106,3 +106,12 @@ def token_counts_without_repeats(spark: SparkSession, base_dir: str) -> DataFram
     """Count every document's tokens before and after its repeated lines are taken out."""
     docs = token_counts.repeated_line_edits(table(spark, base_dir, "documents"))
     return token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), edits="edits")
+
+
+def byte_pair_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode every document by byte pairs, decode the tokens and fingerprint both."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.encode_texts(table(spark, base_dir, "documents"), ranks)
+    return byte_pairs.decode_ids(encoded, ranks).select(
+        "doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
