@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropsignal.llm import (byte_pairs, decontamination, licenses, piece_sampling, quality_model, quality_rules,
-                            secrets, token_counts, token_files, warc)
+from cropsignal.llm import (byte_pairs, collocations, decontamination, licenses, piece_sampling, quality_model,
+                            quality_rules, secrets, token_alignment, token_counts, token_files, warc)
 from cropsignal.llm.near_duplicates import near_duplicates
 from cropsignal.llm.stored import stored
 from cropsignal.llm.tables import table
@@ -115,3 +115,16 @@ def byte_pair_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return byte_pairs.decode_ids(encoded, ranks).select(
         "doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_correspondence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Align every document's tokens of two tokenizers and weigh the links by their counts in the corpus."""
+    found = token_alignment.align_tokens(table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                         tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find the phrases of each language whose words belong together."""
+    return collocations.collocations(table(spark, base_dir, "documents"))
