@@ -1,7 +1,9 @@
 """Phrases whose words keep company more often than chance would have it.
 
-1. Texts become blocks of word numbers. Words that are too rare for any phrase
-   end a phrase as punctuation does.
+1. Texts become blocks of word numbers. Each block's distinct words are dealt out
+   by ranges of their hashes; a range counts its words over all blocks, numbers
+   those frequent enough for a phrase, and tells every block the numbers. Other
+   words end a phrase as punctuation does.
 2. Phrases of two words are counted, then of three and so on. A phrase can be
    frequent only if it is so without its first and without its last word, so
    only such phrases are counted. Each block counts into quotient filters, one
@@ -22,8 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropsignal.llm import quotient_filter as qf
+from cropsignal.llm import wordhash
 from cropsignal.llm.stored import stored
-from cropsignal.operators.ranking import distributed_row_number
 
 LEAST_COUNT = 100
 LONGEST = 5
@@ -37,7 +39,11 @@ PARTS = 64
 
 _STOP = re.compile(rb"[.,;:!?\n\x0b\x0c\r]+")
 _BLOCK = "block bigint, lang string, words array<string>, counts array<bigint>, codes binary"
-_MERGED = "block bigint, lang string, size int, range int, entries int, frequent binary, phrases array<struct<ids: array<int>, f: bigint>>"
+_MERGED = ("block bigint, lang string, size int, range int, entries int, frequent binary, "
+           "phrases array<struct<ids: array<int>, f: bigint>>")
+_NUMBERED = ("block bigint, lang string, range int, ids array<int>, "
+             "frequent array<struct<word: string, id: int, f: bigint>>, n bigint")
+_WORDS = pa.list_(pa.struct([("word", pa.string()), ("id", pa.int32()), ("f", pa.int64())]))
 _PHRASES = pa.list_(pa.struct([("ids", pa.list_(pa.int32())), ("f", pa.int64())]))
 
 
@@ -85,16 +91,66 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield closed(lang)
 
 
-def _renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _dealt(words: pa.Array, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which words lie by their ranges, and where each range begins (one more than ranges)."""
+    data, at = wordhash.utf8(words)
+    of = (wordhash.word_hashes(data, at[:-1], at[1:], fold=False) % np.uint64(ranges)).astype(np.int64)
+    order = np.argsort(of, kind="stable")
+    return order, np.searchsorted(of[order], np.arange(ranges + 1))
+
+
+def _words_by_range(ranges: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                words, counts = batch.column("words")[row].values, batch.column("counts")[row].values
+                order, at = _dealt(words, ranges)
+                at = pa.array(at, pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([batch.column("block")[row].as_py()] * ranges, pa.int64()),
+                     pa.array([batch.column("lang")[row].as_py()] * ranges, pa.string()),
+                     pa.array(range(ranges), pa.int32()), pa.ListArray.from_arrays(at, words.take(pa.array(order))),
+                     pa.ListArray.from_arrays(at, counts.take(pa.array(order)))],
+                    ["block", "lang", "range", "words", "counts"])
+    return run
+
+
+def _number_words(ranges: int, least: int):
+    """Count the words of a range, and number the frequent ones so that no two ranges share a number."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        words, counts = (table.column(c).combine_chunks() for c in ("words", "counts"))
+        distinct = words.flatten().dictionary_encode()
+        which, each = distinct.indices.to_numpy(), counts.flatten().to_numpy()
+        total = np.zeros(len(distinct.dictionary), np.int64)
+        np.add.at(total, which, each)
+        often = total >= least
+        ids = np.where(often, (np.cumsum(often) - 1) * ranges + table.column("range")[0].as_py() + 1, 0)
+        size = words.value_lengths().to_numpy()
+        found = [{"word": w, "id": i, "f": f} for w, i, f in zip(
+            distinct.dictionary.filter(pa.array(often)).to_pylist(), ids[often].tolist(), total[often].tolist())]
+        rest = [None] * (table.num_rows - 1)
+        return pa.table([table.column("block"), table.column("lang"), table.column("range"),
+                         pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()),
+                                                  pa.array(ids[which], pa.int32())),
+                         pa.array([found, *rest], _WORDS), pa.array([int(each.sum()), *rest], pa.int64())],
+                        names=["block", "lang", "range", "ids", "frequent", "n"])
+    return run
+
+
+def _renumber(ranges: int):
     """Replace a block's own word numbers by those of the frequent words, and all others by 0."""
-    for batch in batches:
-        for block, lang, codes, known in zip(*(batch.column(c) for c in ("block", "lang", "codes", "known"))):
-            codes, known = np.frombuffer(codes.as_py(), np.int32), known.values
-            ids = np.zeros(int(codes.max(initial=0)) + 1, np.int32)
-            ids[known.field("at").to_numpy()] = known.field("id").to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block.as_py()]), pa.array([lang.as_py()]), pa.array([ids[codes].tobytes()], pa.binary())],
-                ["block", "lang", "ids"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                words, known = batch.column("words")[row].values, batch.column("known")[row].values
+                ids = np.zeros(len(words) + 1, np.int32)
+                ids[_dealt(words, ranges)[0] + 1] = known.field("ids").flatten().to_numpy()
+                codes = np.frombuffer(batch.column("codes")[row].as_py(), np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("block").slice(row, 1), batch.column("lang").slice(row, 1),
+                     pa.array([ids[codes].tobytes()], pa.binary())], ["block", "lang", "ids"])
+    return run
 
 
 def _phrases(ids: np.ndarray, bits: int, length: int, frequent: dict[int, np.ndarray]):
@@ -168,21 +224,22 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONG
     """
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     blocks = stored(texts.mapInArrow(_blocks, _BLOCK), "word-blocks")
-    used = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "x")).select(
-        "block", "lang", (F.col("at") + 1).alias("at"), F.col("x.words").alias("word"), F.col("x.counts").alias("f"))
-    per_word = stored(used.groupBy("lang", "word").agg(F.sum("f").alias("f")), "words")
-    sizes = per_word.groupBy("lang").agg(F.sum("f").alias("n"))
-    words = stored(distributed_row_number(per_word.where(F.col("f") >= least), ["lang"], [F.col("word")], "id"),
-                   "frequent-words")
-    counts = [words.select("lang", F.array("id").alias("ids"), "f")]
-    most = words.agg(F.max("id").alias("id"), F.sum("f").alias("f")).first()
+    ranges = 1 + (blocks.agg(F.sum(F.size("words"))).first()[0] or 0) // RANGE_ENTRIES
+    numbered = stored(blocks.select("block", "lang", "words", "counts")
+                      .mapInArrow(_words_by_range(ranges), "block bigint, lang string, range int, "
+                                                           "words array<string>, counts array<bigint>")
+                      .groupBy("lang", "range").applyInArrow(_number_words(ranges, least), _NUMBERED), "numbered-words")
+    sizes = numbered.groupBy("lang").agg(F.sum("n").alias("n"))
+    frequent = numbered.select("lang", F.explode("frequent").alias("x")).select("lang", "x.*")
+    words = frequent.select("lang", "word", "id")
+    counts = [frequent.select("lang", F.array("id").alias("ids"), "f")]
+    most = frequent.agg(F.max("id").alias("id"), F.sum("f").alias("f")).first()
     if most.id is not None:
         bits = int(most.id).bit_length()
         prefix = (most.f // RANGE_ENTRIES).bit_length()
-        known = used.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("block").agg(
-            F.collect_list(F.struct("at", "id")).alias("known"))
-        coded = stored(blocks.select("block", "lang", "codes").join(known, "block")
-                       .mapInArrow(_renumber, "block bigint, lang string, ids binary"), "coded-blocks")
+        known = numbered.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("range", "ids"))).alias("known"))
+        coded = stored(blocks.select("block", "lang", "words", "codes").join(known, "block")
+                       .mapInArrow(_renumber(ranges), "block bigint, lang string, ids binary"), "coded-blocks")
         done = None
         for length in range(2, longest + 1):
             rows = coded.withColumn("done", F.lit(None)) if done is None else coded.join(
