@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from cropsignal.functions import params as P
 from cropsignal.functions.calendar import add_calendar_keys, month_list
 from cropsignal.functions.signals import floored_spread
-from cropsignal.operators import (context, feed_health, history, monthly, reports, rollups, scopes,
-                                  scoring)
+from cropsignal.operators import (context, feed_health, grids, history, long_term, monthly, neighbours, published,
+                                  reports, rollups, scopes, scoring)
 from cropsignal.operators.enrich import geo_enrich as enrich
 from cropsignal.operators.release import latest_release as newest_release
 from cropsignal.plans import dashboard, incremental, store
 from cropsignal.plans.dataset import CropDataset, build_dataset
-from cropsignal.session import checkpoint_root, qualified_path
+from cropsignal.session import checkpoint_root, qualified_path, scratch_location
 from cropsignal.sources import boundaries as bnd
 from cropsignal.sources import feed as feed_src
 from cropsignal.sources.geography import geo_dimension as flatten_geography
@@ -72,6 +72,28 @@ def dataset_materialize(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.manifest_frame(spark, build_id, as_of, counts)
 
 
+def dataset_export(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Export the six stored tables as CSV files in their published order, below ``path``.
+
+    One row per exported row: its table, its place there, and its key.
+    """
+    ds = stored_dataset(spark, base_dir)
+    path = path or scratch_location(spark, "exports")
+    tables = {"prepared": ds.prepared, "geo_daily": ds.geo_daily, "country_daily": ds.country_daily,
+              "core_belt_daily": ds.core_belt_daily, "param_dictionary": ds.param_dictionary,
+              "snapshot": ds.default_snapshot.select(*scoring.SNAPSHOT_COLUMNS)}
+    exported = None
+    for name, df in tables.items():
+        rows, order = published.published_order(name, df, ds.param_dictionary, ds.tables.producer_countries)
+        done = published.export_csv(rows, order, df.columns, f"{path}/{name}")
+        key = {"date": "date", "geo": "geo", "param": "raw_param" if name == "param_dictionary" else "param"}
+        listed = done.select(F.lit(name).alias("table_name"), "row_number", *[
+            (F.col(c) if c in done.columns else F.lit(None).cast("date" if k == "date" else "string")).alias(k)
+            for k, c in key.items()])
+        exported = listed if exported is None else exported.unionByName(listed)
+    return exported
+
+
 def incremental_feed_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge what landed since the last run into the feed's stored prepared table."""
     table = incremental.prepared_table(spark, f"{dataset_root(spark, base_dir)}/incremental")
@@ -183,6 +205,11 @@ def boundary_extent(spark: SparkSession, base_dir: str) -> DataFrame:
                                t.geo_regions, t.producer_countries)
 
 
+def region_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of regions whose boundaries touch, overlap or nearly meet, across countries too."""
+    return neighbours.region_neighbours(boundary_scan(spark, base_dir), load_tables(spark, base_dir).geo_regions)
+
+
 # ---------------------------------------------------------------------------
 # daily tables and scopes
 # ---------------------------------------------------------------------------
@@ -459,6 +486,40 @@ def rainfall_bucket_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly.rainfall_bucket_pivot(grid, listed)
 
 
+def dashboard_grids(spark: SparkSession, base_dir: str, scope: str | None = None) -> DataFrame:
+    """Both monthly grids of one scope; by default the first region by position."""
+    ds = stored_dataset(spark, base_dir)
+    regions, countries = ds.tables.geo_regions, ds.tables.producer_countries
+    if scope is None:
+        first = regions.orderBy("position").select("geo").first()
+        scope = first["geo"] if first else scopes.ALL
+    anomalies = grids.anomaly_grid(_scope_series(ds), ds.as_of, ds.param_dictionary, scope)
+    if ds.rainfall_param is None:
+        return anomalies
+    rows = monthly.rainfall_rows(ds.country_daily, ds.geo_daily, ds.rainfall_param)
+    return anomalies.unionByName(grids.rainfall_grid(rows, regions, countries, scope))
+
+
+# ---------------------------------------------------------------------------
+# many years
+# ---------------------------------------------------------------------------
+def precipitation_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month's rainfall as a standardised index, comparable between dry and wet places."""
+    return long_term.precipitation_index(complete_month_totals(spark, base_dir))
+
+
+def seasonal_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lasting trends of each calendar month, which make the historical normal misleading."""
+    ds = stored_dataset(spark, base_dir)
+    return long_term.seasonal_trends(monthly.monthly_mean(_scope_series(ds)), ds.as_of)
+
+
+def weather_change_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lasting shifts in the level of each series, such as a changed source."""
+    ds = stored_dataset(spark, base_dir)
+    return long_term.weather_change_points(monthly.monthly_mean(_scope_series(ds)), ds.as_of)
+
+
 # ---------------------------------------------------------------------------
 # reports and maps
 # ---------------------------------------------------------------------------

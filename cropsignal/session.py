@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +20,20 @@ RECOMMENDED_CONF = {
 }
 
 
+_SENT: set[str] = set()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors, where it may not be installed; once per application."""
+    if spark.sparkContext.applicationId in _SENT:
+        return
+    home = Path(__file__).parent
+    archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='cropsignal-package-')}/cropsignal",
+                                  "zip", home.parent, home.name)
+    spark.sparkContext.addPyFile(archive)
+    _SENT.add(spark.sparkContext.applicationId)
+
+
 def build_session(master: str = "local[*]", app_name: str = "cropsignal",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the package's recommended settings.

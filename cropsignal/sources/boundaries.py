@@ -22,6 +22,7 @@ _NUM = r"-?[0-9]+(?:\.[0-9]*)?(?:[eE][-+]?[0-9]+)?"
 VERTEX_PATTERN = rf"\[\s*({_NUM})\s*,\s*({_NUM})(?:\s*,\s*{_NUM})*\s*\]"
 
 
+_RINGS = "array<array<array<double>>>"
 #: Read as text, the coordinates keep their nesting, which differs by geometry type.
 GEOJSON_SCHEMA = ("type string, features array<struct<type: string, "
                   "properties: struct<shapeName: string, shapeGroup: string, shapeType: string>, "
@@ -34,16 +35,19 @@ def read_geojson(spark: SparkSession, path: str) -> DataFrame:
             .select(F.col("_metadata.file_name").alias("file_name"), "type", "features"))
 
 
+def feature_polygons() -> Column:
+    """The polygons of a scanned feature, each a list of rings; null without coordinates."""
+    return (F.when(F.col("geometry_type") == "Polygon", F.array(F.from_json("coordinates", _RINGS)))
+            .when(F.col("geometry_type") == "MultiPolygon", F.from_json("coordinates", f"array<{_RINGS}>")))
+
+
 def boundary_measures(scanned: DataFrame) -> DataFrame:
     """Polygons, rings, vertices and extent of each matched feature.
 
     Holes count as rings, and a ring's closing vertex counts too. A feature
     without coordinates has counts of 0 and no extent.
     """
-    ring = "array<array<array<double>>>"
-    polygons = (F.when(F.col("geometry_type") == "Polygon", F.array(F.from_json("coordinates", ring)))
-                .when(F.col("geometry_type") == "MultiPolygon", F.from_json("coordinates", f"array<{ring}>")))
-    filled = F.filter(F.coalesce(polygons, F.array().cast(f"array<{ring}>")), lambda x: F.size(x) > 0)
+    filled = F.filter(F.coalesce(feature_polygons(), F.array().cast(f"array<{_RINGS}>")), lambda x: F.size(x) > 0)
     rings, vertices = F.flatten("polygons"), F.flatten("rings")
     axis = lambda k: F.transform("vertices", lambda x: x[k])
     return (scanned.withColumn("polygons", filled).withColumn("rings", rings).withColumn("vertices", vertices)
