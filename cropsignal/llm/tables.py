@@ -1,27 +1,10 @@
-"""Input tables, and the package itself, for executors."""
+"""Input tables for jobs whose tasks run this package."""
 
 from __future__ import annotations
 
-import shutil
-import tempfile
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 
-import cropsignal
-
-_SENT: set[str] = set()
-
-
-def share_package(spark: SparkSession) -> None:
-    """Send this package to the executors, where it may not be installed; once per application."""
-    if spark.sparkContext.applicationId in _SENT:
-        return
-    home = Path(cropsignal.__file__).parent
-    archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='cropsignal-package-')}/cropsignal",
-                                  "zip", home.parent, home.name)
-    spark.sparkContext.addPyFile(archive)
-    _SENT.add(spark.sparkContext.applicationId)
+from cropsignal.session import share_package
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
