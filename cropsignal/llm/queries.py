@@ -45,7 +45,7 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count and locate the credentials in every document."""
     found = secrets.find_secrets(table(spark, base_dir, "documents"))
     count = lambda kind: F.size(F.filter("found", lambda x: x.kind == kind)).cast("bigint")
-    plain = F.filter("found", lambda x: x.kind != "issued")
+    plain = F.filter("found", lambda x: x.kind.isin("assign", "access", "hex"))
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
                         count("hex").alias("n_hex"),
                         F.sha2(secrets.written(plain), 256).alias("base_sha256"),

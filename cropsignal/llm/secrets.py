@@ -11,6 +11,8 @@ positions are turned into code points where a text has any hit.
 
 from __future__ import annotations
 
+import base64
+import json
 import re
 import zlib
 from collections.abc import Iterator
@@ -28,15 +30,25 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CHECKED = re.compile(r"(?:gh[opsur]|npm)_([A-Za-z0-9]{30})([A-Za-z0-9]{6})(?![A-Za-z0-9])")
+#: Credentials without a checksum, by how they begin; the published formats.
+_FORMATS = {
+    "xox": re.compile(r"xox[abeprs]-(?:[0-9]+-)+[A-Za-z0-9-]{16,}"),
+    "aiza": re.compile(r"AIza[A-Za-z0-9_-]{35}(?![A-Za-z0-9_-])"),
+    "github_pat_": re.compile(r"github_pat_[A-Za-z0-9]{22}_[A-Za-z0-9]{59}(?![A-Za-z0-9_])"),
+    "-----begin ": re.compile(r"-----BEGIN ((?:[A-Z0-9]+ )*PRIVATE KEY)-----(?:[A-Za-z0-9+/=\s:,]|-(?!-))*-----END \1-----"),
+}
+_WEB_TOKEN = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 _DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 
 #: Keywords in lower case, with the kind of credential that each may begin.
 KEYWORDS = {"password": "assign", "passwd": "assign", "secret": "assign", "token": "assign",
             "apikey": "assign", "api_key": "assign", "akia": "access", "gho_": "issued",
-            "ghp_": "issued", "ghs_": "issued", "ghu_": "issued", "ghr_": "issued", "npm_": "issued"}
+            "ghp_": "issued", "ghs_": "issued", "ghu_": "issued", "ghr_": "issued", "npm_": "issued",
+            **dict.fromkeys(_FORMATS, "service"), "eyj": "signed"}
 #: assign: a value given to a name such as password; access: an access key id;
-#: hex: a long hexadecimal run; issued: a service token with a valid checksum.
-KINDS = ("assign", "access", "hex", "issued")
+#: hex: a long hexadecimal run; issued: a service token with a valid checksum; service: a token or private
+#: key of a published format; signed: a web token whose parts decode.
+KINDS = ("assign", "access", "hex", "issued", "service", "signed")
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -51,6 +63,15 @@ def checksum(secret: str) -> str:
     return digits
 
 
+def _decoded(part: str) -> dict:
+    """The fields of one part of a web token; none if it does not decode."""
+    try:
+        fields = json.loads(base64.urlsafe_b64decode(part + "=" * (-len(part) % 4)))
+    except ValueError:
+        return {}
+    return fields if isinstance(fields, dict) else {}
+
+
 def _at(kind: str, text: str, start: int) -> tuple[int, bool]:
     """Where the pattern of ``kind`` ends if it begins at ``start`` (else 0), and whether it counts."""
     if kind == "assign":
@@ -59,6 +80,12 @@ def _at(kind: str, text: str, start: int) -> tuple[int, bool]:
     if kind == "access":
         found = _ACCESS.match(text, start)
         return (found.end(), found.end() - start >= 20) if found else (0, False)
+    if kind == "service":
+        found = next(filter(None, (pattern.match(text, start) for pattern in _FORMATS.values())), None)
+        return (found.end(), True) if found else (0, False)
+    if kind == "signed":
+        found = _WEB_TOKEN.match(text, start)
+        return (found.end(), "alg" in _decoded(found[1]) and bool(_decoded(found[2]))) if found else (0, False)
     found = _CHECKED.match(text, start)
     return (found.end(), checksum(found[1]) == found[2]) if found else (0, False)
 

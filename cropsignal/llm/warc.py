@@ -29,15 +29,15 @@ LEAST_REVISIT = 1000
 FILE_BYTES = 256 << 20
 _READ = 4 << 20
 _STEP = 16 << 10
-_HEAD_LIMIT = 64 << 10
 _END = b"\r\n\r\n"
 _GZIP = b"\x1f\x8b\x08"
-_VERSION = b"WARC/1."
+_VERSION = b"WARC/"
 _URN = "urn:page:"
 
 _FILES = "path string, n_records bigint, n_bytes bigint"
 _FOUND = ("path string, position bigint, n_bytes bigint, error string, record_id string, "
-          "record_type string, refers_to string, uri string, payload_digest string, payload_bytes bigint")
+          "record_type string, refers_to string, uri string, payload_digest string, payload_bytes bigint, "
+          "doubtful boolean")
 
 
 def record(key: str, uri: str, payload: bytes | None, digest: str, size: int, refers_to: str | None,
@@ -159,16 +159,32 @@ def _headers(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
-def _plain(source: _Source, at: int) -> tuple[bytes, int]:
-    """Content and end of the uncompressed record at ``at``."""
-    head = source.read(at, _HEAD_LIMIT)
-    length = _headers(head[:head.find(_END)]).get("content-length", "") if _END in head else ""
+def _extent(source: _Source, at: int) -> int:
+    """Where the uncompressed record at ``at`` ends by its own header, which may be of any length."""
+    size = _STEP
+    while True:
+        head = source.read(at, size)
+        if not head.startswith(_VERSION):
+            raise ValueError("not a record")
+        if _END in head:
+            break
+        if len(head) < size:
+            raise ValueError("the file ends within a header")
+        size *= 2
+    lines = head[:head.find(_END)]
+    length = _headers(lines).get("content-length", "")
     if not length.isdigit():
         raise ValueError("no length")
-    size = head.find(_END) + 2 * len(_END) + int(length)
-    if at + size > source.size:
+    end = at + len(lines) + 2 * len(_END) + int(length)
+    if end > source.size:
         raise ValueError("the file ends within a record")
-    return source.read(at, size), at + size
+    return end
+
+
+def _plain(source: _Source, at: int) -> tuple[bytes, int]:
+    """Content and end of the uncompressed record at ``at``."""
+    end = _extent(source, at)
+    return source.read(at, end - at), end
 
 
 def parsed(content: bytes) -> dict:
@@ -196,23 +212,50 @@ def parsed(content: bytes) -> dict:
             "payload": payload}
 
 
+def _within(content: bytes) -> list[dict]:
+    """The records of one gzip member, which may hold several, and the gaps between them."""
+    try:
+        return [parsed(content)]
+    except ValueError:
+        found = list(salvage(pa.BufferReader(content)))
+        if all("error" in x for x in found):
+            raise
+        return found
+
+
 def salvage(file: pa.NativeFile) -> Iterator[dict]:
-    """Every valid record of a file in order, and between them the gaps (with ``error``)."""
-    source, at, gap, error = _Source(file), 0, None, ""
+    """Every valid record of a file in order, and between them the gaps (with ``error``).
+
+    After a damaged record the search goes on where that record should end, and
+    if nothing valid begins there, at every possible start. A record found
+    within the stated length of a damaged one may be quoted text and is marked
+    ``doubtful``. Records and gaps within one gzip member share its position,
+    and the first of them has its length.
+    """
+    source, at, gap, error, stated = _Source(file), 0, None, "", 0
     candidates: Iterator[int] | None = None
     while at < source.size:
+        packed = source.read(at, 2) == _GZIP[:2]
         try:
-            content, end = (_member if source.read(at, 2) == _GZIP[:2] else _plain)(source, at)
-            fields = parsed(content)
+            content, end = (_member if packed else _plain)(source, at)
+            found = _within(content) if packed else [parsed(content)]
         except (ValueError, zlib.error) as problem:
             if gap is None:
-                gap, error, candidates = at, str(problem), source.find(at + 1)
-            at = next(candidates, source.size)
+                gap, error, candidates, stated = at, str(problem), source.find(at + 1), 0
+                if not packed:
+                    try:
+                        stated = _extent(source, at)
+                    except ValueError:
+                        pass
+                at = stated or next(candidates, source.size)
+            else:
+                at = next(candidates, source.size)
             continue
         if gap is not None:
             yield {"position": gap, "n_bytes": at - gap, "error": error}
             gap = None
-        yield {"position": at, "n_bytes": end - at, **fields}
+        for k, fields in enumerate(found):
+            yield {"doubtful": at < stated, **fields, "position": at, "n_bytes": 0 if k else end - at}
         at = end
     if gap is not None:
         yield {"position": gap, "n_bytes": source.size - gap, "error": error}
@@ -227,7 +270,8 @@ def read_archives(files: DataFrame, payloads: bool = False) -> DataFrame:
     names = _FOUND + (", payload binary" if payloads else "")
     columns = [n.split()[0] for n in names.split(", ")]
     numbers = {"position", "n_bytes", "payload_bytes"}
-    kinds = [pa.int64() if c in numbers else pa.binary() if c == "payload" else pa.string() for c in columns]
+    special = {"payload": pa.binary(), "doubtful": pa.bool_()}
+    kinds = [pa.int64() if c in numbers else special.get(c, pa.string()) for c in columns]
 
     def batch(rows: list[dict]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([r.get(c) for r in rows], k) for c, k in zip(columns, kinds)],

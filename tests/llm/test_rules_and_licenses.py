@@ -155,3 +155,50 @@ def test_original_license_headers(spark):
     docs = spark.createDataFrame([(i, text) for i, (text, *_) in enumerate(cases)], "doc_id int, text string")
     got = {r.doc_id: (r.licenses, r.any_use) for r in licenses.find_licenses(docs).collect()}
     assert got == {i: (names, free) for i, (_, names, free) in enumerate(cases)}
+
+
+GNU = """ * {} is free software{} you can redistribute it and/or
+ * modify it under the terms of the GNU {} General Public
+ * License as published by the Free Software Foundation{} either
+ * version {} of the License, or (at your option) any later version."""
+GPL_3_TEXT = """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+
+                            Preamble
+
+  The GNU General Public License is a free, copyleft license for
+software and other kinds of works.
+
+    <one line to give the program's name and a brief idea of what it does.>
+
+    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+
+
+def test_named_holders_tags_and_full_texts(spark):
+    named = "Google Inc. nor the names of its\ncontributors may"
+    cases = [
+        (BSD_3.replace("the copyright holder nor the names of its\n   contributors may", named), ["BSD-3-Clause"], True),
+        (BSD_2 + "3. The name of the author may not be used to endorse or promote products\n   derived from this software "
+                 "without specific prior written permission.", ["BSD-3-Clause"], True),
+        ("# SPDX-License-Identifier: Apache-2.0\nimport os\n", ["Apache-2.0"], True),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later\n", ["GPL-2.0-or-later"], False),
+        ("Licensed under the Apache License 2.0.", ["Apache-2.0"], True),
+        (GNU.format("This library", ";", "Lesser", ";", "2.1"), ["LGPL-2.1-or-later"], False),
+        (GNU.format("Example Tool", ":", "Affero", ",", "3"), ["AGPL-3.0-or-later"], False),
+        (GPL_3_TEXT, ["GPL-3.0"], False), (ISC, ["ISC"], True),
+        ("This is free and unencumbered software released into the public domain.\n\nAnyone is free to", ["Unlicense"], True),
+        ("The license of my car is free software, they say.", [], None),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, *_) in enumerate(cases)], "doc_id int, text string")
+    got = {r.doc_id: (r.licenses, r.any_use) for r in licenses.find_licenses(docs).collect()}
+    assert got == {i: (names, free) for i, (_, names, free) in enumerate(cases)}
+    assert licenses.find_licenses(docs.limit(0)).collect() == []

@@ -61,3 +61,38 @@ def test_recovery(packed):
     assert read(whole[10:])[0] == ["gap", *"12345"]
     assert read(whole[:-5])[0] == [*"01234", "gap"]
     assert read(b"") == ([], []) and read(b"nothing")[0] == ["gap"]
+
+
+def plain_record(key, payload, version=b"WARC/1.1", uri="u"):
+    made = warc.record(key, uri, payload, hashlib.sha1(payload).hexdigest(), len(payload), None, "2020-01-01T00:00:00Z")
+    return made.replace(b"WARC/1.1", version, 1)
+
+
+def salvaged(data):
+    found = list(warc.salvage(pa.BufferReader(data)))
+    assert sum(f["n_bytes"] for f in found) == len(data)
+    return [(f.get("record_id", "gap")[9:] or "gap", bool(f.get("doubtful"))) for f in found]
+
+
+def test_several_records_in_one_member():
+    import gzip
+
+    records = [plain_record(str(i), b"page %d" % i) for i in range(3)]
+    other = gzip.compress(plain_record("9", b"last"))
+    assert salvaged(gzip.compress(b"".join(records)) + other) == [(k, False) for k in "0129"]
+    records[1] = records[1].replace(b"page 1", b"page 7")
+    assert salvaged(gzip.compress(b"".join(records)) + other) == [(k, False) for k in ("0", "gap", "2", "9")]
+    assert salvaged(gzip.compress(b"no record") + other) == [("gap", False), ("9", False)]
+
+
+def test_long_headers_and_old_versions():
+    records = [plain_record("1", b"a", uri="u" * 200_000), plain_record("2", b"b", b"WARC/0.18"), plain_record("3", b"c", b"WARC/1.0")]
+    assert salvaged(b"".join(records)) == [("1", False), ("2", False), ("3", False)]
+
+
+def test_records_quoted_in_a_damaged_one_are_not_taken_for_others():
+    quoted, after = plain_record("8", b"inner"), plain_record("2", b"b")
+    hurt = plain_record("1", b"before " + quoted).replace(b"before", b"harmed")
+    assert salvaged(hurt + after) == [("gap", False), ("2", False)]
+    # Without the next record in its place, what is found may be quoted.
+    assert salvaged(hurt + b"junk" + after) == [("gap", False), ("8", True), ("gap", False), ("2", False)]
