@@ -24,6 +24,8 @@ TRAIN_ROWS = 6000
 HIDDEN = 16
 STEPS = 400
 RATE = 0.02
+#: Pull of all weights towards 0. Of the values with the fewest errors in three-fold validation, the strongest.
+DECAY = 5e-3
 
 #: Byte classes: one for each ASCII symbol, and one each for lower-case letters, capitals,
 #: digits, other control characters, first bytes and later bytes of non-ASCII characters.
@@ -32,14 +34,20 @@ _CLASS[[*b" \t\n!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"]] = np.arange(1, 36)
 for _first, _last, _kind in ((97, 122, 36), (65, 90, 37), (48, 57, 38), (192, 255, 39), (128, 191, 40)):
     _CLASS[_first:_last + 1] = _kind
 _CLASSES = 41
-FEATURES = _CLASSES + 2
+#: Pairs of neighbouring bytes, blind to the case of A-Z, fall into so many bins by their hashes. They tell
+#: letters in their usual company from scrambled ones.
+_BINS = 128
+_FOLD = np.arange(256)
+_FOLD[65:91] += 32
+_PAIR_BIN = (wordhash.mix(np.arange(1, (1 << 16) + 1, dtype=np.uint64)) % np.uint64(_BINS)).astype(np.int64)
+FEATURES = _CLASSES + _BINS + 2
 
 
 def encode(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Features of every passage of a text column, and the number of passages of each row.
 
-    The features are the square roots of the shares of each byte class, the
-    share of words that repeat the word before, and the mean word length. A
+    The features are the square roots of the shares of each byte class and of
+    each bin of byte pairs, the share of words that repeat the word before, and the mean word length. A
     null or empty text is one passage of zeros.
     """
     data, at = wordhash.utf8(column)
@@ -53,6 +61,12 @@ def encode(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shares = np.bincount(passage * _CLASSES + _CLASS[data], minlength=len(row) * _CLASSES)
     features = np.zeros((len(row), FEATURES))
     features[:, :_CLASSES] = np.sqrt(shares.reshape(-1, _CLASSES) / np.maximum(length, 1)[:, None])
+    if len(data):
+        inside = np.append(False, passage[1:] == passage[:-1])
+        pair = _FOLD[data]
+        pair = _PAIR_BIN[np.append(0, pair[:-1]) << 8 | pair]
+        shares = np.bincount((passage * _BINS + pair)[inside], minlength=len(row) * _BINS)
+        features[:, _CLASSES:-2] = np.sqrt(shares.reshape(-1, _BINS) / np.maximum(length, 1)[:, None])
     start, end, first = wordhash.words(data, at)
     if len(start):
         code = wordhash.word_hashes(data, start, end)
@@ -148,7 +162,7 @@ def _fit(x: np.ndarray, count: np.ndarray, label: np.ndarray) -> dict[str, np.nd
     slow, fast = ({k: np.zeros(s) for k, s in shapes.items()} for _ in range(2))
     for step in range(1, STEPS + 1):
         for k, g in _gradients(w, x, count, label).items():
-            g = g + 1e-4 * w[k]
+            g = g + DECAY * w[k]
             slow[k] = 0.9 * slow[k] + 0.1 * g
             fast[k] = 0.99 * fast[k] + 0.01 * g * g
             w[k] = w[k] - RATE * (slow[k] / (1 - 0.9 ** step)) / (np.sqrt(fast[k] / (1 - 0.99 ** step)) + 1e-8)

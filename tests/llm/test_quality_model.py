@@ -31,6 +31,21 @@ def test_held_out_accuracy(spark):
     assert {r.doc_id for r in model.keep(docs, 0.5).collect()} == {i for i, s in got.items() if s >= 0.5}
 
 
+def test_scrambled_letters_are_told_from_prose(spark):
+    rng = random.Random(7)
+    words = ("the river runs past old mills and fields where people once worked through long winters until spring came "
+             "back with floods that carried timber down towards harbour towns").split()
+    rows = []
+    for i in range(600):
+        text = [rng.choice(words) for _ in range(rng.randrange(40, 600))]
+        good = rng.random() < 0.6
+        rows.append((i, " ".join(text if good else ["".join(rng.sample(w, len(w))) for w in text]), int(good)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = qm.fit(docs, docs.where("doc_id % 3 > 0").select("doc_id", "quality"))
+    held = docs.where("doc_id % 3 = 0").join(model.score(docs), "doc_id").collect()
+    assert sum((r.score >= 0.5) == r.quality for r in held) / len(held) > 0.98
+
+
 def test_gradients():
     rng = np.random.default_rng(2)
     x, count, label = rng.normal(size=(9, 3)), np.array([1, 5, 3]), np.array([1.0, 0.0, 1.0])
