@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cropsignal.session import cut_lineage
 from cropsignal.sources.boundaries import feature_polygons
 
 #: Gaps up to this many degrees count: slivers between separately drawn files are narrower.
@@ -19,6 +20,7 @@ REACH = 0.01
 #: Grid cells for edges and for whole polygons, in degrees.
 EDGE_CELL, POLYGON_CELL = 0.05, 1.0
 TOUCHING = 1e-9
+STRESS = ("Wet stress", "Dry stress", "Heat stress", "Cool stress")
 
 
 def polygons(scanned: DataFrame) -> DataFrame:
@@ -109,3 +111,44 @@ def region_neighbours(scanned: DataFrame, geo_regions: DataFrame, reach: float =
     return (gaps.join(country("a"), "geo_a").join(country("b"), "geo_b")
             .select("geo_a", "geo_b", F.when(F.col("gap") < TOUCHING, 0.0).otherwise(F.col("gap")).alias("gap_degrees"),
                     (F.col("country_a") == F.col("country_b")).alias("same_country")))
+
+
+def _zones(regions: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
+    """``regions`` (keys, geo) plus ``zone``, the least geo that ``links`` (keys, geo, other) lead to.
+
+    Each round takes the least zone next door, then that zone's own zone, so that a
+    chain shrinks by more than a step a round.
+    """
+    zones = cut_lineage(regions.select(*keys, "geo", F.col("geo").alias("zone")))
+    while True:
+        beside = (links.join(zones.withColumnRenamed("geo", "other"), [*keys, "other"])
+                  .groupBy(*keys, "geo").agg(F.min("zone").alias("beside")))
+        least = zones.join(beside, [*keys, "geo"], "left").withColumn("next", F.least("zone", "beside"))
+        above = zones.select(*keys, F.col("geo").alias("next"), F.col("zone").alias("above"))
+        moved = cut_lineage(least.join(above, [*keys, "next"])
+                            .select(*keys, "geo", "zone", F.least("next", "above").alias("next")))
+        zones = moved.select(*keys, "geo", F.col("next").alias("zone"))
+        if moved.where("next <> zone").isEmpty():
+            return zones
+
+
+def stress_zones(snapshot: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Stressed regions grouped into zones of neighbours under the same weather stress.
+
+    ``snapshot`` holds scored series, ``pairs`` the neighbouring regions. A zone
+    may cross borders, and is named after its first region; a region without a
+    stressed neighbour is a zone of its own.
+    """
+    keys = ["param", "issue_flag"]
+    stressed = cut_lineage(snapshot.where((F.col("geo_level") == "region") & F.col("issue_flag").isin(*STRESS))
+                           .select(*keys, "geo", "country_code", "zscore"))
+    both = pairs.select(F.col("geo_a").alias("geo"), F.col("geo_b").alias("other")).unionByName(
+        pairs.select(F.col("geo_b").alias("geo"), F.col("geo_a").alias("other")))
+    there = stressed.select(*keys, F.col("geo").alias("other"))
+    links = cut_lineage(stressed.select(*keys, "geo").join(both, "geo").join(there, [*keys, "other"]))
+    zoned = stressed.join(_zones(stressed, links, keys), [*keys, "geo"])
+    sizes = zoned.groupBy(*keys, "zone").agg(
+        F.count("*").alias("region_count"), F.count_distinct("country_code").alias("country_count"),
+        F.max_by("zscore", F.abs("zscore")).alias("peak_zscore"))
+    return zoned.join(sizes, [*keys, "zone"]).select(
+        "param", "geo", "issue_flag", F.col("zone").alias("zone_id"), "region_count", "country_count", "peak_zscore")

@@ -318,6 +318,11 @@ def analog_years(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.analog_years(_scope_series(stored_dataset(spark, base_dir)))
 
 
+def stress_zones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Neighbouring regions under the same weather stress, grouped into zones across borders."""
+    return neighbours.stress_zones(stored_dataset(spark, base_dir).default_snapshot, region_neighbours(spark, base_dir))
+
+
 def issue_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     snap = stored_dataset(spark, base_dir).default_snapshot
     return _select(snap, ["geo", "param", "zscore", "signal_family", "issue_flag"])

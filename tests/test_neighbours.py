@@ -88,3 +88,43 @@ def test_every_region_of_the_tables(spark, data_dir):
     country = {r.geo: r.country_code for r in spark.read.parquet(f"{base}/geo_regions.parquet").collect()}
     got = {(r.geo_a, r.geo_b): (r.gap_degrees, r.same_country) for r in jobs.region_neighbours(spark, base).collect()}
     assert got == by_all_pairs(features, country) and got
+
+
+def zones_by_search(stressed, pairs):
+    """(param, geo) to zone figures, by walking from region to region."""
+    found = {}
+    for param, geo, flag, _, _ in stressed:
+        alike = {g: (c, z) for p, g, f, c, z in stressed if (p, f) == (param, flag)}
+        zone, open_regions = {geo}, [geo]
+        while open_regions:
+            here = open_regions.pop()
+            new = {b for a, b in [*pairs, *((b, a) for a, b in pairs)] if a == here and b in alike} - zone
+            zone |= new
+            open_regions += new
+        found[param, geo] = (flag, min(zone), len(zone), len({alike[g][0] for g in zone}),
+                             max((alike[g][1] for g in zone), key=abs))
+    return found
+
+
+def test_stress_zones(spark):
+    draw = np.random.default_rng(8)
+    chain = [f"r{i:02d}" for i in draw.permutation(40)]
+    pairs = sorted(tuple(sorted(p)) for p in [*zip(chain, chain[1:]), ("r03", "x1"), ("x1", "x2")])
+    rows = [("t", g, "Heat stress" if i != 25 else "Normal", f"c{i // 15}", 1.6 + i / 40) for i, g in enumerate(chain)]
+    rows += [("t", "x2", "Heat stress", "c9", 2.0), ("t", "x1", "Cool stress", "c9", -2.5), ("p", "x1", "Dry stress", "c9", -3.0),
+             ("p", "x2", "Dry stress", "c8", -1.6), ("p", "alone", "Wet stress", "c8", 1.7)]
+    snapshot = spark.createDataFrame([(*r, "region") for r in rows] + [("t", "c0", "Heat stress", "c0", 9.0, "country")],
+                                     "param string, geo string, issue_flag string, country_code string, zscore double, geo_level string")
+    got = neighbours.stress_zones(snapshot, spark.createDataFrame(pairs, "geo_a string, geo_b string")).collect()
+    want = zones_by_search([r for r in rows if r[2] != "Normal"], pairs)
+    assert len(got) == len(want) and {(r.param, r.geo): tuple(r)[2:] for r in got} == want
+    assert neighbours.stress_zones(snapshot.limit(0), spark.createDataFrame(pairs, "geo_a string, geo_b string")).isEmpty()
+
+
+def test_stress_zones_of_the_tables(spark, data_dir):
+    base = str(data_dir / "sf0.01")
+    stressed = [(r.param, r.geo, r.issue_flag, r.country_code, r.zscore)
+                for r in jobs.stored_dataset(spark, base).default_snapshot.collect()
+                if r.geo_level == "region" and r.issue_flag in neighbours.STRESS]
+    pairs = [(r.geo_a, r.geo_b) for r in jobs.region_neighbours(spark, base).collect()]
+    assert {(r.param, r.geo): tuple(r)[2:] for r in jobs.stress_zones(spark, base).collect()} == zones_by_search(stressed, pairs)
