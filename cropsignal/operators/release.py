@@ -9,7 +9,7 @@ hot series collapse before the shuffle instead of all travelling to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ("date", "geo", "param")
@@ -31,3 +31,23 @@ def latest_release(normalized: DataFrame) -> DataFrame:
         F.col("w.year_market").alias("year_market"), "param", "geo",
         F.col("w.value").alias("value"),
         F.substring("geo", 1, 3).alias("country_code"))
+
+
+def release_history(normalized: DataFrame) -> DataFrame:
+    """Every figure's revisions as periods in which its value was the one in force.
+
+    Of several values in one release the greatest counts. A release that repeats
+    the value before it prolongs that period; ``valid_to`` is null for the last.
+    The periods that contain a day give the newest release as known on that day.
+    """
+    figure = ["date", "geo", "param"]
+    # Re-sent rows collapse before the shuffle; what is left of a figure is one row per release.
+    releases = normalized.groupBy(*figure, "date_release").agg(F.max("value").alias("value"))
+    in_order = Window.partitionBy(*figure).orderBy("date_release")
+    changed = F.coalesce((F.col("value") != F.lag("value").over(in_order)).cast("int"), F.lit(0))
+    periods = (releases.withColumn("changed", changed)
+               .withColumn("revision", F.sum("changed").over(in_order).cast("int"))
+               .groupBy(*figure, "revision").agg(F.first("value").alias("value"), F.min("date_release").alias("valid_from"),
+                                                 F.count("*").alias("release_count")))
+    after = F.lead("valid_from").over(Window.partitionBy(*figure).orderBy("revision"))
+    return periods.select(*figure, "revision", "value", "valid_from", F.date_sub(after, 1).alias("valid_to"), "release_count")

@@ -22,6 +22,7 @@ from cropsignal.operators import (context, feed_health, grids, history, long_ter
                                   reports, rollups, scopes, scoring)
 from cropsignal.operators.enrich import geo_enrich as enrich
 from cropsignal.operators.release import latest_release as newest_release
+from cropsignal.operators.release import release_history as revision_periods
 from cropsignal.plans import dashboard, incremental, store
 from cropsignal.plans.dataset import CropDataset, build_dataset
 from cropsignal.session import checkpoint_root, qualified_path, scratch_location
@@ -144,6 +145,13 @@ def latest_release(spark: SparkSession, base_dir: str) -> DataFrame:
     return newest_release(build_dataset(spark, base_dir).normalized)
 
 
+def release_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every figure's revisions as validity periods to a table, and read it."""
+    path = scratch_location(spark, "release-history")
+    revision_periods(build_dataset(spark, base_dir).normalized).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def as_of_date(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_src.as_of_frame(build_dataset(spark, base_dir).normalized)
 
