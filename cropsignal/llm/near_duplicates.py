@@ -10,6 +10,9 @@
    the end every remaining pair of candidates from different groups whose
    sketches are not clearly too different is confirmed too. So a bucket of
    copies costs one link per copy, and no link between groups is left out.
+   In crowded buckets, such as those of pages made from one template, a pair
+   is looked at only if it shares one of its rarest shingles, as every pair
+   that is similar enough does.
 4. Union-find over the confirmed links gives the groups.
 """
 
@@ -34,6 +37,8 @@ SKETCH = SLOTS // 32
 #: Pairs whose sketches estimate less than this lie 4.5 standard errors below 0.75.
 LEAST_ESTIMATE = 0.6
 ROUNDS = 3
+#: Buckets of up to this many rows compare all of them; larger ones go by rare shingles.
+CROWD = 64
 
 _SIGNED = ("doc_id bigint, n_shingles bigint, class_a bigint, class_b bigint, "
            "keys array<bigint>, sketch array<bigint>")
@@ -110,12 +115,21 @@ def _alike(left: str, right: str, percent: int) -> Column:
 
 
 def _links_between(live: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Every link (a, b) between different groups of a bucket.
+    """Every link (a, b) between different groups of a bucket."""
+    live = stored(live, "live")
+    crowded = live.groupBy("key").agg(F.count("*").alias("rows")).where(F.col("rows") > CROWD).select("key")
+    busy = live.join(crowded, "key", "left_semi").select("node", "grp", "sketch").dropDuplicates(["node"])
+    return (_links_in_buckets(live.join(crowded, "key", "left_anti"), sets, percent)
+            .unionByName(_links_by_rare_members(busy, sets, percent)))
+
+
+def _links_in_buckets(live: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every link within small buckets, from all pairs of their rows.
 
     The full sets travel with the rows that have a candidate at all, and the
     join itself confirms, so that only links leave it.
     """
-    live = stored(live, "live")
+    live = stored(live, "quiet")
     near = (F.col("grp") != F.col("g")) & (_estimate("sketch", "s") >= LEAST_ESTIMATE)
     other = live.toDF("k", "n", "g", "s")
     rows = stored(live.join(other, (F.col("key") == F.col("k")) & near, "left_semi").join(sets, "node")
@@ -126,6 +140,37 @@ def _links_between(live: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select(F.col("node").alias("a"), F.col("n").alias("b")).distinct())
 
 
+def _links_by_rare_members(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every link between different groups of ``nodes`` (node, grp, sketch).
+
+    The members of each set are put in one order, rarest first. Sets of n and
+    m members that are similar enough share at least percent * (n + m) /
+    (100 + percent) of them, so their first common member has that many places
+    from its own to the end of either set. Members that only one set has take up
+    places but meet nobody; sets that differ in more than they may meet nobody at all.
+    """
+    held = stored(nodes.join(sets, "node").select(
+        "node", F.xxhash64("members").alias("code"), F.size("members").cast("bigint").alias("n"),
+        F.explode("members").alias("member")), "held")
+    common = held.groupBy("member").agg(F.count("*").alias("rows")).where("rows > 1")
+    order = F.array_sort(F.collect_set(F.struct("rows", "member")))
+    early = (held.join(common, "member").groupBy("node", "code", "n").agg(order.alias("common"))
+             .select("node", "n", F.posexplode("common").alias("at", "m"), F.size("common").alias("shared"))
+             .select("node", F.col("m.member").alias("member"), "n",
+                     (F.col("shared") - F.col("at")).cast("bigint").alias("rest"))
+             .where(100 * F.col("rest") >= percent * F.col("n")))
+    early = stored(early.join(nodes, "node").select("member", "node", "grp", "sketch", "n", "rest"), "early")
+    # The smaller set of a pair has its first common member earlier than the larger may have.
+    small = early.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("n"))
+    large = early.toDF("m", "b", "g", "s", "size", "left")
+    least = percent * (F.col("n") + F.col("size"))
+    pairs = small.join(large, (F.col("member") == F.col("m")) & (F.col("grp") != F.col("g"))
+                       & (F.col("n") <= F.col("size")) & ((100 + percent) * F.col("rest") >= least)
+                       & ((100 + percent) * F.col("left") >= least)
+                       & (_estimate("sketch", "s") >= LEAST_ESTIMATE))
+    return _confirmed(pairs.select(F.col("node").alias("a"), "b").distinct(), sets, percent)
+
+
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     """``groups`` (node, grp) after joining the groups that ``links`` (a, b) connect."""
     across = (links.join(groups.toDF("a", "ga"), "a").join(groups.toDF("b", "gb"), "b")

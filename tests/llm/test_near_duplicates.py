@@ -2,6 +2,7 @@
 
 import random
 
+from cropsignal.llm import near_duplicates as grouping
 from cropsignal.llm.components import components
 from cropsignal.llm.near_duplicates import near_duplicates
 
@@ -39,6 +40,23 @@ def test_groups_equal_all_pairs(spark):
     assert len(got) == len(docs) and all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_pages_of_one_template(spark, monkeypatch):
+    """Made-up pages that share most of their text, some of them alike enough to be linked."""
+    monkeypatch.setattr(grouping, "CROWD", 5)
+    rng = random.Random(3)
+    frame = [f"frame{k}" for k in range(90)]
+    docs = []
+    for _ in range(90):
+        own = [f"own{rng.randrange(10 ** 6)}" for _ in range(rng.choice([6, 12, 14, 18, 24]))]
+        docs.append((len(docs), " ".join(frame + own)))
+        if rng.random() < 0.3:
+            docs.append((len(docs), " ".join(frame[rng.randrange(12):] + own + ["end"] * rng.randrange(9))))
+    table = spark.createDataFrame(docs + docs[:3], "doc_id long, text string")
+    got = near_duplicates(table).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == compared(docs)
+    assert 1 < len({r.component_id for r in got}) < len(docs)
+
+
 def test_missing_ids_and_empty_tables(spark):
     table = spark.createDataFrame([(None, "a b c d e f"), (5, "a b c d e f"), (None, "z")], "doc_id long, text string")
     got = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(table).collect()}
