@@ -27,8 +27,9 @@ _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Characters beyond A-Z that lower() would change.
 _CASED = r"[\p{Lu}\p{Lt}\x{2160}-\x{216F}\x{24B6}-\x{24CF}&&[^A-Z]]"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Words of 64 bits in the map of benchmark fingerprints that spares most others the join.
-_MAP_WORDS = 256
+#: Least and most words of 64 bits in the map of benchmark fingerprints that spares most others
+#: the join. It has 16 bits or more for each fingerprint until it is half a megabyte.
+_MAP_WORDS = (1 << 8, 1 << 16)
 #: A fingerprint is one number: a run's hash above, its word position in the lower 28 bits.
 _PLACES = 1 << 28
 
@@ -56,19 +57,23 @@ def _fingerprinted(df: DataFrame, passage: int) -> DataFrame:
     return df.withColumn(marks, F.array_distinct(marks)).drop("runs")
 
 
-def _bit(mark: Column) -> tuple[Column, Column]:
-    """Word and bit that a fingerprint has in the map."""
-    place = F.shiftright(mark, 28).bitwiseAND(F.lit(64 * _MAP_WORDS - 1)).cast("int")
+def _bit(mark: Column, words: int) -> tuple[Column, Column]:
+    """Word and bit that a fingerprint has in a map of ``words`` words, a power of two."""
+    place = F.shiftright(mark, 28).bitwiseAND(F.lit(64 * words - 1)).cast("int")
     return F.shiftright(place, 6), place.bitwiseAND(F.lit(63))
 
 
-def _bit_map(marks: DataFrame) -> Column:
-    """The map of some fingerprints, of fixed size; the more it holds, the fewer others it spares."""
-    word, bit = _bit(F.col("mark"))
+def _bit_map(marks: DataFrame) -> tuple[Column, int]:
+    """The map of some fingerprints and its size; once it is full-grown, more of them spare fewer others."""
+    least, most = _MAP_WORDS
+    words = min(most, max(least, 1 << (marks.count() // 4).bit_length()))
+    word, bit = _bit(F.col("mark"), words)
     rows = (marks.groupBy(word.alias("word"))
             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits")).collect())
     bits = {r.word: r.bits for r in rows}
-    return F.lit([bits.get(i, 0) for i in range(_MAP_WORDS)]).cast("array<bigint>")
+    # One text that the optimizer turns into an array once, instead of one expression for each word.
+    text = ",".join(str(bits.get(i, 0)) for i in range(words))
+    return F.split(F.lit(text), ",").cast("array<bigint>"), words
 
 
 def _passages(words: str, passage: Column | int) -> Column:
@@ -115,10 +120,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     found = F.array(hit)  # a row of its own for each document, so that those without hits stay
     if marks is not None:
         marks = stored(marks.distinct().withColumn("known", F.lit(True)), "fingerprints")
-        bits = _bit_map(marks)
+        bits, size = _bit_map(marks)
         for span in spans:
             likely = F.filter(f"marks_{span}", lambda m: F.call_function(
-                "shiftright", F.get(bits, _bit(m)[0]), _bit(m)[1]).bitwiseAND(F.lit(1)) == 1)
+                "shiftright", F.get(bits, _bit(m, size)[0]), _bit(m, size)[1]).bitwiseAND(F.lit(1)) == 1)
             found = F.concat(found, F.transform(likely, _seed(span)))
     seeds = texts.select("doc_id", "text_key", F.size("words").alias("n_words"), F.inline_outer(found))
     if marks is not None:

@@ -3,6 +3,7 @@
 import random
 import re
 
+from cropsignal.llm import decontamination
 from cropsignal.llm.decontamination import contamination
 
 
@@ -46,3 +47,12 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert [tuple(r) for r in contamination(docs, items).collect()] == [(1, 2, 0, [])]
     assert contamination(docs.limit(0), docs.toDF("item_id", "text")).collect() == []
+
+
+def test_the_map_of_fingerprints_grows_with_them(spark):
+    marks = [(i * 7919) << 28 for i in range(1, 5000)]
+    bits, words = decontamination._bit_map(spark.createDataFrame([(m,) for m in marks], "mark long"))
+    assert 64 * words >= 16 * len(marks)
+    held = [b & (1 << 64) - 1 for b in spark.range(1).select(bits.alias("bits")).first().bits]
+    wanted = {(m >> 28) % (64 * words) for m in marks}
+    assert {64 * k + j for k, b in enumerate(held) for j in range(64) if b >> j & 1} == wanted
