@@ -39,7 +39,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates; a row repeated in full counts once."""
+    """Keep one document of each group of near duplicates; rows with the same id and text are one document."""
     share_package(spark)
     copies = near_duplicates(docs.withColumn("doc_id", _row_id())).where("not kept")
     return _without(docs, copies, "copies").dropDuplicates(["doc_id", "text"])
