@@ -146,13 +146,14 @@ def _links_by_rare_members(nodes: DataFrame, sets: DataFrame, percent: int) -> D
     The members of each set are put in one order, rarest first. Sets of n and
     m members that are similar enough share at least percent * (n + m) /
     (100 + percent) of them, so their first common member has that many places
-    from its own to the end of either set. Members that only one set has take up
-    places but meet nobody; sets that differ in more than they may meet nobody at all.
+    from its own to the end of either set. Members that only one group has are
+    left out beforehand, and so are sets with too few others to be linked.
     """
     held = stored(nodes.join(sets, "node").select(
-        "node", F.xxhash64("members").alias("code"), F.size("members").cast("bigint").alias("n"),
+        "node", "grp", F.xxhash64("members").alias("code"), F.size("members").cast("bigint").alias("n"),
         F.explode("members").alias("member")), "held")
-    common = held.groupBy("member").agg(F.count("*").alias("rows")).where("rows > 1")
+    common = (held.groupBy("member").agg(F.count("*").alias("rows"), F.min("grp").alias("lo"), F.max("grp").alias("hi"))
+              .where("lo < hi").select("member", "rows"))
     order = F.array_sort(F.collect_set(F.struct("rows", "member")))
     early = (held.join(common, "member").groupBy("node", "code", "n").agg(order.alias("common"))
              .select("node", "n", F.posexplode("common").alias("at", "m"), F.size("common").alias("shared"))
