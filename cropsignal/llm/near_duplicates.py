@@ -149,13 +149,18 @@ def _links_by_rare_members(nodes: DataFrame, sets: DataFrame, percent: int) -> D
     from its own to the end of either set. Members that only one group has are
     left out beforehand, and so are sets with too few others to be linked.
     """
-    held = stored(nodes.join(sets, "node").select(
-        "node", "grp", F.xxhash64("members").alias("code"), F.size("members").cast("bigint").alias("n"),
-        F.explode("members").alias("member")), "held")
-    common = (held.groupBy("member").agg(F.count("*").alias("rows"), F.min("grp").alias("lo"), F.max("grp").alias("hi"))
+    holders = nodes.join(sets, "node").select(
+        F.spark_partition_id().alias("block"), "grp", F.explode("members").alias("member"),
+        F.struct("node", F.xxhash64("members").alias("code"), F.size("members").cast("bigint").alias("n")).alias("holder"))
+    # A template's members occur in every page: they travel once for each block of pages, with a list of their holders.
+    held = stored(holders.groupBy("member", "block").agg(
+        F.collect_list("holder").alias("holders"), F.min("grp").alias("lo"), F.max("grp").alias("hi")), "held")
+    common = (held.groupBy("member")
+              .agg(F.sum(F.size("holders")).alias("rows"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
               .where("lo < hi").select("member", "rows"))
     order = F.array_sort(F.collect_set(F.struct("rows", "member")))
-    early = (held.join(common, "member").groupBy("node", "code", "n").agg(order.alias("common"))
+    early = (held.join(common, "member").select("rows", "member", F.explode("holders").alias("holder"))
+             .groupBy("holder.node", "holder.code", "holder.n").agg(order.alias("common"))
              .select("node", "n", F.posexplode("common").alias("at", "m"), F.size("common").alias("shared"))
              .select("node", F.col("m.member").alias("member"), "n",
                      (F.col("shared") - F.col("at")).cast("bigint").alias("rest"))
