@@ -1,4 +1,4 @@
-"""Signals of the past: past stress spells, a backtest without hindsight, similar years.
+"""Signals of other days: past stress spells, coming ones, a backtest without hindsight, similar years.
 
 All of them score a series as the snapshot does (7 days against the same dates
 last year), but at many past days at once. A day's signal needs few rows: its
@@ -84,6 +84,28 @@ def daily_signals(actual: DataFrame) -> DataFrame:
                             lambda x: x.value).alias("last_year")))
 
 
+def signal_outlook(daily: DataFrame, snapshot: DataFrame, as_of: dt.date | None) -> DataFrame:
+    """For every forecast row, the signal of its series if the forecasts up to that day come true.
+
+    The first windows mix observed and forecast days; ``forecast_days`` counts the latter.
+    ``current_flag`` is the flag in ``snapshot``, null for a series without observed rows.
+    """
+    forecast = daily.where("period = 'forecast'").select(*SERIES, "date")
+    # Only these calendar days can count, at most 366; a leap day also moves the range a year earlier.
+    near = (forecast.select("date").distinct()
+            .select(F.explode(F.sequence(F.date_sub("date", WINDOW_DAYS - 1), F.col("date"))).alias("day"))
+            .select(F.explode(F.array(month_day(F.col("day")), F.lit("02-28"), F.lit("02-29"))).alias("month_day"))
+            .distinct())
+    relevant = (daily.withColumn("month_day", month_day(F.col("date")))
+                .join(F.broadcast(near), "month_day", "left_semi"))
+    window = Window.partitionBy(*SERIES).orderBy(F.unix_date("date")).rangeBetween(1 - WINDOW_DAYS, 0)
+    ahead = forecast.withColumn("forecast_days", F.count("*").over(window).cast("int"))
+    flags = snapshot.select(*SERIES, F.col("issue_flag").alias("current_flag"))
+    return (daily_signals(relevant).join(ahead, [*SERIES, "date"]).join(flags, list(SERIES), "left")
+            .select(*SERIES, "date", F.datediff("date", F.lit(as_of).cast("date")).alias("lead_days"), "forecast_days",
+                    "window_mean", "reference_mean", "zscore", "issue_flag", "current_flag"))
+
+
 def stress_episodes(actual: DataFrame) -> DataFrame:
     """Every spell of successive rows with the same stress flag, its length and its peak.
 

@@ -321,6 +321,12 @@ def stress_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.stress_episodes(scoring.actual_rows(stored_dataset(spark, base_dir).geo_daily))
 
 
+def signal_outlook(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which series are heading into weather stress, and when, if the forecasts come true."""
+    ds = stored_dataset(spark, base_dir)
+    return history.signal_outlook(ds.geo_daily, ds.default_snapshot, ds.as_of)
+
+
 def analog_years(spark: SparkSession, base_dir: str) -> DataFrame:
     """Earlier years ranked by how closely their weather matched the last 90 days."""
     return history.analog_years(_scope_series(stored_dataset(spark, base_dir)))

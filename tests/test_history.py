@@ -62,6 +62,42 @@ def test_daily_signals_equal_the_snapshot_of_a_series_that_ends_that_day(spark,
         assert ok, (day, message)
 
 
+def test_outlook_equals_the_snapshot_once_the_forecasts_have_come_true(spark, folder):
+    ds = jobs.stored_dataset(spark, folder)
+    outlook = jobs.signal_outlook(spark, folder).cache()
+    forecast = ds.geo_daily.where("period = 'forecast'")
+    assert outlook.count() == forecast.count() > 0
+    dates = sorted(r.date for r in forecast.select("date").distinct().collect())
+    columns = ["geo", "param", "window_mean", "reference_mean", "zscore", "issue_flag"]
+    for day in (dates[0], dates[-1]):
+        come_true = ds.geo_daily.where(F.col("date") <= F.lit(day)).withColumn("period", F.lit("actual"))
+        expected = _tuples(scoring.snapshot(come_true).where(F.col("last_date") == F.lit(day)), columns)
+        ok, message = same_rows(expected, _tuples(outlook.where(F.col("date") == F.lit(day)), columns))
+        assert expected and ok, (day, message)
+
+
+def test_outlook_counts_forecast_days_across_a_leap_day(spark):
+    """20 degrees for years, then forecasts of 30 from 29 February on; another series has forecasts only."""
+    as_of = b.d("2024-02-28")
+    ahead = b.days("2024-02-29", "2024-03-08")
+    rows = [(day, "idn-riau", b.TMEAN, 30.0 if day > as_of else 20.0) for day in b.days("2022-01-01", "2024-03-08")]
+    rows += [(day, "idn-jambi", b.TMEAN, 25.0) for day in ahead]
+    daily = b.daily(spark, rows, as_of)
+    now = scoring.snapshot(daily)
+    found = {(r.geo, r.date): r for r in history.signal_outlook(daily, now, as_of).collect()}
+    assert len(found) == 2 * len(ahead)
+    for lead, day in enumerate(ahead, 1):
+        r, alone = found["idn-riau", day], found["idn-jambi", day]
+        hot = min(lead, 7)
+        assert (r.lead_days, r.forecast_days, r.current_flag) == (lead, hot, "Normal")
+        assert r.window_mean == pytest.approx(20 + 10 * hot / 7)
+        # The year before has one day less for a window that holds the leap day, unless it begins with it.
+        assert (r.reference_mean, r.issue_flag) == ((None, "No signal") if lead < 7 else (20.0, "Heat stress"))
+        assert (alone.forecast_days, alone.reference_mean, alone.issue_flag, alone.current_flag) == (
+            hot, None, "No signal", None)
+    assert history.signal_outlook(daily.where("period = 'actual'"), now, as_of).isEmpty()
+
+
 def test_ongoing_episodes_are_the_series_under_stress_now(spark, folder):
     episodes = jobs.stress_episodes(spark, folder).cache()
     now = jobs.snapshot_same_period_last_year(spark, folder).where(F.col("issue_flag").isin(*history.STRESS_FLAGS))
