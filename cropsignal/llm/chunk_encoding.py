@@ -45,9 +45,9 @@ def cuts(data: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 class ChunkEncoder:
-    """Encodes columns of text; one for each worker process and tokenizer."""
+    """Encodes columns of text; one for each worker process, kind of encoder and tokenizer."""
 
-    _made: dict[str, ChunkEncoder] = {}
+    _made: dict[tuple[type, str], ChunkEncoder] = {}
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -57,9 +57,9 @@ class ChunkEncoder:
     @classmethod
     def of(cls, tokenizer: str) -> ChunkEncoder:
         """The worker's encoder for a tokenizer given as JSON."""
-        if tokenizer not in cls._made:
-            cls._made[tokenizer] = cls(tokenizer)
-        return cls._made[tokenizer]
+        if (cls, tokenizer) not in cls._made:
+            cls._made[cls, tokenizer] = cls(tokenizer)
+        return cls._made[cls, tokenizer]
 
     def _forget(self) -> None:
         self.codes = np.zeros(0, np.uint64)

@@ -10,6 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cropsignal.llm import queries, token_alignment
+from cropsignal.llm.chunk_encoding import ChunkEncoder
 from cropsignal.llm.minimal_hash import MinimalHash
 
 TEXTS = [None, "", " ", "a", " a", "The  lazy\tdog\r\n\n jumps();\r\n over it's.", "an ▁ underline", "<|endoftext|> <s> <0x41>",
@@ -65,6 +66,16 @@ def test_alignment_of_odd_texts(spark, paths, by_loops):
     assert token_alignment.align_tokens(docs.limit(0), *paths).collect() == []
 
 
+def test_encoders_of_one_tokenizer_stay_apart(paths):
+    with open(paths[0], encoding="utf-8") as file:
+        tokenizer = file.read()
+    text = np.frombuffer(b"a<|endoftext|>b", np.uint8)
+    for _ in range(2):  # the second time from memory, whichever was made first
+        whole, _ = ChunkEncoder.of(tokenizer).encode(text, np.array([0, len(text)]))
+        spelt, _ = token_alignment.ByteLevel.of(tokenizer).encode(text, np.array([0, len(text)]))
+        assert len(whole) == 3 < len(spelt)
+
+
 def test_alignment_of_every_document(spark, data_dir, by_loops):
     base = str(data_dir / "sf0.001")
     docs = spark.read.parquet(f"{base}/documents.parquet").collect()
