@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from cropsignal.operators import scoring
+from cropsignal.operators.enrich import geo_enrich
 from cropsignal.plans import jobs
+from cropsignal.session import SMALL_TASKS, small_tasks
 
 
 def _plan(df) -> str:
@@ -40,3 +45,37 @@ def test_series_windows_are_partitioned(spark, data_dir):
     plan = _plan(jobs.rolling_distribution(spark, str(data_dir / "sf0.001")))
     assert "Window [" in plan
     assert "Exchange SinglePartition" not in plan
+
+
+def test_daily_rows_stay_where_they_are_when_labels_are_added(spark, data_dir):
+    ds = jobs.stored_dataset(spark, str(data_dir / "sf0.001"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the lookup were large
+    try:
+        plan = _plan(geo_enrich(ds.prepared, ds.lookup, ds.as_of))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan.split("BroadcastExchange")[0]
+    assert "SortMergeJoin" not in plan.split("BroadcastExchange")[0]
+
+
+def test_small_tasks_hold_only_inside(spark):
+    before = {key: spark.conf.get(key, None) for key in SMALL_TASKS}
+    with small_tasks(spark):
+        assert {key: spark.conf.get(key) for key in SMALL_TASKS} == SMALL_TASKS
+    assert {key: spark.conf.get(key, None) for key in SMALL_TASKS} == before
+
+
+def test_yearly_samples_find_every_calendar_day(spark):
+    # A made-up series over two centuries: a leap day's window and one across the new year.
+    for last in ("2096-02-29", "2101-01-03"):
+        rows = spark.range(75_000).select(F.lit("mys").alias("geo"), F.lit("palmoil-tp_sum-mm").alias("param"),
+                                          F.date_sub(F.lit(last).cast("date"), F.col("id").cast("int")).alias("date"),
+                                          F.lit(1.0).alias("value"))
+        samples = scoring.seasonal_samples(scoring.anchored(rows, scoring.series_anchor(rows)), [7])
+        found = {r["year"]: r["matched_rows"] for r in samples.collect()}
+        leap = lambda year: year % 4 == 0 and (year % 100 != 0 or year % 400 == 0)
+        year = int(last[:4])
+        full = range(year - 200, year)
+        expected = {y: 6 + leap(y) if last.endswith("29") else 7 for y in full}
+        assert {y: found[y] for y in full} == expected
