@@ -3,14 +3,17 @@
 All of them score a series as the snapshot does (7 days against the same dates
 last year), but at many past days at once. A day's signal needs few rows: its
 window, the same range a year earlier and the window's calendar days in earlier
-years. These travel as short arrays beside the day, so that the work grows with
-the history and not with its square.
+years. Where every day is scored, one task adds these up for all days of a series at
+once; month ends carry them along as short arrays. So the work grows with the
+history and not with its square.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from cropsignal.functions.calendar import month_day, shift_years
 from cropsignal.functions.signals import floored_spread, issue_flag, window_agg_value
 from cropsignal.operators.release import KEY, winner_struct
 from cropsignal.operators.scoring import SERIES
-from cropsignal.session import cut_lineage
+from cropsignal.session import cut_lineage, share_package
 
 WINDOW_DAYS = 7
 STRESS_FLAGS = ("Wet stress", "Dry stress", "Heat stress", "Cool stress")
@@ -32,56 +35,105 @@ def _sum(values: Column) -> Column:
 def _scored(days: DataFrame) -> DataFrame:
     """``days`` plus the snapshot's measures.
 
-    Each row needs ``total`` and ``n_rows`` of its window, ``last_year`` (the
-    values of the same range a year earlier) and ``past`` (year and value of the
-    window's calendar days in earlier years).
+    Each row needs ``total`` and ``n_rows`` of its window, ``last_total`` and
+    ``last_rows`` of the same range a year earlier, and of its yearly samples their
+    number ``history_years``, their mean deviation ``deviation`` and ``below``, how
+    many are less than the window's value.
     """
     stat = P.statistic_code(F.col("param"))
+    n = F.col("history_years")
+    family = P.decode_columns(F.col("param"), strict=False)["signal_family"]
+    return (days
+            .withColumn("window_mean", window_agg_value(F.col("total"), F.col("n_rows"), stat))
+            .withColumn("reference_mean", F.when(F.col("last_rows") >= WINDOW_DAYS, window_agg_value(
+                F.col("last_total"), F.col("last_rows"), stat)))
+            .withColumn("anomaly", F.col("window_mean") - F.col("reference_mean"))
+            .withColumn("zscore", F.col("anomaly") / floored_spread(F.col("deviation"), n))
+            .withColumn("percentile", F.when(n > 0, 100.0 * F.col("below") / n))
+            .withColumn("issue_flag", issue_flag(F.col("zscore"), family))
+            .drop("total", "n_rows", "last_total", "last_rows", "deviation", "below"))
+
+
+def _summed(days: DataFrame) -> DataFrame:
+    """What :func:`_scored` needs, from ``last_year`` (the values of the same range a year
+    earlier) and ``past`` (year and value of the window's calendar days in earlier years)."""
+    stat = P.statistic_code(F.col("param"))
 
     def sample(year: Column) -> Column:
         values = F.transform(F.filter("past", lambda x: x.year == year), lambda x: x.value)
         return window_agg_value(_sum(values), F.size(values), stat)
 
     n = F.size("samples")
-    mean = _sum(F.col("samples")) / n
     spread = F.sqrt(_sum(F.transform("samples", lambda x: (x - F.col("_mean")) * (x - F.col("_mean")))) / n)
-    family = P.decode_columns(F.col("param"), strict=False)["signal_family"]
+    value = window_agg_value(F.col("total"), F.col("n_rows"), stat)
     return (days
             .withColumn("samples", F.transform(F.array_distinct("past.year"), sample))
-            .withColumn("window_mean", window_agg_value(F.col("total"), F.col("n_rows"), stat))
-            .withColumn("reference_mean", F.when(F.size("last_year") >= WINDOW_DAYS, window_agg_value(
-                _sum(F.col("last_year")), F.size("last_year"), stat)))
-            .withColumn("anomaly", F.col("window_mean") - F.col("reference_mean"))
-            .withColumn("_mean", F.when(n > 0, mean))
-            .withColumn("zscore", F.col("anomaly") / floored_spread(F.when(n > 0, spread), n))
-            .withColumn("percentile", F.when(n > 0, 100.0 * F.size(
-                F.filter("samples", lambda x: x < F.col("window_mean"))) / n))
-            .withColumn("history_years", n)
-            .withColumn("issue_flag", issue_flag(F.col("zscore"), family))
-            .drop("samples", "_mean", "total", "n_rows", "past", "last_year"))
+            .withColumn("_mean", F.when(n > 0, _sum(F.col("samples")) / n))
+            .withColumns({"last_total": _sum(F.col("last_year")), "last_rows": F.size("last_year"),
+                          "deviation": F.when(n > 0, spread), "history_years": n, "_value": value})
+            .withColumn("below", F.size(F.filter("samples", lambda x: x < F.col("_value"))))
+            .drop("samples", "_mean", "_value", "past", "last_year"))
+
+
+_SUMS = ("geo string, param string, date date, total double, n_rows int, last_total double, last_rows int, "
+         "history_years int, deviation double, below int")
+
+
+def _series_sums(series: pa.Table) -> pa.Table:
+    """What :func:`_scored` needs for every day of one series (``_SUMS``)."""
+    series = series.sort_by("day")
+    day, year, value = (series.column(c).to_numpy() for c in ("day", "year", "value"))
+    calendar, total_counts = series.column("calendar").to_numpy(), series.column("is_total")[0].as_py()
+
+    def on(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row of each wanted day, and whether there is one."""
+        row = np.minimum(np.searchsorted(day, wanted), len(day) - 1)
+        return row, day[row] == wanted
+
+    years, of_year = np.unique(year, return_inverse=True)
+    keys, of_calendar = np.unique(calendar, return_inverse=True)
+    figures, known = np.zeros((len(years), len(keys))), np.zeros((len(years), len(keys)), np.int32)
+    figures[of_year, of_calendar], known[of_year, of_calendar] = value, 1
+
+    total, n_rows = np.zeros(len(day)), np.zeros(len(day), np.int32)
+    sums, counts = np.zeros((len(years), len(day))), np.zeros((len(years), len(day)), np.int32)
+    for back in range(WINDOW_DAYS - 1, -1, -1):
+        row, there = on(day - back)
+        total += np.where(there, value[row], 0.0)
+        n_rows += there
+        sums += np.where(there, figures[:, of_calendar[row]], 0.0)
+        counts += np.where(there, known[:, of_calendar[row]], 0)
+    first, last = series.column("first").to_numpy(), series.column("last").to_numpy()
+    last_total, last_rows = np.zeros(len(day)), np.zeros(len(day), np.int32)
+    for ahead in range(int((last - first).max()) + 1):
+        row, there = on(first + ahead)
+        there &= first + ahead <= last
+        last_total += np.where(there, value[row], 0.0)
+        last_rows += there
+
+    sampled = (counts > 0) & (years[:, None] < year)
+    samples = np.where(sampled, sums if total_counts else sums / np.maximum(counts, 1), 0.0)
+    n = sampled.sum(axis=0)
+    mean = samples.sum(axis=0) / np.maximum(n, 1)
+    deviation = np.sqrt((np.where(sampled, samples - mean, 0.0) ** 2).sum(axis=0) / np.maximum(n, 1))
+    below = (sampled & (samples < (total if total_counts else total / n_rows))).sum(axis=0)
+    found = [total, n_rows, last_total, last_rows, n.astype(np.int32), deviation, below.astype(np.int32)]
+    return pa.table([series.column("geo"), series.column("param"), series.column("date"), *map(pa.array, found)],
+                    names=[field.split()[0] for field in _SUMS.split(", ")])
 
 
 def daily_signals(actual: DataFrame) -> DataFrame:
     """For every actual row, the signal its series would have had if it ended that day."""
     # A series has one row a day, so no series is too large for one task.
-    rows = (actual.select(*SERIES, "date", "value").repartition(*SERIES)
-            .withColumn("month_day", month_day(F.col("date"))).withColumn("day", F.unix_date("date")))
-    same_day = Window.partitionBy(*SERIES, "month_day").orderBy("date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    by_day = Window.partitionBy(*SERIES).orderBy("day")
-    window = by_day.rangeBetween(1 - WINDOW_DAYS, 0)
-    # The same range a year earlier lies within these days, leap years or not.
-    year_ago = by_day.rangeBetween(-365 - WINDOW_DAYS, -365)
-    first = shift_years(F.date_sub("date", WINDOW_DAYS - 1), -1)
-    return _scored(
-        rows.withColumn("_same", F.collect_list(F.struct(F.year("date").alias("year"), "value")).over(same_day))
-        .withColumn("total", F.sum("value").over(window)).withColumn("n_rows", F.count("value").over(window))
-        .withColumn("_past", F.collect_list("_same").over(window))
-        .withColumn("_ago", F.collect_list(F.struct("date", "value")).over(year_ago))
-        .select(*SERIES, "date", "total", "n_rows",
-                F.filter(F.flatten("_past"), lambda x: x.year < F.year("date")).alias("past"),
-                F.transform(F.filter("_ago", lambda x: x.date.between(first, shift_years(F.col("date"), -1))),
-                            lambda x: x.value).alias("last_year")))
+    share_package(actual.sparkSession)
+    date = F.col("date")
+    rows = actual.select(
+        *SERIES, "date", "value", F.unix_date(date).alias("day"), F.year(date).alias("year"),
+        (F.month(date) * 32 + F.dayofmonth(date)).alias("calendar"),
+        F.unix_date(shift_years(F.date_sub(date, WINDOW_DAYS - 1), -1)).alias("first"),
+        F.unix_date(shift_years(date, -1)).alias("last"),
+        F.coalesce(P.statistic_code(F.col("param")) == "sum", F.lit(False)).alias("is_total"))
+    return _scored(rows.groupBy(*SERIES).applyInArrow(_series_sums, _SUMS))
 
 
 def signal_outlook(daily: DataFrame, snapshot: DataFrame, as_of: dt.date | None) -> DataFrame:
@@ -205,7 +257,7 @@ def signal_backtest(normalized: DataFrame, known_geos: DataFrame) -> DataFrame:
     per_cut = per_day.groupBy(*keys).agg(
         F.sum("value").alias("total"), F.count("value").alias("n_rows"),
         F.flatten(F.collect_list("past")).alias("past"), F.flatten(F.collect_list("last_year")).alias("last_year"))
-    return (_scored(per_cut).join(F.broadcast(cuts.select("cut_date", "known_as_of")), "cut_date")
+    return (_scored(_summed(per_cut)).join(F.broadcast(cuts.select("cut_date", "known_as_of")), "cut_date")
             .select("cut_date", "known_as_of", *SERIES, "last_date", "window_mean", "reference_mean", "anomaly",
                     "zscore", "percentile", "history_years", "issue_flag"))
 

@@ -62,6 +62,13 @@ def test_daily_signals_equal_the_snapshot_of_a_series_that_ends_that_day(spark,
         assert ok, (day, message)
 
 
+def test_daily_signals_gather_no_lists_for_each_day(spark):
+    """Lists of earlier values beside every day made long histories slow."""
+    daily = b.daily(spark, [(day, "idn-riau", b.TMEAN, 20.0) for day in b.days("2025-01-01", "2025-01-31")], b.d("2025-01-31"))
+    plan = history.daily_signals(scoring.actual_rows(daily))._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan and "Window" not in plan
+
+
 def test_outlook_equals_the_snapshot_once_the_forecasts_have_come_true(spark, folder):
     ds = jobs.stored_dataset(spark, folder)
     outlook = jobs.signal_outlook(spark, folder).cache()
