@@ -29,6 +29,7 @@ from cropsignal.operators import rollups, scoring
 from cropsignal.operators.enrich import geo_enrich, period
 from cropsignal.operators.release import KEY
 from cropsignal.plans.incremental import PREPARED_COLUMNS, prepared_table
+from cropsignal.session import small_tasks
 from cropsignal.sources.feed import feed_normalize, feed_scan
 from cropsignal.sources.geography import geo_lookup
 from cropsignal.sources.keyed_table import KeyedTable
@@ -36,13 +37,18 @@ from cropsignal.sources.keyed_table import KeyedTable
 COUNTRY_KEY = ("date", "country_code", "param")
 #: Batches after which a stored table is compacted.
 COMPACT_EVERY = 8
+#: Most bytes of landed files that one micro-batch reads. A backlog is worked off in few
+#: batches, since each of them rewrites tables that hold all figures so far.
+BATCH_BYTES = 1 << 30
 COUNTRY_SCHEMA = ("date date, country_code string, param string, version bigint, "
                   "geo string, value double, date_release date")
 
 
-def feed_stream(spark: SparkSession, landing_dir: str, schema, files_per_trigger: int = 1):
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing_dir))
+def feed_stream(spark: SparkSession, landing_dir: str, schema, files_per_trigger: int | None = None):
+    """The landed files as a stream, in batches of so many files, or else of ``BATCH_BYTES``."""
+    limit = (("maxFilesPerTrigger", files_per_trigger) if files_per_trigger
+             else ("maxBytesPerTrigger", BATCH_BYTES))
+    return spark.readStream.schema(schema).option(*limit).parquet(landing_dir)
 
 
 def cleaned_stream(stream: DataFrame) -> DataFrame:
@@ -64,18 +70,19 @@ class _AsOf:
 
 
 def _run(stream_df: DataFrame, state_root: str, handler) -> None:
-    query = (stream_df.writeStream.outputMode("append")
-             .option("checkpointLocation", f"{state_root}/progress")
-             .foreachBatch(handler)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    with small_tasks(stream_df.sparkSession):
+        query = (stream_df.writeStream.outputMode("append")
+                 .option("checkpointLocation", f"{state_root}/progress")
+                 .foreachBatch(handler)
+                 .trigger(availableNow=True)
+                 .start())
+        query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
 
 def stream_latest_release(spark: SparkSession, landing_dir: str, schema,
-                          state_root: str, files_per_trigger: int = 1) -> DataFrame:
+                          state_root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over every landed file; return the stored winners."""
     winners = prepared_table(spark, f"{state_root}/prepared")
 
@@ -96,7 +103,7 @@ def _country_rows(prepared: DataFrame, lookup: DataFrame, producer_countries: Da
 
 def stream_country_daily(spark: SparkSession, landing_dir: str, schema, state_root: str,
                          geo_regions: DataFrame, producer_countries: DataFrame,
-                         files_per_trigger: int = 1) -> DataFrame:
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Keep the country table current; return it once the landed files are read."""
     winners = prepared_table(spark, f"{state_root}/prepared")
     countries = KeyedTable(spark, f"{state_root}/country_daily", COUNTRY_KEY, ("version",),
@@ -140,7 +147,7 @@ def stream_country_daily(spark: SparkSession, landing_dir: str, schema, state_ro
 
 def stream_snapshot(spark: SparkSession, landing_dir: str, schema, state_root: str,
                     geo_regions: DataFrame, producer_countries: DataFrame,
-                    files_per_trigger: int = 1) -> DataFrame:
+                    files_per_trigger: int | None = None) -> DataFrame:
     """Keep the default snapshot current; return the last one written."""
     winners = prepared_table(spark, f"{state_root}/prepared")
     lookup = geo_lookup(geo_regions, producer_countries)

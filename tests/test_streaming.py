@@ -89,3 +89,16 @@ def test_snapshot_stream_restarts(spark, tmp_path):
     # 13 April is still a forecast, and the late older release of Sabah does not count.
     assert {r.geo: r.window_mean for r in run().collect()} == {
         "mys-sabah": 28.0, "mys-sarawak": 26.0, "idn-riau": 5.0, "idn": 29.0, "mys": 30.0}
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    batches = _batches(spark)
+    for i, batch in enumerate(batches):
+        _land(batch, landing, i)
+    got = feed_stream.stream_latest_release(spark, landing, batches[0].schema, state)
+    assert len(list((tmp_path / "state" / "prepared" / "deltas").glob("batch=*"))) == 1
+    one_by_one = feed_stream.stream_latest_release(spark, landing, batches[0].schema, f"{state}-files", files_per_trigger=1)
+    assert len(list((tmp_path / "state-files" / "prepared" / "deltas").glob("batch=*"))) == 3
+    ok, message = same_rows([tuple(r) for r in one_by_one.collect()], [tuple(r) for r in got.collect()])
+    assert ok, message
