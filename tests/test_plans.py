@@ -47,6 +47,16 @@ def test_series_windows_are_partitioned(spark, data_dir):
     assert "Exchange SinglePartition" not in plan
 
 
+def test_history_stays_where_it_is_for_window_figures(spark, data_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were many series
+    try:
+        for name in ("trailing_window", "baseline_previous", "baseline_last_year"):
+            assert "SortMergeJoin" not in _plan(getattr(jobs, name)(spark, str(data_dir / "sf0.001"))), name
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_daily_rows_stay_where_they_are_when_labels_are_added(spark, data_dir):
     ds = jobs.stored_dataset(spark, str(data_dir / "sf0.001"))
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
