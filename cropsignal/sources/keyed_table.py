@@ -5,7 +5,8 @@ Upserts are merge-on-read: each committed batch writes its rows into its own
 applied twice changes nothing), then appends one manifest file recording the
 batch and its checkpoint value. Reading takes, per key, the winning row over
 the base and every committed delta: a grouped ``max`` over a struct ordered
-by the table's precedence columns, which combines map-side. ``compact``
+by the table's precedence columns, which combines map-side; a lone base or
+delta is read as it is. ``compact``
 folds the deltas into a new base version. Folders of a batch that never
 committed are ignored, so a stop at any point leaves the table consistent.
 
@@ -131,6 +132,8 @@ class KeyedTable:
             parts.append(self.spark.read.schema(self.schema).parquet(*paths))
         if not parts:
             return self.spark.createDataFrame([], self.schema)
+        if len(parts) == 1 and len(st["batches"]) <= 1:
+            return parts[0]  # written with one row per key
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)

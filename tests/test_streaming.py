@@ -102,3 +102,14 @@ def test_a_backlog_of_small_files_is_one_batch(spark, tmp_path):
     assert len(list((tmp_path / "state-files" / "prepared" / "deltas").glob("batch=*"))) == 3
     ok, message = same_rows([tuple(r) for r in one_by_one.collect()], [tuple(r) for r in got.collect()])
     assert ok, message
+
+
+def test_a_table_of_one_batch_is_read_without_comparing_its_rows(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    batches = _batches(spark)
+    _land(batches[0], landing, 0)
+    run = lambda: feed_stream.stream_latest_release(spark, landing, batches[0].schema, state)
+    aggregated = lambda df: "Aggregate" in df._jdf.queryExecution().executedPlan().toString()
+    assert not aggregated(run())
+    _land(batches[1], landing, 1)
+    assert aggregated(run())
