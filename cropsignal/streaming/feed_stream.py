@@ -38,8 +38,9 @@ COUNTRY_KEY = ("date", "country_code", "param")
 #: Batches after which a stored table is compacted.
 COMPACT_EVERY = 8
 #: Most bytes of landed files that one micro-batch reads. A backlog is worked off in few
-#: batches, since each of them rewrites tables that hold all figures so far.
-BATCH_BYTES = 1 << 30
+#: batches, since each of them reads or rewrites tables that hold all figures so far; what
+#: one task holds does not depend on the size of its batch.
+BATCH_BYTES = 4 << 30
 COUNTRY_SCHEMA = ("date date, country_code string, param string, version bigint, "
                   "geo string, value double, date_release date")
 
@@ -129,7 +130,8 @@ def stream_country_daily(spark: SparkSession, landing_dir: str, schema, state_ro
         # The span of days reaches the scan, so older months are not read.
         stored = winners.read().where(F.col("date").between(F.lit(span["first"]), F.lit(span["last"])))
         affected = (stored.withColumn("_cc", F.substring("geo", 1, 3))
-                    .join(touched.withColumnRenamed("country_code", "_cc"),
+                    # One row per country, day and metric, however many regions there are.
+                    .join(F.broadcast(touched.withColumnRenamed("country_code", "_cc")),
                           ["date", "_cc", "param"], "left_semi").drop("_cc"))
         rows = _country_rows(affected, lookup, producer_countries, current)
         countries.upsert(rows.select(*COUNTRY_KEY, F.lit(batch_id).cast("bigint")
