@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from cropsignal import session
 from cropsignal.operators import scoring
 from cropsignal.operators.enrich import geo_enrich
 from cropsignal.plans import jobs
@@ -57,6 +58,12 @@ def test_history_stays_where_it_is_for_window_figures(spark, data_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_sorted_rows_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_A_TASK", 10)
+    rows = spark.range(95).withColumn("series", F.col("id") % 40)
+    assert session.spread(rows, "series").rdd.getNumPartitions() == 10
+
+
 def test_daily_rows_stay_where_they_are_when_labels_are_added(spark, data_dir):
     ds = jobs.stored_dataset(spark, str(data_dir / "sf0.001"))
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
