@@ -31,7 +31,8 @@ from cropsignal.llm import wordhash
 
 #: Exponent of the piece weights: lower spreads the samples, higher favours the likeliest segmentation.
 SHARPNESS = 1.0
-_BLOCK = 4 << 20
+#: Texts are segmented in blocks of about this many bytes; their lattice takes about a hundred times as much.
+_BLOCK = 512 << 10
 _SPACE_MARK = "▁"
 _BYTE_WEIGHT = -25.0
 _BASE = np.uint64(0x9E3779B97F4A7C15)

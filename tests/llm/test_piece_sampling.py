@@ -2,13 +2,16 @@
 
 import math
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
 from cropsignal.llm import piece_sampling as ps
+from cropsignal.llm import wordhash
 
 TEXTS = [None, "", " ", "a", "hello", "The  lazy\tdog\r\n\n jumps. ", "▁ mark ▁▁", "日本語 🙂 ñandú \x00\x01",
          "<s> </s> <0x41>", "x" * 3000, "word " * 4000, "çá va"]
@@ -54,3 +57,18 @@ def test_frequencies_follow_the_weights(model_path):
     for path, weight in paths.items():
         share = weight / sum(paths.values())
         assert abs(drawn[path] / rows - share) < 5 * math.sqrt(share / rows) + 1e-4
+
+
+def test_a_block_takes_little_memory(model_path):
+    with open(model_path, "rb") as file:
+        pieces = ps.Pieces(file.read())
+    # Random letters, made up for the test, so that hardly any word repeats.
+    letters = np.random.default_rng(3).choice(np.frombuffer(b"etaoinshrdlu      ", np.uint8), (3000, 2000))
+    batch = pa.record_batch({"text": [row.tobytes().decode() for row in letters]})
+    block = next(wordhash.blocks(iter([batch]), "text", ps._BLOCK))
+    data, at = wordhash.utf8(block.column("text"))
+    tracemalloc.start()
+    ps.encode(pieces, data, at, np.zeros(len(block), np.uint64))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 << 20
