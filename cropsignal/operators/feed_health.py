@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropsignal.operators.release import KEY, latest_release
+from cropsignal.session import spread
 from cropsignal.sources.feed import has_required_fields, parse_day
 
 
@@ -40,16 +41,19 @@ def feed_quality_summary(raw: DataFrame, known_geos: DataFrame, late_days: int =
     day = lambda name: F.when(F.col("rejected"), F.substring(name, 1, 10).try_cast("date")).otherwise(
         parse_day(F.col(name), name))
     landed = F.expr("date_from_unix_date(cast(floor(unix_micros(ingested_at) / 86400000000) as int))")
-    counted = (raw.withColumn("_geo", F.lower("geo")).join(known, "_geo", "left")
-               .withColumn("rejected", ~has_required_fields() | F.col("_known").isNull())
-               .select(F.col("_geo").alias("geo"), "param", "value", "rejected", day("date").alias("date"),
-                       day("date_release").alias("release"), landed.alias("landed"))
-               .groupBy("geo", "param", "date", "release", "rejected",
-                        F.when(~F.col("rejected"), F.col("value")).alias("value"))
-               .agg(F.count("*").alias("n"),
-                    F.count_if(F.datediff("landed", "release") > late_days).alias("late")))
     # Rejected rows are compared with nothing; their release keeps those without a key apart.
-    key = ["geo", "param", "date", "rejected", F.when(F.col("rejected"), F.col("release"))]
+    key = ["geo", "param", "date", "rejected", "_apart"]
+    rows = (raw.withColumn("_geo", F.lower("geo")).join(F.broadcast(known), "_geo", "left")
+            .withColumn("rejected", ~has_required_fields() | F.col("_known").isNull())
+            .select(F.col("_geo").alias("geo"), "param", "rejected", day("date").alias("date"),
+                    day("date_release").alias("release"), landed.alias("landed"),
+                    F.when(~F.col("rejected"), F.col("value")).alias("value"))
+            .select("geo", "param", "rejected", "date", "release", "value",
+                    F.when(F.col("rejected"), F.col("release")).alias("_apart"),
+                    (F.datediff("landed", "release") > late_days).alias("_late")))
+    # All rows of a day's figure meet in one task, so counting and both comparisons send them around once.
+    counted = (spread(rows, *key).groupBy(*key, "release", "value")
+               .agg(F.count("*").alias("n"), F.count_if("_late").alias("late")))
     compared = (counted.withColumn("_first", F.min("release").over(Window.partitionBy(*key)))
                 .withColumn("_first_equal", F.min("release").over(Window.partitionBy(*key, "value"))))
     fresh = ~F.col("rejected") & (F.col("release") == F.col("_first_equal"))
