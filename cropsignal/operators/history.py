@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from cropsignal.functions import params as P
 from cropsignal.functions.calendar import month_day, shift_years
 from cropsignal.functions.signals import floored_spread, issue_flag, window_agg_value
-from cropsignal.operators.release import KEY, winner_struct
+from cropsignal.operators.release import KEY
 from cropsignal.operators.scoring import SERIES
-from cropsignal.session import cut_lineage, share_package
+from cropsignal.session import scratch_location, share_package
 
 WINDOW_DAYS = 7
 STRESS_FLAGS = ("Wet stress", "Dry stress", "Heat stress", "Cool stress")
@@ -195,6 +195,19 @@ def _month_ends(normalized: DataFrame) -> list[tuple[dt.date, dt.date, dt.date |
     return cuts
 
 
+def _figures(normalized: DataFrame) -> DataFrame:
+    """The values in force at month ends, from the month end ``since`` to that of ``until``.
+
+    A series stays in one task and in order, which keeps the files small and lets
+    later sums over a series combine where its rows lie.
+    """
+    by_key = Window.partitionBy(*SERIES, "date").orderBy("since")
+    return (normalized.groupBy(*KEY, F.last_day("date_release").alias("since"))
+            .agg(F.max(F.struct("date_release", "value")).alias("w"))
+            .select(*KEY, "since", F.col("w.value").alias("value")).repartition(*SERIES)
+            .select(*KEY, "since", F.lead("since").over(by_key).alias("until"), "value"))
+
+
 def signal_backtest(normalized: DataFrame, known_geos: DataFrame) -> DataFrame:
     """The default snapshot at every past month end, from the figures released by then.
 
@@ -212,11 +225,9 @@ def signal_backtest(normalized: DataFrame, known_geos: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.coalesce(F.date_add("before", 1), "known_as_of"), "known_as_of")).alias("_day")))
     first_known = F.lit(found[0][1] if found else None).cast("date")
 
-    by_key = Window.partitionBy(*KEY).orderBy("since")
-    figures = cut_lineage(
-        normalized.where(F.col("date_release") <= last_cut).join(known_geos, "geo", "left_semi")
-        .groupBy(*KEY, F.last_day("date_release").alias("since")).agg(F.max(winner_struct()).alias("w"))
-        .select(*KEY, "since", F.lead("since").over(by_key).alias("until"), F.col("w.value").alias("value")))
+    path = scratch_location(spark, "figures")
+    _figures(normalized.where(F.col("date_release") <= last_cut).join(known_geos, "geo", "left_semi")).write.parquet(path)
+    figures = spark.read.parquet(path)
 
     by_cut = Window.partitionBy(*SERIES).orderBy("cut")
     ends = (figures.join(opened, F.greatest("date", first_known) == F.col("_day"))
@@ -249,6 +260,8 @@ def signal_backtest(normalized: DataFrame, known_geos: DataFrame) -> DataFrame:
     per_day = (wanted.join(figures, list(KEY))
                .where((F.col("since") <= F.col("cut_date"))
                       & (F.col("until").isNull() | (F.col("until") > F.col("cut_date"))))
+               # Both groupings below need no more than this.
+               .select(*keys, "day", "date", "value").repartition(*keys)
                .groupBy(*keys, "day")
                .agg(F.max(F.when(F.col("date") == F.col("day"), F.col("value"))).alias("value"),
                     F.collect_list(past).alias("past"),
