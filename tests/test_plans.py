@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from cropsignal import session
@@ -96,3 +98,15 @@ def test_yearly_samples_find_every_calendar_day(spark):
         full = range(year - 200, year)
         expected = {y: 6 + leap(y) if last.endswith("29") else 7 for y in full}
         assert {y: found[y] for y in full} == expected
+
+
+def test_feed_quality_sends_the_feed_around_once(spark, data_dir):
+    plan = _plan(jobs.feed_quality_summary(spark, str(data_dir / "sf0.001")))
+    # The configured geographies, the feed's rows and the weekly sums.
+    assert plan.count("hashpartitioning(") == 3
+
+
+def test_backtest_reads_stored_figures_and_groups_each_cut_once(spark, data_dir):
+    plan = _plan(jobs.signal_backtest(spark, str(data_dir / "sf0.001")))
+    assert "/figures/" in plan
+    assert len(re.findall(r"hashpartitioning\(geo#\d+, param#\d+, cut_date#\d+", plan)) == 1
