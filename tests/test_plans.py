@@ -110,3 +110,8 @@ def test_backtest_reads_stored_figures_and_groups_each_cut_once(spark, data_dir)
     plan = _plan(jobs.signal_backtest(spark, str(data_dir / "sf0.001")))
     assert "/figures/" in plan
     assert len(re.findall(r"hashpartitioning\(geo#\d+, param#\d+, cut_date#\d+", plan)) == 1
+
+
+def test_newest_releases_come_in_stored_order(spark, data_dir):
+    prepared = jobs.latest_release(spark, str(data_dir / "sf0.001"))
+    assert _plan(prepared.sortWithinPartitions("param", "geo", "date")).count("Sort [") == _plan(prepared).count("Sort [")
