@@ -117,14 +117,14 @@ def weather_change_points(monthly: DataFrame, as_of: dt.date) -> DataFrame:
 
     Figures are taken as deviations from their calendar month's mean.
     """
-    rows = _before(monthly, as_of).withColumn("calendar_month", F.month("month_start"))
-    means = rows.groupBy(*_SERIES, "calendar_month").agg(F.avg("monthly_mean").alias("normal"))
-    deviations = rows.join(means, [*_SERIES, "calendar_month"]).select(
-        *_SERIES, "month_start", (F.col("monthly_mean") - F.col("normal")).alias("deviation"))
+    rows = (_before(monthly, as_of).dropna(subset=_SERIES)
+            .select(*_SERIES, "month_start", F.month("month_start").alias("calendar_month"), "monthly_mean"))
     share_package(monthly.sparkSession)
 
     def runs(series: pd.DataFrame) -> pd.DataFrame:
         series = series.sort_values("month_start", ignore_index=True)
+        normal = series.groupby("calendar_month")["monthly_mean"].transform("mean")
+        series["deviation"] = series["monthly_mean"] - normal
         starts = split_runs(series["deviation"].to_numpy())
         ends = [*starts[1:], len(series)]
         level = np.array([series["deviation"][a:b].mean() for a, b in zip(starts, ends)])
@@ -135,7 +135,7 @@ def weather_change_points(monthly: DataFrame, as_of: dt.date) -> DataFrame:
             "end_month": [series["month_start"][b - 1] for b in ends],
             "month_count": np.subtract(ends, starts), "level": level, "shift": [None, *np.diff(level)]})
 
-    return deviations.groupBy(*_SERIES).applyInPandas(
+    return rows.groupBy(*_SERIES).applyInPandas(
         runs, "scope string, param string, start_month date, end_month date, month_count int, level double, "
               "shift double")
 

@@ -115,3 +115,7 @@ def test_backtest_reads_stored_figures_and_groups_each_cut_once(spark, data_dir)
 def test_newest_releases_come_in_stored_order(spark, data_dir):
     prepared = jobs.latest_release(spark, str(data_dir / "sf0.001"))
     assert _plan(prepared.sortWithinPartitions("param", "geo", "date")).count("Sort [") == _plan(prepared).count("Sort [")
+
+
+def test_change_points_join_nothing(spark, data_dir):
+    assert "Join" not in _plan(jobs.weather_change_points(spark, str(data_dir / "sf0.001")))
