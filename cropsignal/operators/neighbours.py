@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropsignal.session import cut_lineage
+from cropsignal.session import cut_lineage, scratch_location
 from cropsignal.sources.boundaries import feature_polygons
 
 #: Gaps up to this many degrees count: slivers between separately drawn files are narrower.
@@ -103,7 +103,10 @@ def region_neighbours(scanned: DataFrame, geo_regions: DataFrame, reach: float =
     polygons of its features without their holes; regions that touch or overlap
     have a gap of 0. Each pair comes once, the smaller code first.
     """
-    areas = polygons(scanned)
+    # Stored, as several steps below start from the outlines.
+    path = scratch_location(scanned.sparkSession, "polygons")
+    polygons(scanned).write.parquet(path)
+    areas = scanned.sparkSession.read.parquet(path)
     sides = edges(areas)
     gaps = (_near_edges(sides, reach).unionByName(_inside(areas, sides)).groupBy("geo_a", "geo_b")
             .agg(F.min("gap").alias("gap")).where(F.col("gap") <= reach))

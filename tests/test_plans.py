@@ -119,3 +119,8 @@ def test_newest_releases_come_in_stored_order(spark, data_dir):
 
 def test_change_points_join_nothing(spark, data_dir):
     assert "Join" not in _plan(jobs.weather_change_points(spark, str(data_dir / "sf0.001")))
+
+
+def test_neighbours_read_stored_outlines(spark, data_dir):
+    plan = _plan(jobs.region_neighbours(spark, str(data_dir / "sf0.001")))
+    assert "/polygons/" in plan and "region_boundaries.parquet" not in plan
