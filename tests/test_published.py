@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from builders import RAIN, TMEAN, TMIN, countries, d, daily, days, regions
 from cropsignal.functions.params import param_dictionary
 from cropsignal.operators import grids, monthly, published
@@ -61,6 +63,17 @@ def test_export_writes_every_row_in_order(spark, data_dir, tmp_path):
             (r.date and str(r.date), r.geo, r.param) for r in rows]
 
 
+def test_export_sorts_a_table_once(spark, tmp_path, monkeypatch):
+    df = spark.range(500).select((F.col("id") * 7 % 500).alias("n")).repartition(5)
+    sorts, order_by = [], type(df).orderBy
+    monkeypatch.setattr(type(df), "orderBy", lambda self, *columns: sorts.append(columns) or order_by(self, *columns))
+    placed = published.export_csv(df, [F.col("n").asc()], ["n"], str(tmp_path / "out")).collect()
+    assert len(sorts) == 1
+    assert sorted((r.row_number, r.n) for r in placed) == [(n + 1, n) for n in range(500)]
+    lines = [line for file in sorted(Path(tmp_path, "out").glob("part-*.csv")) for line in file.read_text().split()]
+    assert [line for line in lines if line != "n"] == [str(n) for n in range(500)]
+
+
 def test_rainfall_grid_marks_the_chosen_region(spark):
     geos = ("mys-sabah", "mys-sarawak", "idn-riau", "mys")
     rows = monthly.rainfall_rows(*[daily(spark, [(day, g, RAIN, 3.0) for g in geos for day in days("2026-01-01", "2026-02-28")
