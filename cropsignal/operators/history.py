@@ -21,7 +21,7 @@ from cropsignal.functions import params as P
 from cropsignal.functions.calendar import month_day, shift_years
 from cropsignal.functions.signals import floored_spread, issue_flag, window_agg_value
 from cropsignal.operators.release import KEY
-from cropsignal.operators.scoring import SERIES
+from cropsignal.operators.scoring import DAYS_A_YEAR, SERIES
 from cropsignal.session import scratch_location, share_package
 
 WINDOW_DAYS = 7
@@ -285,22 +285,40 @@ def analog_years(series: DataFrame, window_days: int = 90, least_pairs: int = 45
     """
     keys = ["scope", "param"]
     rows = series.where(F.col("period") == "actual").select(*keys, "date", "value")
-    span = rows.groupBy(*keys).agg(F.max("date").alias("last_date"), F.min("date").alias("first_date"))
-    back = F.explode(F.sequence(F.lit(1), F.year("last_date") - F.year("first_date") + 1)).alias("years_back")
-    moved = lambda day: F.add_months(day, -12 * F.col("years_back"))
-    window = (rows.join(span, keys).where(F.col("date") > F.date_sub("last_date", window_days))
-              .select(*keys, F.col("date").alias("_day"), F.col("value").alias("_now"), back)
-              .select(*keys, "years_back", "_now", moved(F.col("_day")).alias("date")))
+    # One row per series goes to every task, so that only days that can count are sent around.
+    span = rows.groupBy(*keys).agg(F.max("date").alias("last_date"))
+    age = F.datediff("last_date", "date")
+    # A day that counts is whole years before the window or the days after it, give or take leap days.
+    near = F.pmod(age + following_days + 4, F.lit(DAYS_A_YEAR)) < window_days + following_days + 8
+    first_day = F.date_sub("last_date", window_days - 1)
+
+    def partners(year: Column) -> Column:
+        """Days of the window in ``year`` that are paired with this one; the 28th of February may have two."""
+        back = year - F.year("date")
+        same = F.add_months("date", 12 * back)
+        return F.transform(F.filter(F.array(same, F.date_add(same, 1)), lambda day: (
+            (back > 0) & day.between(first_day, F.col("last_date")) & (F.add_months(day, -12 * back) == F.col("date")))),
+            lambda day: F.struct(day.alias("day"), back.alias("years_back")))
+
+    def follows(back: Column) -> Column:
+        end = F.add_months("last_date", -12 * back)
+        return (back > 0) & F.col("date").between(F.date_add(end, 1), F.date_add(end, following_days))
+
+    years = F.year("last_date") - F.year("date")
+    paired = F.flatten(F.transform(F.sequence(F.year(first_day), F.year("last_date")), partners))
+    following = F.transform(F.filter(F.sequence(years, years + 1 + following_days // 365), follows),
+                            lambda back: F.struct(F.lit(None).cast("date").alias("day"), back.alias("years_back")))
+    current = F.when(age < window_days, F.array(F.struct(F.col("date").alias("day"), F.lit(0).alias("years_back"))))
+    days = (rows.join(F.broadcast(span), keys).where(near)
+            .select(*keys, "value", F.inline(F.concat(paired, following, F.coalesce(current, F.array()))))
+            .repartition(*keys))
+    now = F.max(F.when(F.col("years_back") == 0, F.col("value"))).over(Window.partitionBy(*keys, "day"))
     gap = F.col("value") - F.col("_now")
-    matches = (window.join(rows, [*keys, "date"]).groupBy(*keys, "years_back")
-               .agg(F.count("*").cast("int").alias("pair_count"), F.sqrt(F.avg(gap * gap)).alias("distance"))
+    matches = (days.withColumn("_now", now).where("years_back > 0").groupBy(*keys, "years_back")
+               .agg(F.count("_now").cast("int").alias("pair_count"), F.sqrt(F.avg(gap * gap)).alias("distance"),
+                    F.avg(F.when(F.col("day").isNull(), F.col("value"))).alias("following_mean"))
                .where(F.col("pair_count") >= least_pairs))
-    after = (span.select(*keys, "last_date", back)
-             .select(*keys, "years_back", F.explode(F.sequence(
-                 F.date_add(moved(F.col("last_date")), 1),
-                 F.date_add(moved(F.col("last_date")), following_days))).alias("date"))
-             .join(rows, [*keys, "date"]).groupBy(*keys, "years_back").agg(F.avg("value").alias("following_mean")))
     # A series has one row per earlier year here.
     order = Window.partitionBy(*keys).orderBy("distance", "years_back")
-    return (matches.join(after, [*keys, "years_back"], "left").withColumn("rank", F.row_number().over(order))
+    return (matches.withColumn("rank", F.row_number().over(order))
             .select(*keys, "years_back", "pair_count", "distance", "following_mean", "rank"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -175,3 +176,22 @@ def test_issue_details_and_rankings_order_each_group_without_gaps(spark, folder)
         if mode == "pct_normal":
             assert all(r.color_value is None or r.color_value == r.display_value - 100 for r in group)
             assert all(r.range_high >= 10 and r.range_low == -r.range_high for r in group)
+
+
+def test_analog_years_pair_leap_days(spark):
+    # Made-up figures, with gaps, whose windows hold a leap day, the turn of a year or more than a year.
+    for last, window_days, following in (("2024-03-05", 90, 30), ("2023-03-05", 90, 30), ("2025-01-20", 90, 30), ("2024-06-30", 500, 400)):
+        end = dt.date.fromisoformat(last)
+        values = {end - dt.timedelta(i): float(i * i % 101) for i in range(2600) if i == 0 or i % 17}
+        back = lambda day, k: day.replace(year=day.year - k, day=28) if (day.month, day.day) == (2, 29) and (day.year - k) % 4 else day.replace(year=day.year - k)
+        expected = {}
+        for k in range(1, 9):
+            days = [end - dt.timedelta(i) for i in range(window_days)]
+            gaps = [values[back(day, k)] - values[day] for day in days if day in values and back(day, k) in values]
+            after = [values[day] for i in range(following) if (day := back(end, k) + dt.timedelta(i + 1)) in values]
+            if len(gaps) >= 45:
+                expected[k] = (len(gaps), round((sum(g * g for g in gaps) / len(gaps)) ** 0.5, 6), round(sum(after) / len(after), 6) if after else None)
+        rows = spark.createDataFrame([("mys", "palmoil-t2m_mean-degree_c", day, value, "actual") for day, value in values.items()],
+                                     "scope string, param string, date date, value double, period string")
+        found = history.analog_years(rows, window_days, following_days=following).collect()
+        assert {r.years_back: (r.pair_count, round(r.distance, 6), r.following_mean and round(r.following_mean, 6)) for r in found} == expected

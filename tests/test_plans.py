@@ -124,3 +124,13 @@ def test_change_points_join_nothing(spark, data_dir):
 def test_neighbours_read_stored_outlines(spark, data_dir):
     plan = _plan(jobs.region_neighbours(spark, str(data_dir / "sf0.001")))
     assert "/polygons/" in plan and "region_boundaries.parquet" not in plan
+
+
+def test_analog_years_send_only_matching_days_around(spark, data_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were many series
+    try:
+        plan = _plan(jobs.analog_years(spark, str(data_dir / "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
